@@ -1,0 +1,37 @@
+"""Silver and gold jobs give the same rows as their plain-SQL restatements."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.conftest import assert_same_rows, duck_over
+from tierlake.jobs import gold, silver
+from tierlake.jobs import sql_equivalents as q
+
+CASES = [
+    (silver.clean_clients, q.CLEAN_CLIENTS_SQL, False),
+    (silver.clean_accounts_job, q.CLEAN_ACCOUNTS_SQL, False),
+    (silver.clean_transactions_job, q.CLEAN_TRANSACTIONS_SQL, False),
+    (silver.table_preview, q.TABLE_PREVIEW_SQL, True),
+    (gold.enrich_completed_transactions, q.ENRICH_COMPLETED_TRANSACTIONS_SQL, False),
+    (gold.revenue_by_segment, q.REVENUE_BY_SEGMENT_SQL, True),
+    (gold.client_revenue, q.CLIENT_REVENUE_SQL, False),
+    (gold.top_clients_per_city, q.TOP_CLIENTS_PER_CITY_SQL, False),
+    (gold.city_leaderboard, q.CITY_LEADERBOARD_SQL, True),
+    (gold.daily_transactions, q.DAILY_TRANSACTIONS_SQL, True),
+    (gold.gold_totals_check, q.GOLD_TOTALS_CHECK_SQL, False),
+]
+
+
+@pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql(spark, sf001, job, sql, ordered):
+    got = job(spark, sf001).collect()
+    want = duck_over(sf001).execute(sql).fetchall()
+    assert_same_rows(got, want, ordered)
+
+
+@pytest.mark.parametrize("job,sql,ordered", CASES[:8], ids=[c[0].__name__ for c in CASES[:8]])
+def test_job_matches_sql_on_odd_rows(spark, odd, job, sql, ordered):
+    got = job(spark, odd).collect()
+    want = duck_over(odd).execute(sql).fetchall()
+    assert_same_rows(got, want, ordered)
