@@ -79,4 +79,10 @@ def assert_same_rows(spark_rows, sql_rows, ordered: bool = False):
         a, b = sorted(a, key=_sort_key), sorted(b, key=_sort_key)
     assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} from SQL"
     for x, y in zip(a, b):
-        assert x == y, f"{x} != {y}"
+        assert len(x) == len(y) and all(_close(u, v) for u, v in zip(x, y)), f"{x} != {y}"
+
+
+def _close(u, v) -> bool:
+    if isinstance(u, float) and isinstance(v, (float, int)) and not isinstance(v, bool):
+        return math.isclose(u, float(v), rel_tol=1e-12, abs_tol=1e-9)
+    return u == v

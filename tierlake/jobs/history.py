@@ -87,8 +87,7 @@ def scd2_open(spark: SparkSession, folder: str) -> DataFrame:
     closed = table.read()
     opened = scd2.scd2_open(closed, snapshot, CHANGE_DATE)
     commit = table.append(opened)
-    return VersionedTable(table.spark, table.root).read(commit.version).join(
-        closed.select("client_id", "valid_to"), ["client_id", "valid_to"], "left_anti")
+    return table.rows_written_by(commit.version)
 
 
 def _applied(spark: SparkSession, folder: str, insert_new: bool) -> DataFrame:

@@ -132,3 +132,299 @@ SELECT {money('amount')} AS enriched_revenue, {money('amount')} AS segment_reven
        COUNT(*) AS enriched_count, COUNT(*) AS segment_count, COUNT(*) AS daily_count,
        TRUE AS agree
 FROM enriched"""
+
+# ---------------------------------------------------------------- reports
+SILVER_TX_ONLY = _with(PARSED_MESSAGES_CTE, SILVER_TRANSACTIONS_CTE)
+
+MERCHANT_DAILY_REVENUE_SQL = SILVER + f"""
+SELECT CAST(ts AS DATE) AS dt, trim(merchant, ' ') AS merchant, COUNT(*) AS tx_count,
+       {money('amount')} AS revenue
+FROM enriched GROUP BY 1, 2"""
+
+ACCOUNT_DAILY_TURNOVER_SQL = SILVER_TX_ONLY + f"""
+SELECT account_id, CAST(ts AS DATE) AS dt, COUNT(*) AS tx_count, {money('amount')} AS turnover,
+       MAX(amount) AS max_amount
+FROM silver_transactions WHERE status = 'completed' GROUP BY 1, 2"""
+
+RUNNING_DAILY_REVENUE_SQL = SILVER.rstrip() + """,
+daily AS (SELECT CAST(ts AS DATE) AS dt, SUM(CAST(amount AS DECIMAL(18,2))) AS rev
+          FROM enriched WHERE ts IS NOT NULL GROUP BY 1)
+SELECT d.dt, CAST(d.rev AS DOUBLE) AS daily_revenue,
+  CAST((SELECT SUM(x.rev) FROM daily x WHERE x.dt <= d.dt) AS DOUBLE) AS cumulative_revenue,
+  CAST((CAST((SELECT SUM(x.rev) FROM daily x WHERE x.dt BETWEEN d.dt - 6 AND d.dt) * 100 AS HUGEINT)
+        * 2 + 7) // 14 AS DOUBLE) / 100 AS avg_7d
+FROM daily d ORDER BY d.dt"""
+
+
+def _type_sum(cond: str) -> str:
+    return f"CAST(COALESCE(SUM(CASE WHEN {cond} THEN CAST(amount AS DECIMAL(18,2)) END), 0) AS DOUBLE)"
+
+
+TX_TYPE_MIX_BY_SEGMENT_SQL = SILVER + f"""
+SELECT segment,
+  {_type_sum("tx_type = 'purchase'")} AS purchase_revenue,
+  {_type_sum("tx_type = 'withdrawal'")} AS withdrawal_revenue,
+  {_type_sum("tx_type = 'transfer'")} AS transfer_revenue,
+  {_type_sum("tx_type = 'refund'")} AS refund_revenue,
+  {_type_sum("tx_type IS NULL OR tx_type NOT IN ('purchase', 'withdrawal', 'transfer', 'refund')")}
+    AS other_revenue
+FROM enriched GROUP BY segment"""
+
+CLIENT_360_SQL = SILVER.rstrip() + """,
+holdings AS (SELECT client_id, COUNT(*) AS n, SUM(CAST(balance AS DECIMAL(18,2))) AS bal
+             FROM silver_accounts GROUP BY 1),
+activity AS (SELECT client_id, COUNT(*) AS n, SUM(CAST(amount AS DECIMAL(18,2))) AS s,
+                    MAX(ts) AS last_ts FROM enriched GROUP BY 1)
+SELECT c.client_id, c.full_name, c.city, c.segment, COALESCE(h.n, 0) AS accounts,
+       CAST(COALESCE(h.bal, 0) AS DOUBLE) AS total_balance, COALESCE(a.n, 0) AS completed_tx,
+       CAST(COALESCE(a.s, 0) AS DOUBLE) AS revenue, a.last_ts AS last_tx_ts
+FROM silver_clients c LEFT JOIN holdings h ON h.client_id = c.client_id
+LEFT JOIN activity a ON a.client_id = c.client_id"""
+
+INACTIVE_ACCOUNTS_SQL = _with(silver_accounts_cte(), PARSED_MESSAGES_CTE, SILVER_TRANSACTIONS_CTE) + """
+SELECT account_id, client_id, acc_type, balance, status FROM silver_accounts
+WHERE account_id NOT IN (SELECT account_id FROM silver_transactions WHERE status = 'completed')"""
+
+HOURLY_TX_PROFILE_SQL = SILVER_TX_ONLY + f"""
+SELECT CAST(hour(ts) AS INTEGER) AS hour, status, COUNT(*) AS tx_count, {money('amount')} AS amount_sum
+FROM silver_transactions WHERE ts IS NOT NULL GROUP BY 1, 2"""
+
+STATUS_BY_DAY_SQL = SILVER_TX_ONLY + """
+SELECT CAST(ts AS DATE) AS dt,
+  COUNT(*) FILTER (WHERE status = 'completed') AS completed,
+  COUNT(*) FILTER (WHERE status = 'pending') AS pending,
+  COUNT(*) FILTER (WHERE status = 'failed') AS failed,
+  COUNT(*) FILTER (WHERE status IS NULL OR status NOT IN ('completed', 'pending', 'failed')) AS other,
+  COUNT(*) AS total
+FROM silver_transactions GROUP BY 1"""
+
+AMOUNT_OUTLIERS_PER_ACCOUNT_SQL = SILVER_TX_ONLY.rstrip() + """,
+done AS (SELECT tx_id, account_id, amount, CAST(CAST(amount AS DECIMAL(18,2)) * 100 AS HUGEINT) AS c
+         FROM silver_transactions WHERE status = 'completed'),
+stats AS (SELECT account_id, COUNT(*) AS n, SUM(c) AS s, SUM(c * c) AS q FROM done
+          GROUP BY 1 HAVING COUNT(*) >= 10)
+SELECT d.tx_id, d.account_id, d.amount, CAST(s.s AS DOUBLE) / s.n / 100 AS account_mean,
+       sqrt(CAST(s.n * s.q - s.s * s.s AS DOUBLE)) / s.n / 100 AS account_std
+FROM done d JOIN stats s ON d.account_id = s.account_id
+WHERE s.n * d.c - s.s > 0 AND (s.n * d.c - s.s) * (s.n * d.c - s.s) > 9 * (s.n * s.q - s.s * s.s)"""
+
+TOP_MERCHANTS_PER_CITY_SQL = SILVER.rstrip() + f""",
+per_city AS (SELECT city, trim(merchant, ' ') AS merchant, {money('amount')} AS revenue,
+                    COUNT(*) AS tx_count FROM enriched GROUP BY 1, 2)
+SELECT city, CAST(merchant_rank AS INTEGER) AS merchant_rank, merchant, revenue, tx_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY city ORDER BY revenue DESC, merchant) AS merchant_rank
+  FROM per_city) WHERE merchant_rank <= 3"""
+
+TOP_ACCOUNTS_BY_ACTIVITY_SQL = SILVER_TX_ONLY + f"""
+SELECT CAST(row_number() OVER (ORDER BY tx_count DESC, account_id) AS INTEGER) AS activity_rank,
+       account_id, tx_count, revenue FROM (
+  SELECT account_id, COUNT(*) AS tx_count, {money('amount')} AS revenue
+  FROM silver_transactions WHERE status = 'completed' GROUP BY 1)
+ORDER BY tx_count DESC, account_id LIMIT 20"""
+
+SEGMENT_CITY_REVENUE_ROLLUP_SQL = SILVER + f"""
+SELECT CASE GROUPING(segment, city) WHEN 0 THEN 'segment_city' WHEN 1 THEN 'segment' ELSE 'all' END
+         AS level, segment, city, {money('amount')} AS total_revenue, COUNT(*) AS tx_count
+FROM enriched GROUP BY ROLLUP (segment, city)"""
+
+ORPHAN_TRANSACTIONS_SQL = SILVER + """
+SELECT t.tx_id, t.account_id, CASE WHEN a.account_id IS NOT NULL THEN a.client_id END AS client_id,
+       CASE WHEN a.account_id IS NULL THEN 'no_account' ELSE 'no_client' END AS reason
+FROM silver_transactions t LEFT JOIN silver_accounts a ON t.account_id = a.account_id
+LEFT JOIN silver_clients c ON a.client_id = c.client_id
+WHERE a.account_id IS NULL OR c.client_id IS NULL"""
+
+_REASON = """CASE WHEN NOT is_json THEN 'not_json' WHEN tx_id IS NULL THEN 'null_tx_id'
+       WHEN account_id IS NULL THEN 'null_account_id'
+       WHEN amount IS NULL OR amount <= 0 THEN 'bad_amount' END"""
+
+QUARANTINE_BAD_MESSAGES_SQL = _with(PARSED_MESSAGES_CTE) + f"""
+SELECT partition_no AS "partition", offset_no AS "offset", arrived AS "timestamp", value, reason
+FROM (SELECT *, {_REASON} AS reason FROM parsed_messages) WHERE reason IS NOT NULL"""
+
+TX_QUALITY_REPORT_SQL = _with(PARSED_MESSAGES_CTE).rstrip() + """,
+t AS (SELECT * FROM typed_messages)
+SELECT 'messages' AS check_name, COUNT(*) AS messages FROM t
+UNION ALL SELECT 'not_json', COUNT(*) FILTER (WHERE NOT is_json) FROM t
+UNION ALL SELECT 'null_tx_id', COUNT(*) FILTER (WHERE is_json AND tx_id IS NULL) FROM t
+UNION ALL SELECT 'null_account_id', COUNT(*) FILTER (WHERE is_json AND account_id IS NULL) FROM t
+UNION ALL SELECT 'bad_amount', COUNT(*) FILTER (WHERE is_json AND (amount IS NULL OR amount <= 0)) FROM t
+UNION ALL SELECT 'bad_ts', COUNT(*) FILTER (WHERE ts IS NULL) FROM t
+UNION ALL SELECT 'redelivered', COUNT(*) - COUNT(DISTINCT value) FROM t
+UNION ALL SELECT 'updated_tx', COUNT(*) FROM (SELECT tx_id FROM t WHERE tx_id IS NOT NULL
+          GROUP BY tx_id HAVING COUNT(DISTINCT value) >= 2)
+UNION ALL SELECT 'late', COUNT(*) FILTER (WHERE ts IS NOT NULL
+          AND arrived > CAST(ts AS TIMESTAMPTZ) + INTERVAL 24 HOURS) FROM t"""
+
+
+def _extract_checks(source: str, key: str, checks: dict[str, str]) -> str:
+    parts = [f"SELECT '{source}' AS source, extract_date, 'rows' AS check_name, COUNT(*) AS rows "
+             f"FROM {source} GROUP BY extract_date",
+             f"SELECT '{source}', extract_date, 'exact_copies', SUM(n - 1) FROM "
+             f"(SELECT *, COUNT(*) AS n FROM {source} GROUP BY ALL) GROUP BY extract_date",
+             f"SELECT '{source}', d.extract_date, 'conflicting_keys', COUNT(k.{key}) FROM "
+             f"(SELECT DISTINCT extract_date FROM {source}) d LEFT JOIN "
+             f"(SELECT extract_date, {key} FROM (SELECT DISTINCT * FROM {source} WHERE {key} IS NOT NULL) "
+             f"GROUP BY ALL HAVING COUNT(*) >= 2) k ON k.extract_date = d.extract_date "
+             f"GROUP BY d.extract_date"]
+    parts += [f"SELECT '{source}', extract_date, '{name}', COUNT(*) FILTER (WHERE {cond}) "
+              f"FROM {source} GROUP BY extract_date" for name, cond in checks.items()]
+    return "\nUNION ALL ".join(parts)
+
+
+EXTRACT_QUALITY_REPORT_SQL = (
+    _extract_checks("client_extract", "client_id", {
+        "null_client_id": "client_id IS NULL",
+        "blank_city": "city IS NULL OR trim(city, ' ') = ''",
+        "bad_reg_date": "reg_date IS NULL OR NOT regexp_full_match(reg_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')"
+                        " OR try_strptime(reg_date, '%Y-%m-%d') IS NULL"})
+    + "\nUNION ALL " +
+    _extract_checks("account_extract", "account_id", {
+        "null_account_id": "account_id IS NULL",
+        "null_client_id": "client_id IS NULL",
+        "bad_balance": "balance IS NULL OR balance < 0"}))
+
+CLIENT_EXTRACT_DIFF_SQL = _with(silver_clients_cte("2026-12-10", "b"),
+                                silver_clients_cte("2026-12-15", "a")) + """
+SELECT client_id, change, city_before, city_after, segment_before, segment_after FROM (
+  SELECT COALESCE(b.client_id, a.client_id) AS client_id,
+    CASE WHEN b.client_id IS NULL THEN 'new' WHEN a.client_id IS NULL THEN 'gone'
+         WHEN b.city IS DISTINCT FROM a.city OR b.segment IS DISTINCT FROM a.segment THEN 'changed'
+         WHEN b.full_name IS DISTINCT FROM a.full_name THEN 'renamed' END AS change,
+    b.city AS city_before, a.city AS city_after, b.segment AS segment_before, a.segment AS segment_after
+  FROM b FULL OUTER JOIN a ON a.client_id = b.client_id) WHERE change IS NOT NULL"""
+
+INJECT_DEFECTS_SQL = _with(silver_accounts_cte()) + """
+SELECT CASE WHEN account_id % 61 = 1 THEN NULL ELSE account_id END AS account_id,
+       CASE WHEN account_id % 61 = 3 THEN NULL ELSE client_id END AS client_id, acc_type,
+       CASE WHEN account_id % 61 = 2 THEN -balance ELSE balance END AS balance, open_date, status
+FROM silver_accounts"""
+
+REPLAY_DUPLICATES_SQL = _with(silver_accounts_cte()) + """
+SELECT * FROM silver_accounts UNION ALL SELECT * FROM silver_accounts WHERE account_id % 33 = 0"""
+
+# ---------------------------------------------------------------- client history
+_OPEN_END = "DATE '5999-12-31'"
+_HASH = "md5(concat_ws('||', city, segment))"
+
+
+def _snapshot_cte(day: str, name: str) -> str:
+    return (silver_clients_cte(day, f"{name}_c") + f""",
+{name} AS (SELECT client_id, full_name, city, segment, {_HASH} AS hash_diff FROM {name}_c)""")
+
+
+def _init_cte(name: str = "h0") -> str:
+    return (_snapshot_cte("2026-12-01", "s0") + f""",
+{name} AS (SELECT client_id, full_name, city, segment, reg_date AS valid_from,
+                  {_HASH} AS hash_diff, {_OPEN_END} AS valid_to, TRUE AS is_current
+           FROM s0_c)""")
+
+
+def _closed_cte(history: str, snap: str, day: str, name: str) -> str:
+    return f"""{name} AS (
+  SELECT h.client_id, h.full_name, h.city, h.segment, h.valid_from, h.hash_diff,
+    CASE WHEN h.is_current AND s.client_id IS NOT NULL AND h.hash_diff <> s.hash_diff
+         THEN DATE '{day}' ELSE h.valid_to END AS valid_to,
+    CASE WHEN h.is_current AND s.client_id IS NOT NULL AND h.hash_diff <> s.hash_diff
+         THEN FALSE ELSE h.is_current END AS is_current
+  FROM {history} h LEFT JOIN {snap} s ON h.client_id = s.client_id)"""
+
+
+def _opened_cte(closed: str, snap: str, day: str, name: str) -> str:
+    return f"""{name} AS (
+  SELECT s.client_id, s.full_name, s.city, s.segment, DATE '{day}' AS valid_from, s.hash_diff,
+         {_OPEN_END} AS valid_to, TRUE AS is_current
+  FROM {snap} s WHERE s.client_id IN (
+    SELECT client_id FROM {closed} GROUP BY client_id
+    HAVING COUNT(*) FILTER (WHERE valid_to = DATE '{day}' AND NOT is_current) > 0
+       AND COUNT(*) FILTER (WHERE is_current) = 0))"""
+
+
+def _inserted_cte(history: str, snap: str, day: str, name: str) -> str:
+    return f"""{name} AS (
+  SELECT s.client_id, s.full_name, s.city, s.segment, DATE '{day}' AS valid_from, s.hash_diff,
+         {_OPEN_END} AS valid_to, TRUE AS is_current
+  FROM {snap} s WHERE s.client_id NOT IN (SELECT client_id FROM {history}))"""
+
+
+def _apply_ctes(history: str, snap: str, day: str, name: str, inserts: bool) -> str:
+    parts = [_closed_cte(history, snap, day, f"{name}_closed"),
+             _opened_cte(f"{name}_closed", snap, day, f"{name}_opened")]
+    union = f"SELECT * FROM {name}_closed UNION ALL SELECT * FROM {name}_opened"
+    if inserts:
+        parts.append(_inserted_cte(history, snap, day, f"{name}_inserted"))
+        union += f" UNION ALL SELECT * FROM {name}_inserted"
+    parts.append(f"{name} AS ({union})")
+    return ",\n".join(parts)
+
+
+_SCD2_COLS = "client_id, full_name, city, segment, valid_from, hash_diff, valid_to, is_current"
+
+SCD2_HASH_DIFF_SQL = _with(silver_clients_cte()) + f"SELECT client_id, {_HASH} AS hash_diff FROM silver_clients"
+SCD2_INIT_SQL = _with(_init_cte()) + f"SELECT {_SCD2_COLS} FROM h0"
+SCD2_CHANGE_SNAPSHOT_SQL = _with(_init_cte()).rstrip() + """,
+changed AS (SELECT client_id, full_name,
+                   CASE WHEN client_id <= 500 THEN 'Сочи' ELSE city END AS city,
+                   CASE WHEN client_id <= 500 THEN 'private' ELSE segment END AS segment
+            FROM h0 WHERE is_current)
+SELECT client_id, full_name, city, segment, md5(concat_ws('||', city, segment)) AS hash_diff
+FROM changed"""
+SCD2_CLOSE_SQL = (_with(_init_cte(), _snapshot_cte("2026-12-05", "s1"),
+                        _closed_cte("h0", "s1", "2026-12-05", "h1")) + f"SELECT {_SCD2_COLS} FROM h1")
+SCD2_OPEN_SQL = (_with(_init_cte(), _snapshot_cte("2026-12-05", "s1"),
+                       _closed_cte("h0", "s1", "2026-12-05", "h1"),
+                       _opened_cte("h1", "s1", "2026-12-05", "o1")) + f"SELECT {_SCD2_COLS} FROM o1")
+SCD2_APPLY_SQL = (_with(_init_cte(), _snapshot_cte("2026-12-05", "s1"),
+                        _apply_ctes("h0", "s1", "2026-12-05", "h1", False))
+                  + f"SELECT {_SCD2_COLS} FROM h1")
+SCD2_APPLY_WITH_INSERTS_SQL = (_with(_init_cte(), _snapshot_cte("2026-12-05", "s1"),
+                                     _apply_ctes("h0", "s1", "2026-12-05", "h1", True))
+                               + f"SELECT {_SCD2_COLS} FROM h1")
+
+REPLAYED_HISTORY_CTES = [
+    _init_cte(),
+    _snapshot_cte("2026-12-05", "s1"), _apply_ctes("h0", "s1", "2026-12-05", "h1", True),
+    _snapshot_cte("2026-12-10", "s2"), _apply_ctes("h1", "s2", "2026-12-10", "h2", True),
+    _snapshot_cte("2026-12-15", "s3"), _apply_ctes("h2", "s3", "2026-12-15", "h3", True),
+    f"history AS (SELECT {_SCD2_COLS} FROM h3)",
+]
+_REPLAYED = _with(*REPLAYED_HISTORY_CTES)
+
+SCD2_REPLAY_EXTRACTS_SQL = _REPLAYED + "SELECT * FROM history"
+SCD2_CURRENT_SQL = _REPLAYED + "SELECT * FROM history WHERE is_current"
+SCD2_CLIENT_HISTORY_SQL = _REPLAYED + """
+SELECT client_id, city, segment, valid_from, valid_to, is_current FROM history WHERE client_id = 1
+ORDER BY valid_from NULLS FIRST, valid_to NULLS FIRST"""
+SCD2_SUMMARY_SQL = _REPLAYED + """
+SELECT COUNT(*) AS total_versions, COUNT(*) FILTER (WHERE is_current) AS current_versions,
+       COUNT(*) FILTER (WHERE NOT is_current) AS closed_versions FROM history"""
+SCD2_AS_OF_LOOKUP_SQL = _REPLAYED + """
+SELECT client_id, full_name, city, segment, valid_from, valid_to FROM history
+WHERE (valid_from IS NULL OR valid_from <= DATE '2026-12-07') AND DATE '2026-12-07' < valid_to"""
+SCD2_INTEGRITY_CHECK_SQL = _REPLAYED + f"""
+SELECT DISTINCT client_id, violation FROM (
+  SELECT client_id, 'current_count' AS violation FROM history GROUP BY client_id
+    HAVING COUNT(*) FILTER (WHERE is_current) <> 1
+  UNION ALL SELECT client_id, 'flag' FROM history
+    WHERE (is_current AND valid_to <> {_OPEN_END}) OR (NOT is_current AND valid_to = {_OPEN_END})
+  UNION ALL SELECT client_id, 'gap' FROM (
+    SELECT client_id, valid_to, lead(valid_from) OVER w AS next_from, lead(1) OVER w AS has_next
+    FROM history WINDOW w AS (PARTITION BY client_id ORDER BY valid_to, valid_from))
+    WHERE has_next IS NOT NULL AND valid_to IS DISTINCT FROM next_from
+  UNION ALL SELECT client_id, 'overlap' FROM history GROUP BY client_id, valid_to HAVING COUNT(*) > 1)"""
+SCD2_SEGMENT_TRANSITIONS_SQL = _REPLAYED + """
+SELECT from_segment, segment AS to_segment, COUNT(*) AS transitions FROM (
+  SELECT segment, lag(segment) OVER w AS from_segment, lag(1) OVER w AS has_prev FROM history
+  WINDOW w AS (PARTITION BY client_id ORDER BY valid_to, valid_from))
+WHERE has_prev IS NOT NULL AND from_segment IS DISTINCT FROM segment GROUP BY 1, 2"""
+
+REVENUE_BY_SEGMENT_POINT_IN_TIME_SQL = _with(
+    silver_accounts_cte(), PARSED_MESSAGES_CTE, SILVER_TRANSACTIONS_CTE,
+    *REPLAYED_HISTORY_CTES) + f"""
+SELECT h.segment, {money('t.amount')} AS total_revenue, COUNT(*) AS tx_count,
+       {money_mean('t.amount')} AS avg_amount
+FROM silver_transactions t JOIN silver_accounts a ON t.account_id = a.account_id
+LEFT JOIN history h ON h.client_id = a.client_id AND t.ts IS NOT NULL
+  AND (h.valid_from IS NULL OR h.valid_from <= CAST(t.ts AS DATE)) AND CAST(t.ts AS DATE) < h.valid_to
+WHERE t.status = 'completed'
+GROUP BY h.segment ORDER BY total_revenue DESC"""

@@ -104,6 +104,11 @@ class VersionedTable:
             return self.spark.createDataFrame([], commit.schema)
         return self.spark.read.schema(commit.schema).parquet(*commit.paths)
 
+    def rows_written_by(self, version: int) -> DataFrame:
+        """Only the rows one commit wrote (for an append, the added rows)."""
+        commit = self.commit_at(version)
+        return self.spark.read.schema(commit.schema).parquet(commit.paths[-1])
+
     def history(self) -> DataFrame:
         """One row per commit: version, operation, row_count, committed_at."""
         return (self.spark.read.schema(LOG_SCHEMA).json(self._log_folder())
