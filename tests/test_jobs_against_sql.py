@@ -9,8 +9,9 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck_over
-from tierlake.jobs import gold, history, reports, silver
+from tierlake.jobs import exchange, gold, history, reports, silver, streams
 from tierlake.jobs import sql_equivalents as q
+from tierlake.plans.serving import NullKeyError
 
 CASES = [
     (silver.clean_clients, q.CLEAN_CLIENTS_SQL, False),
@@ -58,6 +59,19 @@ CASES = [
     (history.scd2_as_of_lookup, q.SCD2_AS_OF_LOOKUP_SQL, False),
     (history.scd2_integrity_check, q.SCD2_INTEGRITY_CHECK_SQL, False),
     (history.scd2_segment_transitions, q.SCD2_SEGMENT_TRANSITIONS_SQL, False),
+    (silver.silver_time_travel, q.SILVER_TIME_TRAVEL_SQL, False),
+    (silver.accounts_upsert_from_extracts, q.ACCOUNTS_UPSERT_FROM_EXTRACTS_SQL, False),
+    (exchange.export_extract_csv, q.EXPORT_EXTRACT_CSV_SQL, False),
+    (streams.ingest_tx_stream, q.INGEST_TX_STREAM_SQL, False),
+    (streams.tx_silver_incremental_merge, q.TX_SILVER_INCREMENTAL_MERGE_SQL, False),
+    (streams.stream_dedupe_messages, q.STREAM_DEDUPE_MESSAGES_SQL, False),
+    (streams.stream_hourly_merchant_counts, q.STREAM_HOURLY_MERCHANT_COUNTS_SQL, False),
+    (streams.stream_late_arrival_monitor, q.STREAM_LATE_ARRIVAL_MONITOR_SQL, False),
+    (streams.stream_daily_completed_totals, q.STREAM_DAILY_COMPLETED_TOTALS_SQL, False),
+    (streams.stream_account_spend_alerts, q.STREAM_ACCOUNT_SPEND_ALERTS_SQL, False),
+    (gold.gold_marts_build, q.GOLD_MARTS_BUILD_SQL, False),
+    (gold.publish_top_clients, q.PUBLISH_MART_SQL, False),
+    (gold.serving_report, q.SERVING_REPORT_SQL, True),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -71,6 +85,10 @@ def test_job_matches_sql(spark, sf001, job, sql, ordered):
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=IDS)
 def test_job_matches_sql_on_odd_rows(spark, odd, job, sql, ordered):
-    got = job(spark, odd).collect()
     want = duck_over(odd).execute(sql).fetchall()
-    assert_same_rows(got, want, ordered)
+    if job is gold.publish_top_clients and any(r[0] is None for r in want):
+        # A NULL city is a NULL serving key: publishing must refuse.
+        with pytest.raises(NullKeyError):
+            job(spark, odd)
+        return
+    assert_same_rows(job(spark, odd).collect(), want, ordered)

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tierlake.jobs.inputs import (hot_accounts, silver_accounts, silver_clients,
                                   silver_transactions)
 from tierlake.operators import marts
+from tierlake.plans.lake import Lake
+from tierlake.plans.pipeline import MART_KEYS, build_gold, gold_row_counts
+from tierlake.plans.serving import SEGMENT_REPORT, publish_mart, query_mart
 
 
 def enriched_facts(spark: SparkSession, folder: str, *by) -> DataFrame:
@@ -53,3 +56,37 @@ def gold_totals_check(spark: SparkSession, folder: str) -> DataFrame:
     facts = enriched_facts(spark, folder, marts.day_of("ts"))
     return marts.totals_check(facts, marts.revenue_by_segment(facts), marts.client_revenue(facts),
                               marts.daily_transactions(facts))
+
+
+def _silver_lake(spark: SparkSession, folder: str, label: str) -> Lake:
+    """A fresh lake holding silver tables built from the source folder."""
+    lake = Lake.fresh(spark, label)
+    lake.table("silver", "clients").overwrite(silver_clients(spark, folder))
+    lake.table("silver", "accounts").overwrite(silver_accounts(spark, folder))
+    lake.table("silver", "transactions").overwrite(silver_transactions(spark, folder))
+    return lake
+
+
+def gold_marts_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and write the three marts from one enrichment; their row counts read back."""
+    lake = _silver_lake(spark, folder, "gold")
+    return gold_row_counts(build_gold(lake), spark)
+
+
+def publish_top_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the top-clients mart as a serving table keyed by (city, rank_in_city)."""
+    lake = _silver_lake(spark, folder, "serving")
+    build_gold(lake)
+    rows = publish_mart(spark, lake.table("gold", "top_clients").read(), "top_clients",
+                        MART_KEYS["top_clients"], f"{lake.root}/serving")
+    print(f"serving.top_clients: {rows} rows")
+    return spark.table("serving.top_clients")
+
+
+def serving_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The segment revenue report, run as SQL over the published serving table."""
+    lake = _silver_lake(spark, folder, "serving")
+    build_gold(lake)
+    publish_mart(spark, lake.table("gold", "revenue_by_segment").read(), "revenue_by_segment",
+                 MART_KEYS["revenue_by_segment"], f"{lake.root}/serving")
+    return query_mart(spark, SEGMENT_REPORT.format(namespace="serving"))

@@ -7,50 +7,29 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.jobs.inputs import EXTRACT_DATES, silver_clients
 from tierlake.operators import scd2
 from tierlake.operators.upsert import assert_unique
+from tierlake.plans.history import (CHANGE_DATE, apply_snapshot, init_history, replay_extracts,
+                                    snapshot)
 from tierlake.plans.lake import Lake
 from tierlake.plans.tables import VersionedTable
+from tierlake.session import conform_session
+from tierlake.sources.extracts import client_extract
 
-INIT_DATE = dt.date(2026, 12, 1)
-CHANGE_DATE = dt.date(2026, 12, 5)
-TABLE = "clients_scd2"
 
-
-def _history_table(lake: Lake) -> VersionedTable:
-    return lake.table("silver", TABLE)
-
-
-def init_history(spark: SparkSession, folder: str, lake: Lake) -> VersionedTable:
-    """First load from the 2026-12-01 clients, replacing content and schema."""
-    table = _history_table(lake)
-    table.overwrite(scd2.scd2_init(silver_clients(spark, folder, INIT_DATE)),
-                    operation="init", params={"extract_date": INIT_DATE}, replace_schema=True)
-    return table
-
-
-def snapshot_of(spark: SparkSession, folder: str, day) -> DataFrame:
-    """Clients of one extract with their change fingerprint."""
-    return scd2.with_hash_diff(silver_clients(spark, folder, day))
-
-
-def apply_snapshot(table: VersionedTable, snapshot: DataFrame, as_of, insert_new: bool) -> None:
-    """Apply one snapshot as one commit; a repeated key fails before anything is written."""
-    assert_unique(snapshot, [scd2.KEY], "client snapshot")
-    current = table.read()
-    table.replace(scd2.scd2_apply(current, snapshot, as_of, insert_new=insert_new),
-                  operation="merge", params={"extract_date": as_of, "insert_new": insert_new})
+def _extract(spark: SparkSession, folder: str) -> DataFrame:
+    conform_session(spark)
+    return client_extract(spark, folder)
 
 
 def scd2_hash_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of each client's city and segment (2026-12-15 extract)."""
-    return snapshot_of(spark, folder, dt.date(2026, 12, 15)).select("client_id", "hash_diff")
+    return snapshot(_extract(spark, folder), dt.date(2026, 12, 15)).select("client_id", "hash_diff")
 
 
 def scd2_init(spark: SparkSession, folder: str) -> DataFrame:
     """The history table after its first load."""
-    return init_history(spark, folder, Lake.fresh(spark, "scd2")).read()
+    return init_history(_extract(spark, folder), Lake.fresh(spark, "scd2")).read()
 
 
 def scd2_change_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +38,7 @@ def scd2_change_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     It is staged as its own files, detached from the history table it will change.
     """
     lake = Lake.fresh(spark, "scd2")
-    history = init_history(spark, folder, lake).read()
+    history = init_history(_extract(spark, folder), lake).read()
     changes = scd2.change_snapshot(history, F.col("client_id") <= 500,
                                    {"city": "Сочи", "segment": "private"})
     staged = VersionedTable(spark, lake.staging("client_changes"))
@@ -67,33 +46,31 @@ def scd2_change_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return staged.read()
 
 
+def _closed(spark: SparkSession, folder: str) -> tuple[VersionedTable, DataFrame]:
+    extract = _extract(spark, folder)
+    table = init_history(extract, Lake.fresh(spark, "scd2"))
+    snap = snapshot(extract, CHANGE_DATE)
+    assert_unique(snap, [scd2.KEY], "client snapshot")
+    table.replace(scd2.scd2_close(table.read(), snap, CHANGE_DATE), operation="update")
+    return table, snap
+
+
 def scd2_close(spark: SparkSession, folder: str) -> DataFrame:
     """The history after closing the versions changed in the 2026-12-05 extract."""
-    lake = Lake.fresh(spark, "scd2")
-    table = init_history(spark, folder, lake)
-    snapshot = snapshot_of(spark, folder, CHANGE_DATE)
-    assert_unique(snapshot, [scd2.KEY], "client snapshot")
-    table.replace(scd2.scd2_close(table.read(), snapshot, CHANGE_DATE), operation="update")
-    return table.read()
+    return _closed(spark, folder)[0].read()
 
 
 def scd2_open(spark: SparkSession, folder: str) -> DataFrame:
     """The versions opened after the close step, appended by column name."""
-    lake = Lake.fresh(spark, "scd2")
-    table = init_history(spark, folder, lake)
-    snapshot = snapshot_of(spark, folder, CHANGE_DATE)
-    assert_unique(snapshot, [scd2.KEY], "client snapshot")
-    table.replace(scd2.scd2_close(table.read(), snapshot, CHANGE_DATE), operation="update")
-    closed = table.read()
-    opened = scd2.scd2_open(closed, snapshot, CHANGE_DATE)
-    commit = table.append(opened)
+    table, snap = _closed(spark, folder)
+    commit = table.append(scd2.scd2_open(table.read(), snap, CHANGE_DATE))
     return table.rows_written_by(commit.version)
 
 
 def _applied(spark: SparkSession, folder: str, insert_new: bool) -> DataFrame:
-    lake = Lake.fresh(spark, "scd2")
-    table = init_history(spark, folder, lake)
-    apply_snapshot(table, snapshot_of(spark, folder, CHANGE_DATE), CHANGE_DATE, insert_new)
+    extract = _extract(spark, folder)
+    table = init_history(extract, Lake.fresh(spark, "scd2"))
+    apply_snapshot(table, snapshot(extract, CHANGE_DATE), CHANGE_DATE, insert_new)
     return table.read()
 
 
@@ -107,24 +84,8 @@ def scd2_apply_with_inserts(spark: SparkSession, folder: str) -> DataFrame:
     return _applied(spark, folder, insert_new=True)
 
 
-def replay_extracts(spark: SparkSession, folder: str, lake: Lake) -> VersionedTable:
-    """Build the history by applying every extract in date order, one commit each.
-
-    The extract date of each commit is recorded, so a rerun after a stop
-    resumes after the last applied extract.
-    """
-    table = _history_table(lake)
-    if not table.exists():
-        init_history(spark, folder, lake)
-    last = dt.date.fromisoformat(str(table.latest().params["extract_date"]))
-    for day in EXTRACT_DATES:
-        if day > last:
-            apply_snapshot(table, snapshot_of(spark, folder, day), day, insert_new=True)
-    return table
-
-
 def replayed_history(spark: SparkSession, folder: str) -> DataFrame:
-    return replay_extracts(spark, folder, Lake.fresh(spark, "scd2")).read()
+    return replay_extracts(_extract(spark, folder), Lake.fresh(spark, "scd2")).read()
 
 
 def scd2_replay_extracts(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,11 +74,11 @@ ENRICHED_CTE = """enriched AS (
   WHERE t.status = 'completed')"""
 
 
-def _with(*ctes: str) -> str:
+def with_ctes(*ctes: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n"
 
 
-SILVER = _with(silver_clients_cte(), silver_accounts_cte(), PARSED_MESSAGES_CTE,
+SILVER = with_ctes(silver_clients_cte(), silver_accounts_cte(), PARSED_MESSAGES_CTE,
                SILVER_TRANSACTIONS_CTE, ENRICHED_CTE)
 
 
@@ -93,9 +93,9 @@ def money_mean(expr: str) -> str:
     return f"CAST(({cents} * 2 + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE) / 100"
 
 
-CLEAN_CLIENTS_SQL = _with(silver_clients_cte()) + "SELECT * FROM silver_clients"
-CLEAN_ACCOUNTS_SQL = _with(silver_accounts_cte()) + "SELECT * FROM silver_accounts"
-CLEAN_TRANSACTIONS_SQL = (_with(PARSED_MESSAGES_CTE, SILVER_TRANSACTIONS_CTE)
+CLEAN_CLIENTS_SQL = with_ctes(silver_clients_cte()) + "SELECT * FROM silver_clients"
+CLEAN_ACCOUNTS_SQL = with_ctes(silver_accounts_cte()) + "SELECT * FROM silver_accounts"
+CLEAN_TRANSACTIONS_SQL = (with_ctes(PARSED_MESSAGES_CTE, SILVER_TRANSACTIONS_CTE)
                           + "SELECT * FROM silver_transactions")
 TABLE_PREVIEW_SQL = CLEAN_TRANSACTIONS_SQL + " ORDER BY tx_id LIMIT 20"
 ENRICH_COMPLETED_TRANSACTIONS_SQL = SILVER + "SELECT * FROM enriched"
@@ -109,11 +109,11 @@ CLIENT_REVENUE_SQL = SILVER + f"""
 SELECT client_id, full_name, city, {money('amount')} AS revenue
 FROM enriched GROUP BY client_id, full_name, city"""
 
-_CLIENT_REVENUE_CTE = f"""client_revenue AS (
+CLIENT_REVENUE_CTE = f"""client_revenue AS (
   SELECT client_id, full_name, city, {money('amount')} AS revenue
   FROM enriched GROUP BY client_id, full_name, city)"""
 
-TOP_CLIENTS_PER_CITY_SQL = SILVER.rstrip() + ",\n" + _CLIENT_REVENUE_CTE + """
+TOP_CLIENTS_PER_CITY_SQL = SILVER.rstrip() + ",\n" + CLIENT_REVENUE_CTE + """
 SELECT client_id, full_name, city, revenue, CAST(rank_in_city AS INTEGER) AS rank_in_city FROM (
   SELECT *, row_number() OVER (PARTITION BY city ORDER BY revenue DESC, client_id) AS rank_in_city
   FROM client_revenue) WHERE rank_in_city <= 5"""
@@ -134,7 +134,7 @@ SELECT {money('amount')} AS enriched_revenue, {money('amount')} AS segment_reven
 FROM enriched"""
 
 # ---------------------------------------------------------------- reports
-SILVER_TX_ONLY = _with(PARSED_MESSAGES_CTE, SILVER_TRANSACTIONS_CTE)
+SILVER_TX_ONLY = with_ctes(PARSED_MESSAGES_CTE, SILVER_TRANSACTIONS_CTE)
 
 MERCHANT_DAILY_REVENUE_SQL = SILVER + f"""
 SELECT CAST(ts AS DATE) AS dt, trim(merchant, ' ') AS merchant, COUNT(*) AS tx_count,
@@ -181,7 +181,7 @@ SELECT c.client_id, c.full_name, c.city, c.segment, COALESCE(h.n, 0) AS accounts
 FROM silver_clients c LEFT JOIN holdings h ON h.client_id = c.client_id
 LEFT JOIN activity a ON a.client_id = c.client_id"""
 
-INACTIVE_ACCOUNTS_SQL = _with(silver_accounts_cte(), PARSED_MESSAGES_CTE, SILVER_TRANSACTIONS_CTE) + """
+INACTIVE_ACCOUNTS_SQL = with_ctes(silver_accounts_cte(), PARSED_MESSAGES_CTE, SILVER_TRANSACTIONS_CTE) + """
 SELECT account_id, client_id, acc_type, balance, status FROM silver_accounts
 WHERE account_id NOT IN (SELECT account_id FROM silver_transactions WHERE status = 'completed')"""
 
@@ -238,11 +238,11 @@ _REASON = """CASE WHEN NOT is_json THEN 'not_json' WHEN tx_id IS NULL THEN 'null
        WHEN account_id IS NULL THEN 'null_account_id'
        WHEN amount IS NULL OR amount <= 0 THEN 'bad_amount' END"""
 
-QUARANTINE_BAD_MESSAGES_SQL = _with(PARSED_MESSAGES_CTE) + f"""
+QUARANTINE_BAD_MESSAGES_SQL = with_ctes(PARSED_MESSAGES_CTE) + f"""
 SELECT partition_no AS "partition", offset_no AS "offset", arrived AS "timestamp", value, reason
 FROM (SELECT *, {_REASON} AS reason FROM parsed_messages) WHERE reason IS NOT NULL"""
 
-TX_QUALITY_REPORT_SQL = _with(PARSED_MESSAGES_CTE).rstrip() + """,
+TX_QUALITY_REPORT_SQL = with_ctes(PARSED_MESSAGES_CTE).rstrip() + """,
 t AS (SELECT * FROM typed_messages)
 SELECT 'messages' AS check_name, COUNT(*) AS messages FROM t
 UNION ALL SELECT 'not_json', COUNT(*) FILTER (WHERE NOT is_json) FROM t
@@ -284,7 +284,7 @@ EXTRACT_QUALITY_REPORT_SQL = (
         "null_client_id": "client_id IS NULL",
         "bad_balance": "balance IS NULL OR balance < 0"}))
 
-CLIENT_EXTRACT_DIFF_SQL = _with(silver_clients_cte("2026-12-10", "b"),
+CLIENT_EXTRACT_DIFF_SQL = with_ctes(silver_clients_cte("2026-12-10", "b"),
                                 silver_clients_cte("2026-12-15", "a")) + """
 SELECT client_id, change, city_before, city_after, segment_before, segment_after FROM (
   SELECT COALESCE(b.client_id, a.client_id) AS client_id,
@@ -294,13 +294,13 @@ SELECT client_id, change, city_before, city_after, segment_before, segment_after
     b.city AS city_before, a.city AS city_after, b.segment AS segment_before, a.segment AS segment_after
   FROM b FULL OUTER JOIN a ON a.client_id = b.client_id) WHERE change IS NOT NULL"""
 
-INJECT_DEFECTS_SQL = _with(silver_accounts_cte()) + """
+INJECT_DEFECTS_SQL = with_ctes(silver_accounts_cte()) + """
 SELECT CASE WHEN account_id % 61 = 1 THEN NULL ELSE account_id END AS account_id,
        CASE WHEN account_id % 61 = 3 THEN NULL ELSE client_id END AS client_id, acc_type,
        CASE WHEN account_id % 61 = 2 THEN -balance ELSE balance END AS balance, open_date, status
 FROM silver_accounts"""
 
-REPLAY_DUPLICATES_SQL = _with(silver_accounts_cte()) + """
+REPLAY_DUPLICATES_SQL = with_ctes(silver_accounts_cte()) + """
 SELECT * FROM silver_accounts UNION ALL SELECT * FROM silver_accounts WHERE account_id % 33 = 0"""
 
 # ---------------------------------------------------------------- client history
@@ -360,24 +360,24 @@ def _apply_ctes(history: str, snap: str, day: str, name: str, inserts: bool) ->
 
 _SCD2_COLS = "client_id, full_name, city, segment, valid_from, hash_diff, valid_to, is_current"
 
-SCD2_HASH_DIFF_SQL = _with(silver_clients_cte()) + f"SELECT client_id, {_HASH} AS hash_diff FROM silver_clients"
-SCD2_INIT_SQL = _with(_init_cte()) + f"SELECT {_SCD2_COLS} FROM h0"
-SCD2_CHANGE_SNAPSHOT_SQL = _with(_init_cte()).rstrip() + """,
+SCD2_HASH_DIFF_SQL = with_ctes(silver_clients_cte()) + f"SELECT client_id, {_HASH} AS hash_diff FROM silver_clients"
+SCD2_INIT_SQL = with_ctes(_init_cte()) + f"SELECT {_SCD2_COLS} FROM h0"
+SCD2_CHANGE_SNAPSHOT_SQL = with_ctes(_init_cte()).rstrip() + """,
 changed AS (SELECT client_id, full_name,
                    CASE WHEN client_id <= 500 THEN 'Сочи' ELSE city END AS city,
                    CASE WHEN client_id <= 500 THEN 'private' ELSE segment END AS segment
             FROM h0 WHERE is_current)
 SELECT client_id, full_name, city, segment, md5(concat_ws('||', city, segment)) AS hash_diff
 FROM changed"""
-SCD2_CLOSE_SQL = (_with(_init_cte(), _snapshot_cte("2026-12-05", "s1"),
+SCD2_CLOSE_SQL = (with_ctes(_init_cte(), _snapshot_cte("2026-12-05", "s1"),
                         _closed_cte("h0", "s1", "2026-12-05", "h1")) + f"SELECT {_SCD2_COLS} FROM h1")
-SCD2_OPEN_SQL = (_with(_init_cte(), _snapshot_cte("2026-12-05", "s1"),
+SCD2_OPEN_SQL = (with_ctes(_init_cte(), _snapshot_cte("2026-12-05", "s1"),
                        _closed_cte("h0", "s1", "2026-12-05", "h1"),
                        _opened_cte("h1", "s1", "2026-12-05", "o1")) + f"SELECT {_SCD2_COLS} FROM o1")
-SCD2_APPLY_SQL = (_with(_init_cte(), _snapshot_cte("2026-12-05", "s1"),
+SCD2_APPLY_SQL = (with_ctes(_init_cte(), _snapshot_cte("2026-12-05", "s1"),
                         _apply_ctes("h0", "s1", "2026-12-05", "h1", False))
                   + f"SELECT {_SCD2_COLS} FROM h1")
-SCD2_APPLY_WITH_INSERTS_SQL = (_with(_init_cte(), _snapshot_cte("2026-12-05", "s1"),
+SCD2_APPLY_WITH_INSERTS_SQL = (with_ctes(_init_cte(), _snapshot_cte("2026-12-05", "s1"),
                                      _apply_ctes("h0", "s1", "2026-12-05", "h1", True))
                                + f"SELECT {_SCD2_COLS} FROM h1")
 
@@ -388,7 +388,7 @@ REPLAYED_HISTORY_CTES = [
     _snapshot_cte("2026-12-15", "s3"), _apply_ctes("h2", "s3", "2026-12-15", "h3", True),
     f"history AS (SELECT {_SCD2_COLS} FROM h3)",
 ]
-_REPLAYED = _with(*REPLAYED_HISTORY_CTES)
+_REPLAYED = with_ctes(*REPLAYED_HISTORY_CTES)
 
 SCD2_REPLAY_EXTRACTS_SQL = _REPLAYED + "SELECT * FROM history"
 SCD2_CURRENT_SQL = _REPLAYED + "SELECT * FROM history WHERE is_current"
@@ -418,7 +418,7 @@ SELECT from_segment, segment AS to_segment, COUNT(*) AS transitions FROM (
   WINDOW w AS (PARTITION BY client_id ORDER BY valid_to, valid_from))
 WHERE has_prev IS NOT NULL AND from_segment IS DISTINCT FROM segment GROUP BY 1, 2"""
 
-REVENUE_BY_SEGMENT_POINT_IN_TIME_SQL = _with(
+REVENUE_BY_SEGMENT_POINT_IN_TIME_SQL = with_ctes(
     silver_accounts_cte(), PARSED_MESSAGES_CTE, SILVER_TRANSACTIONS_CTE,
     *REPLAYED_HISTORY_CTES) + f"""
 SELECT h.segment, {money('t.amount')} AS total_revenue, COUNT(*) AS tx_count,
@@ -428,3 +428,71 @@ LEFT JOIN history h ON h.client_id = a.client_id AND t.ts IS NOT NULL
   AND (h.valid_from IS NULL OR h.valid_from <= CAST(t.ts AS DATE)) AND CAST(t.ts AS DATE) < h.valid_to
 WHERE t.status = 'completed'
 GROUP BY h.segment ORDER BY total_revenue DESC"""
+
+# ---------------------------------------------------------------- landing, streams, serving
+INGEST_CLIENT_EXTRACT_SQL = """
+SELECT extract_date, client_id, full_name, city, segment, reg_date FROM client_extract"""
+INGEST_ACCOUNT_EXTRACT_SQL = """
+SELECT extract_date, account_id, client_id, acc_type, balance, open_date, status FROM account_extract"""
+EXPORT_EXTRACT_CSV_SQL = INGEST_CLIENT_EXTRACT_SQL
+
+INGEST_TX_STREAM_SQL = with_ctes(PARSED_MESSAGES_CTE) + """
+SELECT tx_id, account_id, amount, tx_type, merchant, status, ts_text AS ts FROM parsed_messages"""
+
+TX_SILVER_INCREMENTAL_MERGE_SQL = CLEAN_TRANSACTIONS_SQL
+
+STREAM_DEDUPE_MESSAGES_SQL = """
+SELECT "partition", "offset", "timestamp", value FROM tx_messages
+QUALIFY row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") = 1"""
+
+STREAM_HOURLY_MERCHANT_COUNTS_SQL = with_ctes(PARSED_MESSAGES_CTE) + f"""
+SELECT window_start, merchant, COUNT(*) AS tx_count, {money('amount')} AS amount_sum FROM (
+  SELECT DISTINCT ON (window_start, merchant, tx_id) window_start, merchant, tx_id, amount FROM (
+    SELECT date_trunc('hour', ts) AS window_start, trim(merchant, ' ') AS merchant, tx_id, amount
+    FROM typed_messages
+    WHERE tx_id IS NOT NULL AND account_id IS NOT NULL AND amount > 0 AND ts IS NOT NULL))
+GROUP BY 1, 2"""
+
+STREAM_LATE_ARRIVAL_MONITOR_SQL = with_ctes(PARSED_MESSAGES_CTE) + """
+SELECT date_trunc('hour', arrived) AS arrival_hour, COUNT(*) AS messages,
+       COUNT(*) FILTER (WHERE ts IS NOT NULL AND arrived > CAST(ts AS TIMESTAMPTZ) + INTERVAL 24 HOURS)
+         AS late_messages,
+       MAX(CASE WHEN ts IS NOT NULL THEN (epoch_us(arrived) - epoch_us(ts)) / 1000000.0 END)
+         AS max_lag_seconds
+FROM typed_messages GROUP BY 1"""
+
+STREAM_DAILY_COMPLETED_TOTALS_SQL = SILVER_TX_ONLY + f"""
+SELECT CAST(ts AS DATE) AS dt, COUNT(*) AS tx_count, {money('amount')} AS revenue
+FROM silver_transactions WHERE status = 'completed' GROUP BY 1"""
+
+STREAM_ACCOUNT_SPEND_ALERTS_SQL = SILVER_TX_ONLY + f"""
+SELECT account_id, CAST(ts AS DATE) AS dt, {money('amount')} AS total, COUNT(*) AS tx_count
+FROM silver_transactions WHERE status = 'completed' AND ts IS NOT NULL GROUP BY 1, 2
+HAVING SUM(CAST(amount AS DECIMAL(18,2))) > 50000"""
+
+ACCOUNTS_UPSERT_FROM_EXTRACTS_SQL = """
+WITH cleaned AS (
+  SELECT account_id, client_id, acc_type, balance, open_date, status, extract_date
+  FROM account_extract WHERE account_id IS NOT NULL AND client_id IS NOT NULL AND balance >= 0
+  QUALIFY row_number() OVER (PARTITION BY extract_date, account_id ORDER BY client_id NULLS FIRST,
+          acc_type NULLS FIRST, balance NULLS FIRST, open_date NULLS FIRST, status NULLS FIRST) = 1)
+SELECT account_id, client_id, acc_type, balance, open_date, status, extract_date AS last_extract_date
+FROM cleaned QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY extract_date DESC) = 1"""
+
+SILVER_TIME_TRAVEL_SQL = with_ctes(silver_clients_cte("2026-12-01")) + "SELECT * FROM silver_clients"
+
+GOLD_MARTS_BUILD_SQL = SILVER.rstrip() + ",\n" + CLIENT_REVENUE_CTE + """
+SELECT 'daily_transactions' AS mart, COUNT(DISTINCT CAST(ts AS DATE))
+       + MAX(CASE WHEN ts IS NULL THEN 1 ELSE 0 END) AS rows FROM enriched
+UNION ALL SELECT 'revenue_by_segment', COUNT(DISTINCT segment)
+       + MAX(CASE WHEN segment IS NULL THEN 1 ELSE 0 END) FROM enriched
+UNION ALL SELECT 'top_clients', COUNT(*) FROM (
+  SELECT row_number() OVER (PARTITION BY city ORDER BY revenue DESC, client_id) AS r
+  FROM client_revenue) WHERE r <= 5"""
+
+PUBLISH_MART_SQL = SILVER.rstrip() + ",\n" + CLIENT_REVENUE_CTE + """
+SELECT city, CAST(rank_in_city AS INTEGER) AS rank_in_city, client_id, full_name, revenue FROM (
+  SELECT *, row_number() OVER (PARTITION BY city ORDER BY revenue DESC, client_id) AS rank_in_city
+  FROM client_revenue) WHERE rank_in_city <= 5"""
+
+SERVING_REPORT_SQL = REVENUE_BY_SEGMENT_SQL

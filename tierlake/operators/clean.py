@@ -85,9 +85,10 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 
 def bronze_transactions(messages: DataFrame) -> DataFrame:
-    """One bronze row per message: the seven parsed fields, ts still text."""
-    event = decode_event("value").alias("_e")
-    return messages.select(event).select(*[F.col(f"_e.{f}").alias(f) for f in TX_EVENT.names])
+    """One bronze row per message: the seven parsed fields (ts still text) and the
+    record's partition, offset and arrival timestamp, which silver needs to pick
+    each transaction's latest message."""
+    return parse_messages(messages).select(*TX_EVENT.names, "partition", "offset", "timestamp")
 
 
 def valid_transactions(parsed: DataFrame) -> DataFrame:
@@ -104,6 +105,11 @@ def latest_per_transaction(valid: DataFrame) -> DataFrame:
                        SILVER_TX_COLUMNS[1:]).select(*SILVER_TX_COLUMNS)
 
 
+def clean_bronze_transactions(bronze: DataFrame) -> DataFrame:
+    """Silver transactions from bronze rows (parsed fields plus record metadata)."""
+    return latest_per_transaction(valid_transactions(bronze))
+
+
 def clean_transactions(messages: DataFrame) -> DataFrame:
     """Silver transactions from the topic.
 
