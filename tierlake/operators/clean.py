@@ -10,6 +10,8 @@ key with very many copies never lands whole in one task.
 
 from __future__ import annotations
 
+import uuid
+
 import datetime as dt
 
 from pyspark.sql import DataFrame
@@ -79,7 +81,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """
     event = decode_event("value").alias("_e")
     parsed = (messages.select("partition", "offset", "timestamp", event)
-              .observe("parsed_messages", F.count(F.lit(1)).alias("messages")))
+              .observe(f"parsed_messages_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("messages")))
     return parsed.select("partition", "offset", "timestamp",
                          *[F.col(f"_e.{f}").alias(f) for f in TX_EVENT.names])
 

@@ -21,14 +21,21 @@ DEFAULT_BUCKETS = 32
 
 
 def heavy_keys(df: DataFrame, key: str, support: float = DEFAULT_SUPPORT) -> list:
-    """Candidate keys holding at least ``support`` of the rows.
+    """Keys holding at least ``support`` of the rows (at most ``1 / support`` of them).
 
-    One pass with Spark's bounded-memory frequent-items sketch; the answer
-    may include a few lighter keys, which only costs a little extra salting.
-    At most about ``1 / support`` keys come back to the driver.
+    Spark's bounded-memory frequent-items sketch proposes candidates at half
+    the support (it misses none at or above it); the candidates alone are
+    then counted exactly, so lighter keys proposed by the sketch drop out.
     """
-    row = df.select(key).filter(F.col(key).isNotNull()).stat.freqItems([key], support).first()
-    return sorted(v for v in (row[0] or []) if v is not None) if row else []
+    keyed = df.select(key).filter(F.col(key).isNotNull())
+    row = keyed.stat.freqItems([key], support / 2).first()
+    candidates = [v for v in (row[0] or []) if v is not None] if row else []
+    if not candidates:
+        return []
+    total = keyed.count()
+    heavy = (keyed.filter(F.col(key).isin(candidates)).groupBy(key).count()
+             .filter(F.col("count") >= F.lit(total * support)).select(key).collect())
+    return sorted(r[0] for r in heavy)
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, hot_keys: Sequence,
