@@ -49,7 +49,7 @@ def stream_dedupe_messages(spark: SparkSession, folder: str) -> DataFrame:
     lake = _setup(spark, "dedupe-stream")
     sink = lake.table("bronze", "tx_first_deliveries")
     monitors.dedupe_messages(table_message_stream(spark, folder), sink, lake.checkpoint("dedupe"))
-    return sink.read()
+    return monitors.first_deliveries(sink.read())
 
 
 def stream_hourly_merchant_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,8 +26,10 @@ from tierlake.streaming.batches import add_batch, append_batch, last_batch, upse
 from tierlake.streaming.state import TransactionState, latest_valid_messages
 
 COMPLETED = "completed"
-DEFAULT_EVENT_LATENESS = "10 days"
-DEFAULT_ARRIVAL_LATENESS = "1 day"
+# How far behind the newest event time a message may still arrive and be
+# counted: the topic's delivery delay (up to a week) plus the spread of event
+# times within and between micro-batches.
+DEFAULT_EVENT_LATENESS = "14 days"
 
 
 def _run(stream: DataFrame, checkpoint: str, handler=None, mode: str = "update") -> None:
@@ -37,23 +39,34 @@ def _run(stream: DataFrame, checkpoint: str, handler=None, mode: str = "update")
 
 
 # -- dedupe -----------------------------------------------------------------
+FIRST = ["timestamp", "partition", "offset"]
+
+
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """One row per payload: its earliest delivery by (timestamp, partition, offset)."""
+    return (rows.groupBy("value").agg(F.min(F.struct(*FIRST)).alias("_f"))
+            .select(F.col("_f.partition").alias("partition"), F.col("_f.offset").alias("offset"),
+                    F.col("_f.timestamp").alias("timestamp"), "value"))
+
+
 def dedupe_messages(stream: DataFrame, sink: VersionedTable, checkpoint: str) -> None:
-    """Append the first delivery of every distinct payload to ``sink``.
+    """Keep the first delivery of every distinct payload in ``sink``.
 
-    Within a batch the earliest copy by (timestamp, partition, offset) wins;
-    copies of payloads already in the sink are dropped.  Messages land in
-    arrival order, so the first copy is never in a later batch than a
-    redelivery.
+    Each batch appends its earliest copy of every payload unless the sink
+    already holds an earlier one.  A first delivery read in a later batch
+    than its redelivery (partitions are read in any order) supersedes it, so
+    ``first_deliveries(sink.read())`` is the same whatever the batch split.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= last_batch(sink):
             return
-        first = (batch.groupBy("value")
-                 .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("_f"))
-                 .select(F.col("_f.partition").alias("partition"), F.col("_f.offset").alias("offset"),
-                         F.col("_f.timestamp").alias("timestamp"), "value"))
+        first = first_deliveries(batch)
         if sink.exists():
-            first = first.join(sink.read().select("value"), "value", "left_anti")
+            held = first_deliveries(sink.read()).select(
+                "value", F.struct(*FIRST).alias("_held"))
+            first = (first.join(held, "value", "left")
+                     .filter(F.col("_held").isNull() | (F.struct(*FIRST) < F.col("_held")))
+                     .drop("_held"))
         append_batch(sink, first.select("partition", "offset", "timestamp", "value"), batch_id)
 
     _run(stream.select("partition", "offset", "timestamp", "value"), checkpoint, handle)
@@ -89,13 +102,15 @@ def hourly_merchant_result(sink: VersionedTable) -> DataFrame:
 
 
 def late_arrival_monitor(stream: DataFrame, sink: VersionedTable, checkpoint: str,
-                         late_after: str = "INTERVAL 24 HOURS",
-                         lateness: str = DEFAULT_ARRIVAL_LATENESS) -> None:
-    """Per arrival hour: messages, those over a day behind their event time, largest lag."""
+                         late_after: str = "INTERVAL 24 HOURS") -> None:
+    """Per arrival hour: messages, those over a day behind their event time, largest lag.
+
+    The state is one small row per arrival hour, so no watermark is needed and
+    no message is ever dropped as late.
+    """
     m = checked_messages(stream).withColumn("_ts", event_time("ts"))
     lag = (F.unix_micros("timestamp") - F.unix_micros("_ts")) / F.lit(1_000_000.0)
-    hourly = (m.withWatermark("timestamp", lateness)
-              .groupBy(F.window("timestamp", "1 hour").start.alias("arrival_hour"))
+    hourly = (m.groupBy(F.window("timestamp", "1 hour").start.alias("arrival_hour"))
               .agg(F.count(F.lit(1)).alias("messages"),
                    F.count_if(F.col("_ts").isNotNull()
                               & (F.col("timestamp") > F.col("_ts") + F.expr(late_after)))
