@@ -39,6 +39,6 @@ def hot_accounts(spark: SparkSession, folder: str, support: float = 0.01) -> lis
     Read from the record key (the account id as text), a cheap one-column
     scan; the answer only steers salting, never the results.
     """
-    keys = read_messages(spark, folder).select(
+    keys = read_messages(spark, folder, spread=False).select(
         F.col("key").cast("string").try_cast("long").alias("account_id"))
     return [int(k) for k in heavy_keys(keys, "account_id", support)]

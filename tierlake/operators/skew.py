@@ -32,10 +32,11 @@ def heavy_keys(df: DataFrame, key: str, support: float = DEFAULT_SUPPORT) -> lis
     candidates = [v for v in (row[0] or []) if v is not None] if row else []
     if not candidates:
         return []
-    total = keyed.count()
-    heavy = (keyed.filter(F.col(key).isin(candidates)).groupBy(key).count()
-             .filter(F.col("count") >= F.lit(total * support)).select(key).collect())
-    return sorted(r[0] for r in heavy)
+    # One pass: a count per candidate plus one count for all other rows.
+    bucket = F.when(F.col(key).isin(candidates), F.col(key)).alias("_k")
+    counts = {r["_k"]: r["count"] for r in keyed.groupBy(bucket).count().collect()}
+    total = sum(counts.values())
+    return sorted(k for k, n in counts.items() if k is not None and n >= total * support)
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, hot_keys: Sequence,

@@ -16,6 +16,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._tables: dict[tuple[str, str], VersionedTable] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "lake") -> "Lake":
@@ -26,7 +27,10 @@ class Lake:
         return f"{self.root}/{layer}/{name}"
 
     def table(self, layer: str, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, self.path(layer, name))
+        key = (layer, name)
+        if key not in self._tables:
+            self._tables[key] = VersionedTable(self.spark, self.path(layer, name))
+        return self._tables[key]
 
     def checkpoint(self, name: str) -> str:
         """Checkpoint folder of a streaming query writing into this lake."""

@@ -4,12 +4,12 @@ Without a table-format connector, a table is a folder holding immutable
 snapshot folders and a commit log:
 
     <root>/data/<version>-<id>/    Parquet files written by one commit
-    <root>/_log/version=<n>/       one JSON record: operation, time, files, rows
+    <root>/_log/<version>.json     one JSON record: operation, time, files, rows
 
-A commit first writes its data folder with a Spark job, then its log record
-with another one.  The log record is the commit point: a write that fails
-before it leaves nothing visible, and the log folder of a version can be
-created only once, so two writers cannot both commit version n.  Readers
+A commit first writes its data folder with a Spark job, then creates its log
+record.  The log record is the commit point: a write that fails before it
+leaves nothing visible, and a version's record is created only if absent, so
+two writers cannot both commit version n.  Readers
 follow the log, so every committed version stays readable (time travel),
 an overwrite never deletes the files another reader is using, and a reader
 never sees a half-written table.  Merges are computed as DataFrames over the
@@ -27,18 +27,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierlake.plans.fs import path_exists
+from tierlake.plans.fs import create_text, list_names, read_text
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("operation", T.StringType()),
-    T.StructField("committed_at", T.TimestampType()),
-    T.StructField("paths", T.ArrayType(T.StringType())),
-    T.StructField("rows_written", T.LongType()),
-    T.StructField("table_rows", T.LongType()),
-    T.StructField("schema_json", T.StringType()),
-    T.StructField("params", T.StringType()),
-])
+HISTORY_SCHEMA = "version bigint, operation string, row_count bigint, committed_at timestamp"
 
 
 @dataclass(frozen=True)
@@ -63,20 +54,30 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: dict[int, Commit] = {}
 
     # -- log ----------------------------------------------------------------
     def _log_folder(self) -> str:
         return f"{self.root}/_log"
 
+    def _record_path(self, version: int) -> str:
+        return f"{self._log_folder()}/{version:020d}.json"
+
     def commits(self) -> list[Commit]:
         """All commits in version order (an empty list for a new table)."""
-        if not path_exists(self.spark, self._log_folder()):
-            return []
-        rows = (self.spark.read.schema(LOG_SCHEMA).json(self._log_folder())
-                .orderBy("version").collect())
-        return [Commit(r.version, r.operation, r.committed_at, list(r.paths or []),
-                       r.rows_written, r.table_rows, T.StructType.fromJson(json.loads(r.schema_json)),
-                       json.loads(r.params or "{}")) for r in rows]
+        versions = sorted(int(n.split(".")[0]) for n in list_names(self.spark, self._log_folder())
+                          if n.endswith(".json") and n.split(".")[0].isdigit())
+        for v in versions:
+            if v not in self._known:
+                self._known[v] = self._parse(read_text(self.spark, self._record_path(v)))
+        return [self._known[v] for v in versions]
+
+    @staticmethod
+    def _parse(text: str) -> Commit:
+        r = json.loads(text)
+        return Commit(r["version"], r["operation"], dt.datetime.fromisoformat(r["committed_at"]),
+                      list(r["paths"]), r["rows_written"], r["table_rows"],
+                      T.StructType.fromJson(r["schema"]), r.get("params") or {})
 
     def latest(self) -> Commit | None:
         commits = self.commits()
@@ -111,10 +112,8 @@ class VersionedTable:
 
     def history(self) -> DataFrame:
         """One row per commit: version, operation, row_count, committed_at."""
-        return (self.spark.read.schema(LOG_SCHEMA).json(self._log_folder())
-                .select("version", "operation", F.col("table_rows").alias("row_count"),
-                        "committed_at")
-                .orderBy("version"))
+        rows = [(c.version, c.operation, c.table_rows, c.committed_at) for c in self.commits()]
+        return self.spark.createDataFrame(rows, HISTORY_SCHEMA).orderBy("version")
 
     # -- write --------------------------------------------------------------
     def _write_data(self, df: DataFrame, version: int,
@@ -129,11 +128,15 @@ class VersionedTable:
     def _commit(self, version: int, operation: str, paths: list[str], rows_written: int,
                 table_rows: int, schema: T.StructType, params: dict | None) -> Commit:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        record = [(version, operation, now, paths, rows_written, table_rows, schema.json(),
-                   json.dumps(params or {}, default=str))]
-        (self.spark.createDataFrame(record, LOG_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(f"{self._log_folder()}/version={version}"))
-        return Commit(version, operation, now, paths, rows_written, table_rows, schema, params or {})
+        record = {"version": version, "operation": operation, "committed_at": now.isoformat(),
+                  "paths": paths, "rows_written": rows_written, "table_rows": table_rows,
+                  "schema": json.loads(schema.json()),
+                  "params": json.loads(json.dumps(params or {}, default=str))}
+        create_text(self.spark, self._record_path(version), json.dumps(record, ensure_ascii=False))
+        commit = Commit(version, operation, now, paths, rows_written, table_rows, schema,
+                        record["params"])
+        self._known[version] = commit
+        return commit
 
     def _next_version(self, current: Commit | None) -> int:
         return 0 if current is None else current.version + 1

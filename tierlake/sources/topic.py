@@ -15,15 +15,16 @@ from tierlake.schemas import TOPIC_MESSAGE
 from tierlake.session import table_path
 
 
-def read_messages(spark: SparkSession, folder: str, name: str = "tx_messages") -> DataFrame:
+def read_messages(spark: SparkSession, folder: str, name: str = "tx_messages",
+                  spread: bool = True) -> DataFrame:
     """All messages of the topic as a batch DataFrame.
 
     Payload parsing is the costliest step of the pipeline and runs per scan
     task, so a topic that arrives in fewer file splits than the cluster has
     cores is spread round-robin first; a large topic already has enough splits.
     """
-    return spread_narrow_scan(spark.read.parquet(table_path(folder, name))
-                              .select(*TOPIC_MESSAGE.names))
+    scan = spark.read.parquet(table_path(folder, name)).select(*TOPIC_MESSAGE.names)
+    return spread_narrow_scan(scan) if spread else scan
 
 
 def spread_narrow_scan(df: DataFrame) -> DataFrame:
