@@ -62,8 +62,8 @@ def dedupe_messages(stream: DataFrame, sink: VersionedTable, checkpoint: str) ->
             return
         first = first_deliveries(batch)
         if sink.exists():
-            held = first_deliveries(sink.read()).select(
-                "value", F.struct(*FIRST).alias("_held"))
+            stored = sink.read().join(first.select("value"), "value", "left_semi")
+            held = first_deliveries(stored).select("value", F.struct(*FIRST).alias("_held"))
             first = (first.join(held, "value", "left")
                      .filter(F.col("_held").isNull() | (F.struct(*FIRST) < F.col("_held")))
                      .drop("_held"))

@@ -62,8 +62,9 @@ class TransactionState:
         if not self.table.exists():
             return new.select("*", *[F.lit(None).cast(new.schema[f"n_{c}"].dataType).alias(f"o_{c}")
                                      for c in cols])
-        old = (self.current().join(batch_latest.select("tx_id"), "tx_id", "left_semi")
-               .select("tx_id", *[F.col(c).alias(f"o_{c}") for c in cols]))
+        # Narrow the stored rows to the batch's transactions before reducing them.
+        stored = self.table.read().join(batch_latest.select("tx_id"), "tx_id", "left_semi")
+        old = latest_by_order(stored).select("tx_id", *[F.col(c).alias(f"o_{c}") for c in cols])
         joined = new.join(old, "tx_id", "left")
         newer = (F.col("o__arrived").isNull()
                  | (F.struct(*[F.col(f"n_{c}") for c in ORDER])
