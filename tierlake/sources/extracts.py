@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierlake.schemas import ACCOUNT_EXTRACT, CLIENT_EXTRACT
 from tierlake.session import table_path
@@ -46,13 +48,21 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+# The reader returns this marker for a quoted empty field ("") so that it can be
+# told apart from an unquoted empty field (NULL); it is mapped back to "".
+QUOTED_EMPTY = "\u0000"
+
+
 def read_extract_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read landed CSV extract files with header and a declared schema.
 
     An empty unquoted field reads as NULL; a quoted empty field stays "".
     """
-    return (spark.read.options(**CSV_READ_OPTIONS).option("nullValue", "")
-            .option("emptyValue", "").schema(schema).csv(path))
+    raw = (spark.read.options(**CSV_READ_OPTIONS).option("nullValue", "")
+           .option("emptyValue", QUOTED_EMPTY).schema(schema).csv(path))
+    return raw.select(*[
+        F.when(F.col(f.name) == QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema])
 
 
 def write_extract_csv(df: DataFrame, path: str) -> None:
