@@ -142,10 +142,10 @@ class VersionedTable:
         return 0 if current is None else current.version + 1
 
     def overwrite(self, df: DataFrame, operation: str = "overwrite", params: dict | None = None,
-                  sort_within: list[str] | None = None, replace_schema: bool = True) -> Commit:
+                  sort_within: list[str] | None = None, replace_schema: bool = False) -> Commit:
         """Commit ``df`` as the whole new content of the table.
 
-        With ``replace_schema=False`` the columns must match the current schema.
+        The columns must match the current schema unless ``replace_schema`` is set.
         """
         current = self.latest()
         if not replace_schema and current is not None:

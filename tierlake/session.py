@@ -13,9 +13,17 @@ SESSION_TIME_ZONE = "UTC"
 
 
 def build_session(app_name: str = "tierlake", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create or return a session configured for the pipeline."""
+                  shuffle_partitions: int | None = None,
+                  hadoop_options: dict[str, str] | None = None) -> SparkSession:
+    """Create or return a session configured for the pipeline.
+
+    ``hadoop_options`` are file-system settings without the ``spark.hadoop.``
+    prefix, for example ``{"fs.s3a.endpoint": ..., "fs.s3a.path.style.access": "true"}``
+    to keep the lake's layers in an object store (``s3a://<layer>/<table>``).
+    """
     builder = SparkSession.builder.appName(app_name)
+    for key, value in (hadoop_options or {}).items():
+        builder = builder.config(f"spark.hadoop.{key}", value)
     if master:
         builder = builder.master(master)
     builder = (builder
