@@ -3,8 +3,8 @@
 Without a table-format connector, a table is a folder holding immutable
 snapshot folders and a commit log:
 
-    <root>/data/<version>-<id>/    Parquet files written by one commit
-    <root>/_log/<version>.json     one JSON record: operation, time, files, rows
+    <root>/data/_commit=<version>-<id>/   Parquet files written by one commit
+    <root>/_log/<version>.json            one JSON record: operation, time, files, rows
 
 A commit first writes its data folder with a Spark job, then creates its log
 record.  The log record is the commit point: a write that fails before it
@@ -14,6 +14,10 @@ follow the log, so every committed version stays readable (time travel),
 an overwrite never deletes the files another reader is using, and a reader
 never sees a half-written table.  Merges are computed as DataFrames over the
 current version and committed as a new snapshot.
+
+All snapshot folders share the ``data`` root, so one scan can read the folders
+of a version together; a table may also be partitioned by columns (inside
+each snapshot folder), and filters on those columns prune whole folders.
 """
 
 from __future__ import annotations
@@ -42,6 +46,7 @@ class Commit:
     table_rows: int
     schema: T.StructType
     params: dict
+    partition_by: tuple = ()
 
 
 class VersionMissing(LookupError):
@@ -77,7 +82,8 @@ class VersionedTable:
         r = json.loads(text)
         return Commit(r["version"], r["operation"], dt.datetime.fromisoformat(r["committed_at"]),
                       list(r["paths"]), r["rows_written"], r["table_rows"],
-                      T.StructType.fromJson(r["schema"]), r.get("params") or {})
+                      T.StructType.fromJson(r["schema"]), r.get("params") or {},
+                      tuple(r.get("partition_by") or ()))
 
     def latest(self) -> Commit | None:
         commits = self.commits()
@@ -103,12 +109,14 @@ class VersionedTable:
     def _read_commit(self, commit: Commit) -> DataFrame:
         if not commit.paths:
             return self.spark.createDataFrame([], commit.schema)
-        return self.spark.read.schema(commit.schema).parquet(*commit.paths)
+        return (self.spark.read.option("basePath", f"{self.root}/data").schema(commit.schema)
+                .parquet(*commit.paths).select(*commit.schema.names))
 
     def rows_written_by(self, version: int) -> DataFrame:
         """Only the rows one commit wrote (for an append, the added rows)."""
         commit = self.commit_at(version)
-        return self.spark.read.schema(commit.schema).parquet(commit.paths[-1])
+        return (self.spark.read.option("basePath", f"{self.root}/data").schema(commit.schema)
+                .parquet(commit.paths[-1]).select(*commit.schema.names))
 
     def history(self) -> DataFrame:
         """One row per commit: version, operation, row_count, committed_at."""
@@ -116,25 +124,30 @@ class VersionedTable:
         return self.spark.createDataFrame(rows, HISTORY_SCHEMA).orderBy("version")
 
     # -- write --------------------------------------------------------------
-    def _write_data(self, df: DataFrame, version: int,
-                    sort_within: list[str] | None = None) -> tuple[str, int]:
-        path = f"{self.root}/data/{version:06d}-{uuid.uuid4().hex[:8]}"
+    def _write_data(self, df: DataFrame, version: int, sort_within: list[str] | None = None,
+                    partition_by: tuple = ()) -> tuple[str, int]:
+        path = f"{self.root}/data/_commit={version:06d}-{uuid.uuid4().hex[:8]}"
         if sort_within:
             df = df.sortWithinPartitions(*sort_within)
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path, int(obs.get["rows"])
 
     def _commit(self, version: int, operation: str, paths: list[str], rows_written: int,
-                table_rows: int, schema: T.StructType, params: dict | None) -> Commit:
+                table_rows: int, schema: T.StructType, params: dict | None,
+                partition_by: tuple = ()) -> Commit:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         record = {"version": version, "operation": operation, "committed_at": now.isoformat(),
                   "paths": paths, "rows_written": rows_written, "table_rows": table_rows,
                   "schema": json.loads(schema.json()),
-                  "params": json.loads(json.dumps(params or {}, default=str))}
+                  "params": json.loads(json.dumps(params or {}, default=str)),
+                  "partition_by": list(partition_by)}
         create_text(self.spark, self._record_path(version), json.dumps(record, ensure_ascii=False))
         commit = Commit(version, operation, now, paths, rows_written, table_rows, schema,
-                        record["params"])
+                        record["params"], tuple(partition_by))
         self._known[version] = commit
         return commit
 
@@ -142,29 +155,34 @@ class VersionedTable:
         return 0 if current is None else current.version + 1
 
     def overwrite(self, df: DataFrame, operation: str = "overwrite", params: dict | None = None,
-                  sort_within: list[str] | None = None, replace_schema: bool = False) -> Commit:
+                  sort_within: list[str] | None = None, replace_schema: bool = False,
+                  partition_by: list[str] | None = None) -> Commit:
         """Commit ``df`` as the whole new content of the table.
 
-        The columns must match the current schema unless ``replace_schema`` is set.
+        The columns must match the current schema unless ``replace_schema`` is
+        set.  ``partition_by`` defaults to the table's current partitioning.
         """
         current = self.latest()
+        parts = tuple(partition_by) if partition_by is not None else \
+            (current.partition_by if current is not None else ())
         if not replace_schema and current is not None:
             if [f.name for f in current.schema] != df.columns:
                 raise ValueError(f"schema differs from {self.root}: {df.columns}")
         version = self._next_version(current)
-        path, rows = self._write_data(df, version, sort_within)
-        return self._commit(version, operation, [path], rows, rows, df.schema, params)
+        path, rows = self._write_data(df, version, sort_within, parts)
+        return self._commit(version, operation, [path], rows, rows, df.schema, params, parts)
 
-    def append(self, df: DataFrame, params: dict | None = None) -> Commit:
+    def append(self, df: DataFrame, params: dict | None = None,
+               partition_by: list[str] | None = None) -> Commit:
         """Commit ``df`` as extra rows; columns are matched by name."""
         current = self.latest()
         if current is None:
-            return self.overwrite(df, operation="append", params=params)
+            return self.overwrite(df, operation="append", params=params, partition_by=partition_by)
         aligned = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in current.schema])
         version = current.version + 1
-        path, rows = self._write_data(aligned, version)
+        path, rows = self._write_data(aligned, version, None, current.partition_by)
         return self._commit(version, "append", current.paths + [path], rows,
-                            current.table_rows + rows, current.schema, params)
+                            current.table_rows + rows, current.schema, params, current.partition_by)
 
     def replace(self, df: DataFrame, operation: str, params: dict | None = None) -> Commit:
         """Commit the result of an update or merge computed over the current version."""

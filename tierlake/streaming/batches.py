@@ -55,11 +55,13 @@ def add_batch(table: VersionedTable, deltas: DataFrame, keys: list[str], measure
     return True
 
 
-def append_batch(table: VersionedTable, rows: DataFrame, batch_id: int) -> bool:
+def append_batch(table: VersionedTable, rows: DataFrame, batch_id: int,
+                 partition_by: list[str] | None = None) -> bool:
     if batch_id <= last_batch(table):
         return False
     if table.exists():
         commit = table.append(rows, params={"batch": batch_id})
     else:
-        commit = table.overwrite(rows, operation="append", params={"batch": batch_id})
+        commit = table.overwrite(rows, operation="append", params={"batch": batch_id},
+                                 partition_by=partition_by)
     return commit is not None

@@ -7,6 +7,11 @@ can be reduced in any order and a replayed batch changes nothing: the
 current state is the maximum per tx_id over everything stored.  Appends cost
 only the batch; a periodic compaction rewrites the table with one row per
 transaction.
+
+The stored rows are partitioned by the event day of the transaction.  All
+messages of a transaction carry the same event time, and any well-formed
+spelling of it falls on the same day, so looking up a batch's transactions
+only reads the batch's days plus the partition of unreadable times.
 """
 
 from __future__ import annotations
@@ -20,6 +25,7 @@ from tierlake.schemas import SILVER_TX_COLUMNS
 from tierlake.streaming.batches import append_batch
 
 ORDER = ["_arrived", "_partition", "_offset"]
+DAY = "_day"
 PAYLOAD = SILVER_TX_COLUMNS[1:]
 
 
@@ -62,8 +68,13 @@ class TransactionState:
         if not self.table.exists():
             return new.select("*", *[F.lit(None).cast(new.schema[f"n_{c}"].dataType).alias(f"o_{c}")
                                      for c in cols])
-        # Narrow the stored rows to the batch's transactions before reducing them.
-        stored = self.table.read().join(batch_latest.select("tx_id"), "tx_id", "left_semi")
+        # Read only the batch's event days (and unreadable times), then only the
+        # batch's transactions, before reducing them.
+        days = [r[0] for r in batch_latest.select(F.to_date("ts")).distinct().collect()
+                if r[0] is not None]
+        in_days = F.col(DAY).isNull() | (F.col(DAY).isin(days) if days else F.lit(False))
+        stored = (self.table.read().filter(in_days)
+                  .join(batch_latest.select("tx_id"), "tx_id", "left_semi"))
         old = latest_by_order(stored).select("tx_id", *[F.col(c).alias(f"o_{c}") for c in cols])
         joined = new.join(old, "tx_id", "left")
         newer = (F.col("o__arrived").isNull()
@@ -72,8 +83,9 @@ class TransactionState:
         return joined.filter(newer)
 
     def append(self, batch_latest: DataFrame, batch_id: int) -> None:
-        if append_batch(self.table, batch_latest, batch_id):
+        rows = batch_latest.withColumn(DAY, F.to_date("ts"))
+        if append_batch(self.table, rows, batch_id, partition_by=[DAY]):
             latest = self.table.latest()
             if latest is not None and latest.version % self.compact_every == self.compact_every - 1:
-                self.table.overwrite(self.current(), operation="compact",
-                                     params={"batch": batch_id})
+                self.table.overwrite(self.current().withColumn(DAY, F.to_date("ts")),
+                                     operation="compact", params={"batch": batch_id})
