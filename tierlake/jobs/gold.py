@@ -10,6 +10,7 @@ from tierlake.operators import marts
 from tierlake.plans.lake import Lake
 from tierlake.plans.pipeline import MART_KEYS, build_gold, gold_row_counts
 from tierlake.plans.serving import SEGMENT_REPORT, publish_mart, query_mart
+from tierlake.session import shared_folder
 
 
 def enriched_facts(spark: SparkSession, folder: str, *by) -> DataFrame:
@@ -53,11 +54,21 @@ def daily_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_totals_check(spark: SparkSession, folder: str) -> DataFrame:
     """Check that the segment, client and daily marts agree with the enriched rows."""
-    facts = enriched_facts(spark, folder, marts.day_of("ts"))
+    facts = _checkpointed(enriched_facts(spark, folder, marts.day_of("ts")))
     return marts.totals_check(facts, marts.revenue_by_segment(facts), marts.client_revenue(facts),
                               marts.daily_transactions(facts))
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise a DataFrame that several branches read, in the shared checkpoint folder.
+
+    The facts are small (one row per account and day) and reliably stored,
+    so a lost executor does not recompute the whole enrichment.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _silver_lake(spark: SparkSession, folder: str, label: str) -> Lake:
     """A fresh lake holding silver tables built from the source folder."""
     lake = Lake.fresh(spark, label)

@@ -85,6 +85,7 @@ def scd2_apply_with_inserts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replayed_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The client history after replaying every extract, read from its table."""
     return replay_extracts(_extract(spark, folder), Lake.fresh(spark, "scd2")).read()
 
 
@@ -94,24 +95,30 @@ def scd2_replay_extracts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scd2_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of every client after replaying all extracts."""
     return scd2.scd2_current(replayed_history(spark, folder))
 
 
 def scd2_client_history(spark: SparkSession, folder: str, client_id: int = 1) -> DataFrame:
+    """All versions of one client in time order."""
     return scd2.scd2_history(replayed_history(spark, folder), client_id)
 
 
 def scd2_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of all, current and closed versions."""
     return scd2.scd2_summary(replayed_history(spark, folder))
 
 
 def scd2_as_of_lookup(spark: SparkSession, folder: str, day=dt.date(2026, 12, 7)) -> DataFrame:
+    """The client dimension as it stood on ``day``."""
     return scd2.scd2_as_of(replayed_history(spark, folder), day)
 
 
 def scd2_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of the history's rules; a sound history gives no rows."""
     return scd2.scd2_integrity_violations(replayed_history(spark, folder))
 
 
 def scd2_segment_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves between segments, counted from consecutive versions."""
     return scd2.scd2_segment_transitions(replayed_history(spark, folder))
