@@ -90,7 +90,7 @@ def test_windows_dedupe_and_lateness_match_batch(spark, sf0001, lake):
     for _ in land_portions(spark, sf0001, topic):
         monitors.hourly_merchant_counts(_stream(spark, topic), hourly, lake.checkpoint("h"))
         monitors.late_arrival_monitor(_stream(spark, topic), late, lake.checkpoint("l"))
-        monitors.dedupe_messages(_stream(spark, topic), first, lake.checkpoint("f"))
+        monitors.dedupe_messages(_stream(spark, topic), first, lake.checkpoint("f"), compact_every=3)
     duck = duck_over(sf0001)
     assert_same_rows(monitors.hourly_merchant_result(hourly).collect(),
                      duck.execute(q.STREAM_HOURLY_MERCHANT_COUNTS_SQL).fetchall())

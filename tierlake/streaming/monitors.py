@@ -49,13 +49,16 @@ def first_deliveries(rows: DataFrame) -> DataFrame:
                     F.col("_f.timestamp").alias("timestamp"), "value"))
 
 
-def dedupe_messages(stream: DataFrame, sink: VersionedTable, checkpoint: str) -> None:
+def dedupe_messages(stream: DataFrame, sink: VersionedTable, checkpoint: str,
+                    compact_every: int = 20) -> None:
     """Keep the first delivery of every distinct payload in ``sink``.
 
     Each batch appends its earliest copy of every payload unless the sink
     already holds an earlier one.  A first delivery read in a later batch
     than its redelivery (partitions are read in any order) supersedes it, so
     ``first_deliveries(sink.read())`` is the same whatever the batch split.
+    Every ``compact_every`` commits the sink is rewritten with one row per
+    payload, so its list of snapshot folders stays short.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= last_batch(sink):
@@ -67,7 +70,10 @@ def dedupe_messages(stream: DataFrame, sink: VersionedTable, checkpoint: str) ->
             first = (first.join(held, "value", "left")
                      .filter(F.col("_held").isNull() | (F.struct(*FIRST) < F.col("_held")))
                      .drop("_held"))
-        append_batch(sink, first.select("partition", "offset", "timestamp", "value"), batch_id)
+        if append_batch(sink, first.select("partition", "offset", "timestamp", "value"), batch_id):
+            if sink.latest().version % compact_every == compact_every - 1:
+                sink.overwrite(first_deliveries(sink.read()), operation="compact",
+                               params={"batch": batch_id})
 
     _run(stream.select("partition", "offset", "timestamp", "value"), checkpoint, handle)
 
