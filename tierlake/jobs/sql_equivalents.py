@@ -239,7 +239,8 @@ _REASON = """CASE WHEN NOT is_json THEN 'not_json' WHEN tx_id IS NULL THEN 'null
        WHEN amount IS NULL OR amount <= 0 THEN 'bad_amount' END"""
 
 QUARANTINE_BAD_MESSAGES_SQL = with_ctes(PARSED_MESSAGES_CTE) + f"""
-SELECT partition_no AS "partition", offset_no AS "offset", arrived AS "timestamp", value, reason
+SELECT partition_no AS "partition", offset_no AS "offset", timezone('UTC', arrived) AS "timestamp",
+       value, reason
 FROM (SELECT *, {_REASON} AS reason FROM parsed_messages) WHERE reason IS NOT NULL"""
 
 TX_QUALITY_REPORT_SQL = with_ctes(PARSED_MESSAGES_CTE).rstrip() + """,
@@ -254,7 +255,7 @@ UNION ALL SELECT 'redelivered', COUNT(*) - COUNT(DISTINCT value) FROM t
 UNION ALL SELECT 'updated_tx', COUNT(*) FROM (SELECT tx_id FROM t WHERE tx_id IS NOT NULL
           GROUP BY tx_id HAVING COUNT(DISTINCT value) >= 2)
 UNION ALL SELECT 'late', COUNT(*) FILTER (WHERE ts IS NOT NULL
-          AND arrived > CAST(ts AS TIMESTAMPTZ) + INTERVAL 24 HOURS) FROM t"""
+          AND arrived > timezone('UTC', ts) + INTERVAL 24 HOURS) FROM t"""
 
 
 def _extract_checks(source: str, key: str, checks: dict[str, str]) -> str:
@@ -442,7 +443,7 @@ SELECT tx_id, account_id, amount, tx_type, merchant, status, ts_text AS ts FROM
 TX_SILVER_INCREMENTAL_MERGE_SQL = CLEAN_TRANSACTIONS_SQL
 
 STREAM_DEDUPE_MESSAGES_SQL = """
-SELECT "partition", "offset", "timestamp", value FROM tx_messages
+SELECT "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", value FROM tx_messages
 QUALIFY row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") = 1"""
 
 STREAM_HOURLY_MERCHANT_COUNTS_SQL = with_ctes(PARSED_MESSAGES_CTE) + f"""
@@ -454,8 +455,8 @@ SELECT window_start, merchant, COUNT(*) AS tx_count, {money('amount')} AS amount
 GROUP BY 1, 2"""
 
 STREAM_LATE_ARRIVAL_MONITOR_SQL = with_ctes(PARSED_MESSAGES_CTE) + """
-SELECT date_trunc('hour', arrived) AS arrival_hour, COUNT(*) AS messages,
-       COUNT(*) FILTER (WHERE ts IS NOT NULL AND arrived > CAST(ts AS TIMESTAMPTZ) + INTERVAL 24 HOURS)
+SELECT date_trunc('hour', timezone('UTC', arrived)) AS arrival_hour, COUNT(*) AS messages,
+       COUNT(*) FILTER (WHERE ts IS NOT NULL AND arrived > timezone('UTC', ts) + INTERVAL 24 HOURS)
          AS late_messages,
        MAX(CASE WHEN ts IS NOT NULL THEN (epoch_us(arrived) - epoch_us(ts)) / 1000000.0 END)
          AS max_lag_seconds
