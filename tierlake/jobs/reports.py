@@ -129,3 +129,15 @@ def inject_defects(spark: SparkSession, folder: str) -> DataFrame:
 def replay_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Stand-in redeliveries: silver accounts with one key bucket repeated."""
     return dirty.replay_duplicates(silver_accounts(spark, folder))
+
+
+def merchant_status_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Final status counts and failed share per merchant, to see where payments fail."""
+    return analytics.merchant_status_mix(silver_transactions(spark, folder))
+
+
+def account_extract_diff(spark: SparkSession, folder: str, before=dt.date(2026, 12, 10),
+                         after=dt.date(2026, 12, 15)) -> DataFrame:
+    """Accounts new, gone or changed between two account extracts."""
+    return quality.account_extract_diff(silver_accounts(spark, folder, before),
+                                        silver_accounts(spark, folder, after))

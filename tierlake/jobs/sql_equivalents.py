@@ -497,3 +497,25 @@ SELECT city, CAST(rank_in_city AS INTEGER) AS rank_in_city, client_id, full_name
   FROM client_revenue) WHERE rank_in_city <= 5"""
 
 SERVING_REPORT_SQL = REVENUE_BY_SEGMENT_SQL
+
+MERCHANT_STATUS_MIX_SQL = SILVER_TX_ONLY + """
+SELECT trim(merchant, ' ') AS merchant,
+  COUNT(*) FILTER (WHERE status = 'completed') AS completed,
+  COUNT(*) FILTER (WHERE status = 'pending') AS pending,
+  COUNT(*) FILTER (WHERE status = 'failed') AS failed,
+  COUNT(*) FILTER (WHERE status IS NULL OR status NOT IN ('completed', 'pending', 'failed')) AS other,
+  COUNT(*) AS total,
+  COUNT(*) FILTER (WHERE status = 'failed') / COUNT(*) AS failed_share
+FROM silver_transactions GROUP BY 1"""
+
+ACCOUNT_EXTRACT_DIFF_SQL = with_ctes(silver_accounts_cte("2026-12-10", "b"),
+                                     silver_accounts_cte("2026-12-15", "a")) + """
+SELECT account_id, change, balance_before, balance_after, status_before, status_after FROM (
+  SELECT COALESCE(b.account_id, a.account_id) AS account_id,
+    CASE WHEN b.account_id IS NULL THEN 'new' WHEN a.account_id IS NULL THEN 'gone'
+         WHEN b.client_id IS DISTINCT FROM a.client_id OR b.acc_type IS DISTINCT FROM a.acc_type
+           OR b.balance IS DISTINCT FROM a.balance OR b.open_date IS DISTINCT FROM a.open_date
+           OR b.status IS DISTINCT FROM a.status THEN 'changed' END AS change,
+    b.balance AS balance_before, a.balance AS balance_after,
+    b.status AS status_before, a.status AS status_after
+  FROM b FULL OUTER JOIN a ON a.account_id = b.account_id) WHERE change IS NOT NULL"""

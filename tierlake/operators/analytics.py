@@ -223,3 +223,17 @@ def revenue_by_segment_point_in_time(transactions: DataFrame, accounts: DataFram
                        F.col("tx_count").cast("long").alias("tx_count"),
                        money_mean(F.col("_s"), F.col("tx_count")).alias("avg_amount"))
             .orderBy(F.col("total_revenue").desc()))
+
+
+def merchant_status_mix(transactions: DataFrame) -> DataFrame:
+    """Final status counts and the failed share per merchant (outer spaces removed)."""
+    st = F.col("status")
+    agg = transactions.groupBy(trim_spaces("merchant").alias("merchant")).agg(
+        F.count_if(st == "completed").alias("completed"),
+        F.count_if(st == "pending").alias("pending"),
+        F.count_if(st == "failed").alias("failed"),
+        F.count(F.lit(1)).alias("total"))
+    return agg.select("merchant", "completed", "pending", "failed",
+                      (F.col("total") - F.col("completed") - F.col("pending") - F.col("failed"))
+                      .alias("other"), "total",
+                      (F.col("failed") / F.col("total")).alias("failed_share"))
