@@ -32,10 +32,25 @@ COMPLETED = "completed"
 DEFAULT_EVENT_LATENESS = "14 days"
 
 
-def _run(stream: DataFrame, checkpoint: str, handler=None, mode: str = "update") -> None:
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
-    query = writer.foreachBatch(handler).trigger(availableNow=True).start()
-    query.awaitTermination()
+def _run(stream: DataFrame, checkpoint: str, handler=None, mode: str = "update",
+         state_partitions: int | None = None) -> None:
+    """Run a checkpointed ``availableNow`` query to the end of the backlog.
+
+    Adaptive execution does not resize shuffles inside streaming queries, so
+    the query's shuffle and state-store partitions are set explicitly for the
+    run (the cluster's parallelism by default; a restarted query keeps the
+    number recorded in its checkpoint) and the session's setting is restored.
+    """
+    spark = stream.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
+        query = writer.foreachBatch(handler).trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        spark.conf.set(key, previous)
 
 
 # -- dedupe -----------------------------------------------------------------
