@@ -121,6 +121,25 @@ def scd2_apply(history: DataFrame, snapshot: DataFrame, as_of, insert_new: bool
     return result.select(*SCD2_COLUMNS)
 
 
+def scd2_apply_to_current(current: DataFrame, snapshot: DataFrame, as_of, known_keys: DataFrame,
+                          insert_new: bool = False, tracked: Sequence[str] = TRACKED) -> DataFrame:
+    """What applying a snapshot changes, computed from the current versions alone.
+
+    Returns the current versions after the apply plus the versions closed by
+    it; closed versions from earlier applies never change, so the whole new
+    history is those untouched closed versions plus this result.
+    ``known_keys`` holds every key of the history (for inserts).
+    """
+    day = F.lit(as_of).cast("date")
+    snap = _snapshot_side(snapshot, tracked)
+    joined = current.join(snap, KEY, "left")
+    result = _closed_rows(joined, day).unionByName(_new_rows(joined.filter(_closing()), day))
+    if insert_new:
+        unseen = snap.join(known_keys.select(KEY), KEY, "left_anti")
+        result = result.unionByName(_new_rows(unseen, day))
+    return result.select(*SCD2_COLUMNS)
+
+
 def scd2_current(history: DataFrame) -> DataFrame:
     return history.filter(F.col("is_current"))
 

@@ -1,10 +1,16 @@
-"""The client history table: first load, snapshot applies and the replay of all extracts."""
+"""The client history table: first load, snapshot applies and the replay of all extracts.
+
+The table is partitioned by ``is_current``.  Closed versions never change, so
+an apply reads and rewrites only the current partition and appends the
+versions it closes; the closed partition's files carry over unchanged.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierlake.operators import scd2
 from tierlake.operators.clean import clean_clients
@@ -30,15 +36,20 @@ def init_history(extract: DataFrame, lake: Lake, day=INIT_DATE) -> VersionedTabl
     """First load from one extract's clients, replacing content and schema."""
     table = history_table(lake)
     table.overwrite(scd2.scd2_init(clean_clients(extract, day)), operation="init",
-                    params={"extract_date": day}, replace_schema=True)
+                    params={"extract_date": day}, replace_schema=True,
+                    partition_by=["is_current"])
     return table
 
 
 def apply_snapshot(table: VersionedTable, snap: DataFrame, as_of, insert_new: bool) -> None:
     """Apply one snapshot as one commit; a repeated key fails before anything is written."""
     assert_unique(snap, [scd2.KEY], "client snapshot")
-    table.replace(scd2.scd2_apply(table.read(), snap, as_of, insert_new=insert_new),
-                  operation="merge", params={"extract_date": as_of, "insert_new": insert_new})
+    history = table.read()
+    current = history.filter(F.col("is_current"))
+    changed = scd2.scd2_apply_to_current(current, snap, as_of, history.select(scd2.KEY).distinct(),
+                                         insert_new=insert_new)
+    table.replace_partitions(changed, "is_current", "false", current.count(), operation="merge",
+                             params={"extract_date": as_of, "insert_new": insert_new})
 
 
 def replay_extracts(extract: DataFrame, lake: Lake) -> VersionedTable:
