@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierlake.plans.fs import create_text, list_names, path_exists, read_text
+from tierlake.plans.fs import create_text, list_names, read_text
 
 HISTORY_SCHEMA = "version bigint, operation string, row_count bigint, committed_at timestamp"
 
@@ -184,25 +184,29 @@ class VersionedTable:
         return self._commit(version, "append", current.paths + [path], rows,
                             current.table_rows + rows, current.schema, params, current.partition_by)
 
-    def replace_partitions(self, df: DataFrame, column: str, keep_value: str, replaced_rows: int,
+    def replace_partitions(self, df: DataFrame, column: str, keep, replaced_rows: int,
                            operation: str, params: dict | None = None) -> Commit:
-        """Commit a version that keeps the files of partition ``column=keep_value`` and
-        replaces every other partition with ``df`` (which may add rows to any partition).
+        """Commit a version that keeps the files of the partitions of ``column`` whose
+        folder value passes ``keep`` (a value or a predicate on the value text) and
+        replaces all other partitions with ``df``.
 
-        Only the new rows are written; the kept partition's files are referenced
-        again.  ``replaced_rows`` is the number of stored rows ``df`` replaces.
+        Only ``df`` is written; kept partitions' files are referenced again.
+        ``replaced_rows`` is the number of stored rows that ``df`` replaces.
         """
         current = self.latest()
         if current is None or column not in current.partition_by:
             raise ValueError(f"{self.root} is not partitioned by {column}")
+        keeps = keep if callable(keep) else (lambda value: value == keep)
+        prefix = f"{column}="
         kept = []
         for path in current.paths:
             leaf = path.rsplit("/", 1)[-1]
-            if leaf.startswith(f"{column}="):
-                if leaf == f"{column}={keep_value}":
+            if leaf.startswith(prefix):
+                if keeps(leaf[len(prefix):]):
                     kept.append(path)
-            elif path_exists(self.spark, f"{path}/{column}={keep_value}"):
-                kept.append(f"{path}/{column}={keep_value}")
+            else:
+                kept += [f"{path}/{name}" for name in sorted(list_names(self.spark, path))
+                         if name.startswith(prefix) and keeps(name[len(prefix):])]
         aligned = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in current.schema])
         version = current.version + 1
         path, rows = self._write_data(aligned, version, None, current.partition_by)

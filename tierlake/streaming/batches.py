@@ -38,20 +38,44 @@ def upsert_batch(table: VersionedTable, updates: DataFrame, keys: list[str], bat
     return True
 
 
+# Folder name Spark gives the partition of NULL values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def add_batch(table: VersionedTable, deltas: DataFrame, keys: list[str], measures: list[str],
-              batch_id: int, keep=None) -> bool:
+              batch_id: int, keep=None, partition_by: str | None = None) -> bool:
     """Add measure deltas by key (an aggregate over old rows and deltas).
 
     ``keep`` filters the resulting rows (for example, drop keys whose count
-    fell to zero).
+    fell to zero).  With ``partition_by`` (a date key column) the table is
+    partitioned by it and only the partitions the deltas touch are read and
+    rewritten.
     """
     if batch_id <= last_batch(table):
         return False
-    rows = deltas if not table.exists() else table.read().unionByName(deltas)
-    summed = rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
-    if keep is not None:
-        summed = summed.filter(keep)
-    table.overwrite(summed, operation="add", params={"batch": batch_id})
+
+    def total(rows: DataFrame) -> DataFrame:
+        summed = rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+        return summed.filter(keep) if keep is not None else summed
+
+    if not table.exists():
+        table.overwrite(total(deltas), operation="add", params={"batch": batch_id},
+                        partition_by=[partition_by] if partition_by else None)
+        return True
+    if not partition_by:
+        table.overwrite(total(table.read().unionByName(deltas)), operation="add",
+                        params={"batch": batch_id})
+        return True
+    touched = [r[0] for r in deltas.select(partition_by).distinct().collect()]
+    values = [v for v in touched if v is not None]
+    in_touched = F.col(partition_by).isin(values) if values else F.lit(False)
+    if None in touched:
+        in_touched = in_touched | F.col(partition_by).isNull()
+    old = table.read().filter(in_touched)
+    names = {str(v) for v in values} | ({NULL_PARTITION} if None in touched else set())
+    table.replace_partitions(total(old.unionByName(deltas)), partition_by,
+                             lambda value: value not in names, old.count(), operation="add",
+                             params={"batch": batch_id})
     return True
 
 

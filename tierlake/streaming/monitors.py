@@ -174,7 +174,7 @@ def maintain_completed_totals(stream: DataFrame, state: TransactionState, totals
             if on_change is not None and batch_id > last_batch(totals):
                 on_change(deltas, batch_id)
             add_batch(totals, deltas, list(keys), ["tx_count", "amount_sum"], batch_id,
-                      keep=F.col("tx_count") != 0)
+                      keep=F.col("tx_count") != 0, partition_by="dt")
             state.append(latest, batch_id)
             deltas.unpersist()
         finally:
@@ -204,7 +204,9 @@ def account_spend_alerts(stream: DataFrame, state: TransactionState, totals: Ver
     cap = F.lit(limit).cast("decimal(38,2)")
 
     def record_crossings(deltas: DataFrame, batch_id: int) -> None:
-        before = (totals.read().select("account_id", "dt", F.col("amount_sum").alias("_before"))
+        days = [r[0] for r in deltas.select("dt").distinct().collect() if r[0] is not None]
+        before = (totals.read().filter(F.col("dt").isin(days) if days else F.lit(False))
+                  .select("account_id", "dt", F.col("amount_sum").alias("_before"))
                   if totals.exists() else None)
         after = deltas.select("account_id", "dt", F.col("amount_sum").alias("_delta"))
         if before is not None:
