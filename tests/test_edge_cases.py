@@ -195,3 +195,25 @@ def test_null_serving_key_keeps_the_old_table(spark):
     publish_mart(spark, newer, "edge_daily", ["dt"], lake.root, "edge_serving")
     served = spark.table("edge_serving.edge_daily")
     assert served.columns == ["dt", "n"] and sorted_rows(served) == [(dt.date(2026, 12, 2), 5)]
+
+
+def test_rejected_snapshot_leaves_history_unchanged(spark):
+    from tierlake.plans.history import apply_snapshot, init_history
+
+    lake = Lake.fresh(spark, "history-reject")
+    table = init_history(clients(spark, [(1, "Ann", "X", "mass", "2020-01-01")],
+                                 dt.date(2026, 12, 1)), lake, dt.date(2026, 12, 1))
+    before = table.latest().version
+    snap = _snap(spark, [(1, "Ann", "Q", "mass", None)]).unionByName(
+        _snap(spark, [(1, "Ann", "R", "mass", None)]))
+    with pytest.raises(DuplicateKeyError):
+        apply_snapshot(table, snap, AS_OF, insert_new=False)
+    assert table.latest().version == before and table.read().count() == 1
+
+
+def test_gold_uses_silver_city_not_history(spark):
+    tr, ac, cl = _gold_inputs(spark)
+    moved = scd2.scd2_apply(scd2.scd2_init(cl), _snap(spark, [(1, "Ann", "Moved", "mass", None)]), AS_OF)
+    assert moved.filter("client_id = 1 AND is_current").first().city == "Moved"
+    cities = {r.city for r in marts.enrich_transactions(tr, ac, cl).collect()}
+    assert cities == {"X"}
