@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierlake.jobs.inputs import (hot_accounts, silver_accounts, silver_clients,
@@ -12,6 +14,8 @@ from tierlake.plans.pipeline import MART_KEYS, build_gold, gold_row_counts
 from tierlake.plans.serving import SEGMENT_REPORT, publish_mart, query_mart
 from tierlake.session import shared_folder
 
+log = logging.getLogger(__name__)
+
 
 def enriched_facts(spark: SparkSession, folder: str, *by) -> DataFrame:
     """Completed transactions pre-aggregated per account (and ``by``) with client attributes."""
@@ -90,7 +94,7 @@ def publish_top_clients(spark: SparkSession, folder: str) -> DataFrame:
     build_gold(lake)
     rows = publish_mart(spark, lake.table("gold", "top_clients").read(), "top_clients",
                         MART_KEYS["top_clients"], f"{lake.root}/serving")
-    print(f"serving.top_clients: {rows} rows")
+    log.info("serving.top_clients: %d rows", rows)
     return spark.table("serving.top_clients")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +14,13 @@ from tierlake.operators.upsert import assert_unique, upsert_latest
 from tierlake.plans.lake import Lake
 from tierlake.sources.extracts import account_extract
 
+log = logging.getLogger(__name__)
+
 
 def _write_and_read(lake: Lake, name: str, df: DataFrame, **params) -> DataFrame:
     table = lake.table("silver", name)
     commit = table.overwrite(df, params=params)
-    print(f"silver {name}: version {commit.version}, {commit.rows_written} rows written")
+    log.info("silver %s: version %d, %d rows written", name, commit.version, commit.rows_written)
     return table.read()
 
 
