@@ -1,8 +1,10 @@
-"""Run one job from the command line.
+"""Run one job, or the whole pipeline, from the command line.
 
     python -m tierlake gold.revenue_by_segment /data/bank
     python -m tierlake history.scd2_replay_extracts /data/bank --output /data/out/history
     python -m tierlake --list
+    python -m tierlake run --lake /lake --clients-csv /landing/clients \
+        --accounts-csv /landing/accounts --topic /landing/topic
 
 The job is ``<module>.<function>`` of ``tierlake.jobs``; the folder holds the
 source tables.  The result is shown, or written as Parquet to ``--output``
@@ -15,6 +17,7 @@ import argparse
 import importlib
 import inspect
 import pkgutil
+import sys
 
 import tierlake.jobs
 from tierlake.session import build_session
@@ -32,7 +35,30 @@ def available_jobs() -> list[str]:
     return sorted(names)
 
 
+def run_pipeline_command(argv: list[str]) -> None:
+    """Land, clean, historise, aggregate and publish, from landing folders into a lake."""
+    from tierlake.plans.lake import Lake
+    from tierlake.plans.pipeline import Landing, run_pipeline
+    from tierlake.sources.topic import message_file_stream
+
+    parser = argparse.ArgumentParser(prog="tierlake run", description=run_pipeline_command.__doc__)
+    parser.add_argument("--lake", required=True, help="root folder of the bronze/silver/gold layers")
+    parser.add_argument("--clients-csv", required=True, help="folder of client extract CSV files")
+    parser.add_argument("--accounts-csv", required=True, help="folder of account extract CSV files")
+    parser.add_argument("--topic", required=True, help="folder of Parquet message records")
+    parser.add_argument("--namespace", default="serving", help="catalog namespace to publish to")
+    args = parser.parse_args(argv)
+    spark = build_session("tierlake-run")
+    landing = Landing(args.clients_csv, args.accounts_csv,
+                      lambda: message_file_stream(spark, args.topic))
+    run_pipeline(spark, Lake(spark, args.lake), landing, namespace=args.namespace).show(50, False)
+
+
 def main(argv: list[str] | None = None) -> None:
+    argv = list(sys.argv[1:] if argv is None else argv)
+    if argv[:1] == ["run"]:
+        run_pipeline_command(argv[1:])
+        return
     parser = argparse.ArgumentParser(prog="tierlake", description=__doc__.split("\n")[0])
     parser.add_argument("job", nargs="?", help="<module>.<function> of tierlake.jobs")
     parser.add_argument("folder", nargs="?", help="folder holding the source tables")
