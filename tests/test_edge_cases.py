@@ -217,3 +217,12 @@ def test_gold_uses_silver_city_not_history(spark):
     assert moved.filter("client_id = 1 AND is_current").first().city == "Moved"
     cities = {r.city for r in marts.enrich_transactions(tr, ac, cl).collect()}
     assert cities == {"X"}
+
+
+def test_unconvertible_numbers_clear_only_their_field(spark):
+    # Made-up payloads with a fraction and an out-of-range integer where a long is due.
+    m = messages(spark, ['{"tx_id": 1.0, "account_id": 3, "amount": 2.5, "status": "completed"}',
+                         '{"tx_id": 5, "account_id": 12345678901234567890, "amount": 4}',
+                         '{}'])
+    rows = sorted_rows(bronze_transactions(m).select("tx_id", "account_id", "amount", "status"), "offset")
+    assert rows == [(None, 3, 2.5, "completed"), (5, None, 4.0, None), (None, None, None, None)]

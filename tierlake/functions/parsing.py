@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierlake.schemas import TX_EVENT
 
@@ -53,3 +54,21 @@ def decode_event(value: str | Column) -> Column:
     """
     text = _col(value).cast("string")
     return F.when(is_json_object(text), F.from_json(text, TX_EVENT))
+
+
+def event_fields(event: str | Column, value: str | Column) -> list[Column]:
+    """The seven fields of a decoded event, each NULL alone when its JSON type is wrong.
+
+    Spark's reader drops a whole record when a number cannot be converted
+    (a fraction or an out-of-range integer where a long is due), while text
+    where a number is due only clears that field.  Records that come back with
+    every field NULL are therefore read again one field at a time; all other
+    records keep the single parse.
+    """
+    e = _col(event)
+    text = _col(value).cast("string")
+    all_null = e.isNotNull()
+    for name in TX_EVENT.names:
+        all_null = all_null & e[name].isNull()
+    return [F.when(all_null, F.from_json(text, T.StructType([field]))[field.name])
+            .otherwise(e[field.name]).alias(field.name) for field in TX_EVENT]

@@ -17,7 +17,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.functions.parsing import decode_event, event_time, strict_date, trim_spaces
+from tierlake.functions.parsing import (decode_event, event_fields, event_time, strict_date,
+                                        trim_spaces)
 from tierlake.schemas import (SILVER_ACCOUNT_COLUMNS, SILVER_CLIENT_COLUMNS,
                               SILVER_TX_COLUMNS, TX_EVENT)
 
@@ -80,10 +81,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     which would re-parse the JSON once per filtered field.
     """
     event = decode_event("value").alias("_e")
-    parsed = (messages.select("partition", "offset", "timestamp", event)
+    parsed = (messages.select("partition", "offset", "timestamp", "value", event)
               .observe(f"parsed_messages_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("messages")))
-    return parsed.select("partition", "offset", "timestamp",
-                         *[F.col(f"_e.{f}").alias(f) for f in TX_EVENT.names])
+    return parsed.select("partition", "offset", "timestamp", *event_fields("_e", "value"))
 
 
 def bronze_transactions(messages: DataFrame) -> DataFrame:
