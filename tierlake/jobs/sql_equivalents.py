@@ -361,7 +361,8 @@ def _apply_ctes(history: str, snap: str, day: str, name: str, inserts: bool) ->
 
 _SCD2_COLS = "client_id, full_name, city, segment, valid_from, hash_diff, valid_to, is_current"
 
-SCD2_HASH_DIFF_SQL = with_ctes(silver_clients_cte()) + f"SELECT client_id, {_HASH} AS hash_diff FROM silver_clients"
+SCD2_HASH_DIFF_SQL = (with_ctes(silver_clients_cte())
+                      + f"SELECT client_id, {_HASH} AS hash_diff FROM silver_clients")
 SCD2_INIT_SQL = with_ctes(_init_cte()) + f"SELECT {_SCD2_COLS} FROM h0"
 SCD2_CHANGE_SNAPSHOT_SQL = with_ctes(_init_cte()).rstrip() + """,
 changed AS (SELECT client_id, full_name,
