@@ -46,6 +46,7 @@ CASES = [
     (reports.replay_duplicates, q.REPLAY_DUPLICATES_SQL, False),
     (reports.merchant_status_mix, q.MERCHANT_STATUS_MIX_SQL, False),
     (reports.account_extract_diff, q.ACCOUNT_EXTRACT_DIFF_SQL, False),
+    (reports.partition_lag_report, q.PARTITION_LAG_REPORT_SQL, False),
     (reports.revenue_by_segment_point_in_time, q.REVENUE_BY_SEGMENT_POINT_IN_TIME_SQL, True),
     (history.scd2_hash_diff, q.SCD2_HASH_DIFF_SQL, False),
     (history.scd2_init, q.SCD2_INIT_SQL, False),

@@ -141,3 +141,8 @@ def account_extract_diff(spark: SparkSession, folder: str, before=dt.date(2026,
     """Accounts new, gone or changed between two account extracts."""
     return quality.account_extract_diff(silver_accounts(spark, folder, before),
                                         silver_accounts(spark, folder, after))
+
+
+def partition_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages, share, late arrivals and largest lag per topic partition."""
+    return quality.partition_lag_report(read_messages(spark, folder))

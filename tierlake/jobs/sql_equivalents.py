@@ -520,3 +520,13 @@ SELECT account_id, change, balance_before, balance_after, status_before, status_
     b.balance AS balance_before, a.balance AS balance_after,
     b.status AS status_before, a.status AS status_after
   FROM b FULL OUTER JOIN a ON a.account_id = b.account_id) WHERE change IS NOT NULL"""
+
+PARTITION_LAG_REPORT_SQL = with_ctes(PARSED_MESSAGES_CTE) + """
+SELECT partition_no AS "partition", COUNT(*) AS messages,
+       COUNT(*) / SUM(COUNT(*)) OVER () AS share,
+       COUNT(*) FILTER (WHERE ts IS NOT NULL AND arrived > timezone('UTC', ts) + INTERVAL 24 HOURS)
+         AS late_messages,
+       MAX(CASE WHEN ts IS NOT NULL THEN (epoch_us(arrived) - epoch_us(ts)) / 1000000.0 END)
+         AS max_lag_seconds,
+       MAX(offset_no) AS last_offset
+FROM typed_messages GROUP BY partition_no"""
