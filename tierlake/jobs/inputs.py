@@ -33,12 +33,19 @@ def silver_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return clean_transactions(read_messages(spark, folder))
 
 
+_HOT_ACCOUNTS: dict[tuple[str, str, float], list[int]] = {}
+
+
 def hot_accounts(spark: SparkSession, folder: str, support: float = 0.01) -> list[int]:
     """Accounts carrying at least ``support`` of the topic's messages.
 
     Read from the record key (the account id as text), a cheap one-column
-    scan; the answer only steers salting, never the results.
+    scan, once per application and folder.  The answer only steers salting,
+    never the results, so an answer from earlier in the application is safe.
     """
-    keys = read_messages(spark, folder, spread=False).select(
-        F.col("key").cast("string").try_cast("long").alias("account_id"))
-    return [int(k) for k in heavy_keys(keys, "account_id", support)]
+    cache_key = (spark.sparkContext.applicationId, folder, support)
+    if cache_key not in _HOT_ACCOUNTS:
+        keys = read_messages(spark, folder, spread=False).select(
+            F.col("key").cast("string").try_cast("long").alias("account_id"))
+        _HOT_ACCOUNTS[cache_key] = [int(k) for k in heavy_keys(keys, "account_id", support)]
+    return _HOT_ACCOUNTS[cache_key]
