@@ -48,3 +48,11 @@ def test_hot_key_rows_are_spread_over_many_tasks(spark):
     hot_rows = facts.filter(F.col("account_id") == 1).count()
     assert len(per_task) > 1
     assert max(r["count"] for r in per_task) < hot_rows
+
+
+def test_heavy_hitters_on_empty_input(spark):
+    from tierlake.operators.sketches import heavy_hitters
+
+    empty = spark.createDataFrame([], "account_id bigint, status string")
+    assert heavy_hitters(empty, "account_id").count() == 0
+    assert heavy_keys(empty, "account_id") == []
