@@ -17,13 +17,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.llm.components import connected_components
 from tierlake.llm.rows import arrow_fields, map_rows
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+OUTLINE_BITS = 11
 NO_VALUE = np.uint64(2**64 - 1)
 
 
@@ -31,14 +32,14 @@ NO_VALUE = np.uint64(2**64 - 1)
 class Similarity:
     """What counts as similar, and how candidates are found.
 
-    With 51 bands of 5 values, two sets of similarity 0.75 miss each other with
-    a probability of about one in a million.
+    With 60 bands of 6 values, two sets of similarity 0.75 miss each other with
+    a probability of about one in a hundred thousand.
     """
 
     shingle_words: int = 5
     percent: int = 75          # least intersection size, as a percentage of the union's
-    bands: int = 51
-    band_values: int = 5
+    bands: int = 60
+    band_values: int = 6
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -159,31 +160,47 @@ def _link(documents: DataFrame, signed: DataFrame, members: DataFrame, work_fold
     while True:
         folder = f"{work_folder}/turn-{turn}"
         located = members.join(labels, "node")
+        if turn == 0:  # most buckets are done after their first hub, so these need no outlines
+            located = located.withColumn("outline", F.lit(None).cast("array<long>"))
+        else:
+            located = located.join(shingles.select("node", "outline"), "node")
         salt = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(hubs))
-        one = F.struct("node", "label", "n_shingles")
+        one = F.struct("node", "label", "n_shingles", "outline")
         open_buckets = located.groupBy("bucket", salt.alias("salt")).agg(
-            F.min(one).alias("hub"), F.min("label").alias("low"), F.max("label").alias("high")) \
+            F.min_by(one, "node").alias("hub"), F.min("label").alias("low"), F.max("label").alias("high")) \
             .groupBy("bucket").agg(F.collect_list("hub").alias("hubs"), F.min("low").alias("low"),
                                    F.max("high").alias("high")).filter("low < high").select("bucket", "hubs")
-        paired = _stored(located.join(open_buckets, "bucket"), f"{folder}/members")
-        smaller = F.least("n_shingles", F.col("hub.n_shingles"))
-        larger = F.greatest("n_shingles", F.col("hub.n_shingles"))
-        pairs = _stored(
-            paired.select("node", "label", "n_shingles", F.explode("hubs").alias("hub"))
-            .filter((F.col("hub.label") != F.col("label")) & (smaller * 100 >= larger * rules.percent))
-            .select("node", F.col("hub.node").alias("hub")).distinct(), f"{folder}/pairs")
+        similar = F.filter("hubs", lambda hub: (hub["label"] != F.col("label")) & _may_be_similar(hub, rules))
+        compared = _stored(located.join(open_buckets, "bucket").select(
+            "bucket", "node", "n_shingles", F.transform(similar, lambda hub: hub["node"]).alias("with"),
+            F.exists("hubs", lambda hub: hub["node"] == F.col("node")).alias("is_hub")), f"{folder}/members")
+        pairs = _stored(compared.select("node", F.explode("with").alias("hub")).distinct(), f"{folder}/pairs")
         if not pairs.isEmpty():
             links = _stored(_confirmed(pairs, shingles, rules), f"{folder}/links")
             if not links.isEmpty():
                 labels = _stored(_merged(labels, links, folder), f"{folder}/labels")
         # A hub has been compared with all other members of its bucket.
-        members = paired.filter(~F.exists("hubs", lambda hub: hub["node"] == F.col("node"))) \
-            .select("bucket", "node", "n_shingles")
+        members = compared.filter("NOT is_hub").select("bucket", "node", "n_shingles")
         if members.isEmpty():
             return labels
         turn, hubs = turn + 1, hubs * 4
 
 
+def _may_be_similar(hub: Column, rules: Similarity) -> Column:
+    """False only where the sizes or outlines of node and ``hub`` rule out enough similarity.
+
+    Each bit that only one outline has stands for at least one shingle that only
+    that set has.  This bounds the size of the intersection from above.
+    """
+    def only(one: Column | str, other: Column | str) -> Column:
+        bits = F.zip_with(one, other, lambda a, b: F.bit_count(a.bitwiseAND(F.bitwise_not(b))))
+        return F.coalesce(F.aggregate(bits, F.lit(0), lambda total, n: total + n), F.lit(0))
+
+    node_size, hub_size = F.col("n_shingles"), hub["n_shingles"]
+    common = F.least(node_size - only("outline", hub["outline"]), hub_size - only(hub["outline"], "outline"))
+    return common * (100 + rules.percent) >= (node_size + hub_size) * rules.percent
+
+
 def _merged(labels: DataFrame, links: DataFrame, folder: str) -> DataFrame:
     """``labels`` after joining the components that ``links`` connect."""
     edges = links.join(labels, "node").select("hub", F.col("label").alias("a")) \
@@ -193,14 +210,23 @@ def _merged(labels: DataFrame, links: DataFrame, folder: str) -> DataFrame:
 
 
 def _shingle_sets(documents: DataFrame, texts: DataFrame, rules: Similarity) -> DataFrame:
-    """The full shingle set of each node in ``texts``, as packed 64-bit numbers."""
+    """Each node's full shingle set, as packed 64-bit numbers, and its outline.
+
+    The outline has a bit set for each value that the shingles' first bits take.
+    """
     keyed = documents.select("doc_id", "text",
                              F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("text_md5"))
     match = keyed["doc_id"].eqNullSafe(texts["doc_id"]) & (keyed["text_md5"] == texts["text_md5"])
     wanted = keyed.join(texts, match).select("node", "text")
-    return map_rows(wanted, ["node", "text"],
-                    lambda: lambda node, text: (node, shingles_of(text, rules.shingle_words).tobytes()),
-                    "node long, shingles binary").dropDuplicates(["node"])
+
+    def pack(node: int, text: str) -> tuple:
+        shingles = shingles_of(text, rules.shingle_words)
+        outline = np.zeros(1 << OUTLINE_BITS, bool)
+        outline[(shingles >> np.uint64(64 - OUTLINE_BITS)).astype(np.int64)] = True
+        return node, shingles.tobytes(), np.packbits(outline).view(np.int64).tolist()
+
+    return map_rows(wanted, ["node", "text"], lambda: pack,
+                    "node long, shingles binary, outline array<long>").dropDuplicates(["node"])
 
 
 def _confirmed(pairs: DataFrame, shingles: DataFrame, rules: Similarity) -> DataFrame:
@@ -216,7 +242,7 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame, rules: Similarity) -> Data
                 similar.append(common * 100 >= rules.percent * (len(one) + len(other) - common))
             yield pa.RecordBatch.from_arrays(batch.filter(pa.array(similar)).columns[:2], schema=fields)
 
-    return pairs.join(shingles, "node").withColumnRenamed("shingles", "one") \
+    return pairs.join(shingles.select("node", F.col("shingles").alias("one")), "node") \
         .join(shingles.select(F.col("node").alias("hub"), F.col("shingles").alias("other")), "hub") \
         .select("node", "hub", "one", "other").mapInArrow(compare, "node long, hub long")
 
