@@ -3,21 +3,21 @@
 Documents with the same set of word shingles form one node.  Nodes that share
 a band of their signatures meet in a bucket.  A bucket's members aren't paired
 with each other but with a hub, so a bucket of n members gives n - 1 pairs.
-Pairs are confirmed on the full shingle sets and joined to components.  Only
-buckets whose members are still in different components get further hubs, until
-each two of their members are in one component or have been compared.
+Pairs are confirmed on the full shingle sets and joined to components.  Buckets
+whose members are then still in different components are compared in blocks:
+outlines of the sets rule out most pairs, and the others are confirmed as well.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.llm.components import connected_components
@@ -25,6 +25,7 @@ from tierlake.llm.rows import arrow_fields, map_rows
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 OUTLINE_BITS = 11
+BLOCK = 256
 NO_VALUE = np.uint64(2**64 - 1)
 
 
@@ -151,54 +152,72 @@ def group_near_duplicates(documents: DataFrame, work_folder: str,
 def _link(documents: DataFrame, signed: DataFrame, members: DataFrame, work_folder: str,
           rules: Similarity) -> DataFrame:
     """(node, label) of all nodes in ``members``; linked nodes have equal labels."""
-    spark = documents.sparkSession
     labels = _stored(members.select("node").distinct().withColumn("label", F.col("node")),
                      f"{work_folder}/labels")
     texts = signed.join(labels.select("node"), "node", "left_semi").select("node", "doc_id", "text_md5")
     shingles = _stored(_shingle_sets(documents, texts, rules), f"{work_folder}/shingles")
-    turn, hubs = 0, 1
-    while True:
-        folder = f"{work_folder}/turn-{turn}"
-        located = members.join(labels, "node")
-        if turn == 0:  # most buckets are done after their first hub, so these need no outlines
-            located = located.withColumn("outline", F.lit(None).cast("array<long>"))
-        else:
-            located = located.join(shingles.select("node", "outline"), "node")
-        salt = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(hubs))
-        one = F.struct("node", "label", "n_shingles", "outline")
-        open_buckets = located.groupBy("bucket", salt.alias("salt")).agg(
-            F.min_by(one, "node").alias("hub"), F.min("label").alias("low"), F.max("label").alias("high")) \
-            .groupBy("bucket").agg(F.collect_list("hub").alias("hubs"), F.min("low").alias("low"),
-                                   F.max("high").alias("high")).filter("low < high").select("bucket", "hubs")
-        similar = F.filter("hubs", lambda hub: (hub["label"] != F.col("label")) & _may_be_similar(hub, rules))
-        compared = _stored(located.join(open_buckets, "bucket").select(
-            "bucket", "node", "n_shingles", F.transform(similar, lambda hub: hub["node"]).alias("with"),
-            F.exists("hubs", lambda hub: hub["node"] == F.col("node")).alias("is_hub")), f"{folder}/members")
-        pairs = _stored(compared.select("node", F.explode("with").alias("hub")).distinct(), f"{folder}/pairs")
-        if not pairs.isEmpty():
-            links = _stored(_confirmed(pairs, shingles, rules), f"{folder}/links")
-            if not links.isEmpty():
-                labels = _stored(_merged(labels, links, folder), f"{folder}/labels")
-        # A hub has been compared with all other members of its bucket.
-        members = compared.filter("NOT is_hub").select("bucket", "node", "n_shingles")
-        if members.isEmpty():
-            return labels
-        turn, hubs = turn + 1, hubs * 4
-
-
-def _may_be_similar(hub: Column, rules: Similarity) -> Column:
-    """False only where the sizes or outlines of node and ``hub`` rule out enough similarity.
+    hubs = members.groupBy("bucket").agg(F.min(F.struct("node", "n_shingles")).alias("hub"))
+    smaller = F.least("n_shingles", F.col("hub.n_shingles"))
+    larger = F.greatest("n_shingles", F.col("hub.n_shingles"))
+    stars = members.join(hubs, "bucket").filter(
+        (F.col("node") != F.col("hub.node")) & (smaller * 100 >= larger * rules.percent))
+    labels = _linked(stars.select("node", F.col("hub.node").alias("hub")), labels, shingles,
+                     f"{work_folder}/stars", rules)
+
+    located = members.join(labels, "node")
+    unsettled = located.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")) \
+        .filter("n > 2 AND low < high").select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    blocks = _stored(
+        located.join(unsettled, "bucket").join(shingles.select("node", "outline"), "node")
+        .groupBy("bucket", block.alias("block"))
+        .agg(F.collect_list(F.struct("node", "label", "n_shingles", "outline")).alias("nodes")),
+        f"{work_folder}/blocks")
+    others = blocks.select("bucket", F.col("block").alias("other_block"), F.col("nodes").alias("others"))
+    pairs = blocks.join(others, "bucket").filter("block <= other_block").select("nodes", "others") \
+        .mapInArrow(_possible_pairs(rules.percent), "node long, hub long")
+    return _linked(pairs, labels, shingles, f"{work_folder}/rest", rules)
+
+
+def _linked(pairs: DataFrame, labels: DataFrame, shingles: DataFrame, folder: str,
+            rules: Similarity) -> DataFrame:
+    """``labels`` after confirming ``pairs`` and joining the components of those that hold."""
+    pairs = _stored(pairs.distinct(), f"{folder}/pairs")
+    links = _stored(_confirmed(pairs, shingles, rules), f"{folder}/links")
+    return labels if links.isEmpty() else _stored(_merged(labels, links, folder), f"{folder}/labels")
+
+
+def _possible_pairs(percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs between two blocks whose labels differ and whose outlines allow enough similarity.
 
     Each bit that only one outline has stands for at least one shingle that only
-    that set has.  This bounds the size of the intersection from above.
+    that set has.  This bounds the intersection from above, so no link is lost.
     """
-    def only(one: Column | str, other: Column | str) -> Column:
-        bits = F.zip_with(one, other, lambda a, b: F.bit_count(a.bitwiseAND(F.bitwise_not(b))))
-        return F.coalesce(F.aggregate(bits, F.lit(0), lambda total, n: total + n), F.lit(0))
+    fields = arrow_fields("node long, hub long")
+
+    def arrays(block: pa.StructArray) -> tuple[np.ndarray, ...]:
+        node, label, size, outline = block.flatten()
+        return *(x.to_numpy() for x in (node, label, size)), \
+            outline.flatten().to_numpy().reshape(len(node), -1).view(np.uint64)
 
-    node_size, hub_size = F.col("n_shingles"), hub["n_shingles"]
-    common = F.least(node_size - only("outline", hub["outline"]), hub_size - only(hub["outline"], "outline"))
-    return common * (100 + rules.percent) >= (node_size + hub_size) * rules.percent
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, hubs = [], []
+            for i in range(batch.num_rows):
+                node, label, size, outline = arrays(batch.column(0)[i].values)
+                other, other_label, other_size, other_outline = arrays(batch.column(1)[i].values)
+                for k in range(len(node)):
+                    common = size[k] - np.bitwise_count(outline[k] & ~other_outline).sum(axis=1, dtype=np.int64)
+                    common = np.minimum(common, other_size)
+                    possible = (common * (100 + percent) >= (size[k] + other_size) * percent) \
+                        & (other_label != label[k])
+                    hubs.append(other[possible])
+                    nodes.append(np.full(len(hubs[-1]), node[k]))
+            pairs = np.array([np.concatenate(nodes or [[]]), np.concatenate(hubs or [[]])], np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=0)), pa.array(pairs.max(axis=0))],
+                                             schema=fields)
+    return compare
 
 
 def _merged(labels: DataFrame, links: DataFrame, folder: str) -> DataFrame:
