@@ -8,14 +8,20 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import accounts, clients, messages, sorted_rows, tx
+from tierlake.functions.money import money, to_cents_decimal
+from tierlake.functions.parsing import decode_event
+from tierlake.jobs import streams
 from tierlake.operators import marts, scd2
 from tierlake.operators.clean import (bronze_transactions, clean_accounts, clean_clients,
                                       clean_transactions)
 from tierlake.operators.upsert import DuplicateKeyError, assert_unique
+from tierlake.plans.fs import replace_folder
 from tierlake.plans.lake import Lake
 from tierlake.plans.serving import NullKeyError, publish_mart
+from tierlake.sources.topic import read_messages
 
 AS_OF = dt.date(2026, 12, 5)
 
@@ -226,3 +232,38 @@ def test_unconvertible_numbers_clear_only_their_field(spark):
                          '{}'])
     rows = sorted_rows(bronze_transactions(m).select("tx_id", "account_id", "amount", "status"), "offset")
     assert rows == [(None, 3, 2.5, "completed"), (5, None, 4.0, None), (None, None, None, None)]
+
+
+def test_payloads_that_are_not_strict_json_are_null(spark):
+    # Made-up payloads, each broken in one way.
+    good = '{"tx_id": 1, "account_id": 2, "amount": 3.5, "merchant": "M"}'
+    payloads = [good, good.replace("3.5", '"Infinity"'), good.replace("3.5", '"NaN"'), good.replace('"', "'"), good + " x"]
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, value string")
+    event = decode_event("value")
+    got = rows.select("i", event["tx_id"], event["amount"]).orderBy("i").collect()
+    assert [tuple(r)[1:] for r in got] == [(1, 3.5), (1, None), (1, None), (None, None), (None, None)]
+
+
+def test_a_mart_folder_is_replaced_whole(spark):
+    path = Lake.fresh(spark, "folder").path("gold", "mart")
+    replace_folder(spark.range(5), path)
+    assert replace_folder(spark.range(2), path).count() == 2
+    assert spark.read.parquet(path).count() == 2
+
+
+def test_undated_day_is_served_and_new_columns_appear(spark):
+    root = Lake.fresh(spark, "serving").root
+    mart = spark.createDataFrame([(None, 1), (dt.date(2026, 12, 1), 2)], "dt date, n long")
+    assert publish_mart(spark, mart, "undated", [], root, "edge_serving", ["dt"]) == 2
+    publish_mart(spark, mart.withColumn("more", F.lit("x")), "undated", [], root, "edge_serving", ["dt"])
+    assert spark.table("edge_serving.undated").columns == ["dt", "n", "more"]
+
+
+def test_a_topic_in_part_files_streams_like_a_single_file(spark, sf0001):
+    folder = Lake.fresh(spark, "topic").root
+    read_messages(spark, sf0001).repartition(3).write.parquet(f"{folder}/tx_messages.parquet")
+    assert streams.ingest_tx_stream(spark, folder).count() == streams.ingest_tx_stream(spark, sf0001).count() > 0
+
+
+def test_very_large_amounts_have_a_total(spark):
+    assert spark.sql("SELECT 1e17D AS amount").select(money(F.sum(to_cents_decimal("amount")))).first()[0] == 1e17

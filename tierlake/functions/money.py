@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CENTS = "decimal(18,2)"
+CENTS = "decimal(24,2)"
 
 
 def to_cents_decimal(amount: str | Column) -> Column:

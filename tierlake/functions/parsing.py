@@ -18,6 +18,9 @@ DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 EVENT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 EVENT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
+# No 'single quotes', and no "NaN" or "Infinity" where a number is due.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -42,8 +45,9 @@ def trim_spaces(text: str | Column) -> Column:
 
 
 def is_json_object(text: str | Column) -> Column:
-    """True when the text is a valid JSON object."""
-    return F.json_object_keys(_col(text)).isNotNull()
+    """True when the text is one JSON object with nothing but white space around it."""
+    t = _col(text)
+    return t.rlike(r"^\s*\{") & t.rlike(r"\}\s*\z") & F.json_object_keys(t).isNotNull()
 
 
 def decode_event(value: str | Column) -> Column:
@@ -53,7 +57,7 @@ def decode_event(value: str | Column) -> Column:
     wrong JSON type is NULL in that field alone.
     """
     text = _col(value).cast("string")
-    return F.when(is_json_object(text), F.from_json(text, TX_EVENT))
+    return F.when(is_json_object(text), F.from_json(text, TX_EVENT, STRICT_JSON))
 
 
 def event_fields(event: str | Column, value: str | Column) -> list[Column]:
@@ -70,5 +74,5 @@ def event_fields(event: str | Column, value: str | Column) -> list[Column]:
     all_null = e.isNotNull()
     for name in TX_EVENT.names:
         all_null = all_null & e[name].isNull()
-    return [F.when(all_null, F.from_json(text, T.StructType([field]))[field.name])
+    return [F.when(all_null, F.from_json(text, T.StructType([field]), STRICT_JSON)[field.name])
             .otherwise(e[field.name]).alias(field.name) for field in TX_EVENT]

@@ -5,10 +5,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierlake.jobs.inputs import (hot_accounts, silver_accounts, silver_clients,
                                   silver_transactions)
 from tierlake.operators import marts
+from tierlake.plans.fs import replace_folder
 from tierlake.plans.lake import Lake
 from tierlake.plans.pipeline import MART_KEYS, build_gold, gold_row_counts
 from tierlake.plans.serving import SEGMENT_REPORT, publish_mart, query_mart
@@ -33,7 +35,8 @@ def enrich_completed_transactions(spark: SparkSession, folder: str) -> DataFrame
 
 def revenue_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Total, count and mean completed amount per client segment."""
-    return marts.revenue_by_segment(enriched_facts(spark, folder))
+    mart = _written(marts.revenue_by_segment(enriched_facts(spark, folder)), "revenue_by_segment")
+    return mart.orderBy(F.col("total_revenue").desc(), F.col("segment").asc_nulls_first())
 
 
 def client_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +46,7 @@ def client_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_clients_per_city(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The n highest-turnover clients in each city."""
-    return marts.top_clients_per_city(client_revenue(spark, folder), n)
+    return _written(marts.top_clients_per_city(client_revenue(spark, folder), n), "top_clients")
 
 
 def city_leaderboard(spark: SparkSession, folder: str, city: str = "Тихоречье") -> DataFrame:
@@ -53,7 +56,13 @@ def city_leaderboard(spark: SparkSession, folder: str, city: str = "Тихоре
 
 def daily_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Number and revenue of completed transactions per UTC day."""
-    return marts.daily_transactions(enriched_facts(spark, folder, marts.day_of("ts")))
+    mart = marts.daily_transactions(enriched_facts(spark, folder, marts.day_of("ts")))
+    return _written(mart, "daily_transactions").orderBy(F.col("dt").asc_nulls_first())
+
+
+def _written(mart: DataFrame, name: str) -> DataFrame:
+    """``mart`` read back from its plain Parquet folder in a new lake."""
+    return replace_folder(mart, Lake.fresh(mart.sparkSession, "marts").path("gold", name))
 
 
 def gold_totals_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +101,7 @@ def publish_top_clients(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the top-clients mart as a serving table keyed by (city, rank_in_city)."""
     lake = _silver_lake(spark, folder, "serving")
     build_gold(lake)
-    rows = publish_mart(spark, lake.table("gold", "top_clients").read(), "top_clients",
+    rows = publish_mart(spark, spark.read.parquet(lake.path("gold", "top_clients")), "top_clients",
                         MART_KEYS["top_clients"], f"{lake.root}/serving")
     log.info("serving.top_clients: %d rows", rows)
     return spark.table("serving.top_clients")
@@ -102,6 +111,6 @@ def serving_report(spark: SparkSession, folder: str) -> DataFrame:
     """The segment revenue report, run as SQL over the published serving table."""
     lake = _silver_lake(spark, folder, "serving")
     build_gold(lake)
-    publish_mart(spark, lake.table("gold", "revenue_by_segment").read(), "revenue_by_segment",
+    publish_mart(spark, spark.read.parquet(lake.path("gold", "revenue_by_segment")), "revenue_by_segment",
                  MART_KEYS["revenue_by_segment"], f"{lake.root}/serving")
     return query_mart(spark, SEGMENT_REPORT.format(namespace="serving"))

@@ -6,7 +6,9 @@ the driver avoids running a Spark job per commit.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -20,6 +22,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def replace_folder(df: DataFrame, path: str) -> DataFrame:
+    """Make ``df`` the whole content of the plain Parquet folder ``path``, and read it back.
+
+    The rows are written beside the folder and moved into place when complete.
+    What the folder held before is kept under ``_superseded`` next to it, which
+    readers of ``path`` don't see; the library deletes nothing.
+    """
+    spark = df.sparkSession
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    token = uuid.uuid4().hex[:12]
+    written = f"{parent}/_writing/{name}-{token}"
+    df.write.mode("errorifexists").parquet(written)
+    fs, target = _fs(spark, path)
+    moves = [(written, path)]
+    if fs.exists(target):
+        old = f"{parent}/_superseded/{name}-{token}"
+        fs.mkdirs(_fs(spark, old)[1].getParent())
+        moves.insert(0, (path, old))
+    for source, destination in moves:
+        if not fs.rename(_fs(spark, source)[1], _fs(spark, destination)[1]):
+            raise OSError(f"can't move {source} to {destination}")
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of ``folder`` (empty when it does not exist)."""
     fs, p = _fs(spark, folder)

@@ -33,6 +33,12 @@ from pyspark.sql import types as T
 
 from tierlake.plans.fs import create_text, list_names, read_text
 
+def _utc(text: str) -> dt.datetime:
+    """A commit record's time; records without a zone are in UTC."""
+    time = dt.datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)
+
+
 HISTORY_SCHEMA = "version bigint, operation string, row_count bigint, committed_at timestamp"
 
 
@@ -80,7 +86,7 @@ class VersionedTable:
     @staticmethod
     def _parse(text: str) -> Commit:
         r = json.loads(text)
-        return Commit(r["version"], r["operation"], dt.datetime.fromisoformat(r["committed_at"]),
+        return Commit(r["version"], r["operation"], _utc(r["committed_at"]),
                       list(r["paths"]), r["rows_written"], r["table_rows"],
                       T.StructType.fromJson(r["schema"]), r.get("params") or {},
                       tuple(r.get("partition_by") or ()))
@@ -139,7 +145,9 @@ class VersionedTable:
     def _commit(self, version: int, operation: str, paths: list[str], rows_written: int,
                 table_rows: int, schema: T.StructType, params: dict | None,
                 partition_by: tuple = ()) -> Commit:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = dt.datetime.now(dt.timezone.utc)
+        if version - 1 in self._known:  # clocks of different writers may differ
+            now = max(now, self._known[version - 1].committed_at)
         record = {"version": version, "operation": operation, "committed_at": now.isoformat(),
                   "paths": paths, "rows_written": rows_written, "table_rows": table_rows,
                   "schema": json.loads(schema.json()),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierlake.plans.fs import is_folder
 from tierlake.schemas import TOPIC_MESSAGE
 from tierlake.session import table_path
 
@@ -51,7 +52,13 @@ def message_file_stream(spark: SparkSession, folder: str, glob: str | None = Non
 
 
 def table_message_stream(spark: SparkSession, folder: str, name: str = "tx_messages") -> DataFrame:
-    """Stream the messages of a source table stored as ``<folder>/<name>.parquet``."""
+    """Stream the messages of a source table stored as ``<folder>/<name>.parquet``.
+
+    The table is a single file or, as large ones are, a folder of part files.
+    """
+    path = table_path(folder, name)
+    if is_folder(spark, path):
+        return message_file_stream(spark, path)
     return message_file_stream(spark, folder, glob=f"{name}.parquet")
 
 
