@@ -37,7 +37,7 @@ class ArchiveLayout:
     max_shards: int = 10_000       # beyond it, shards grow and roll more files
     file_bytes: int = 256 << 20    # compressed size at which a shard starts its next file
     date: str = "1970-01-01T00:00:00Z"  # WARC-Date of every record; pages carry no fetch time
-    level: int = 3                 # of gzip
+    level: int = 6                 # of gzip
 
 
 def record_id(page_id: int | None, digest: str) -> str:
