@@ -163,12 +163,14 @@ def test_repeated_strings_equal_brute_force(spark):
         if len(found) > 1:
             for i, at in found:
                 gone[i].update(range(at, at + 200))
-    got = {r.doc_id: r for r in repeated_text.count_repeats(documents(spark, texts), new_run_folder(spark)).collect()}
+    want = {}
     for i, one in enumerate(data):
         left = bytes(b for at, b in enumerate(one) if at not in gone[i])
         spans = sum(at - 1 not in gone[i] for at in gone[i])
-        assert (got[i].n_removed, got[i].n_spans, got[i].kept_sha256) == \
-            (len(gone[i]), spans, hashlib.sha256(left).hexdigest()), i
+        want[i] = (len(gone[i]), spans, hashlib.sha256(left).hexdigest())
+    for together in (0, 1000):
+        counted = repeated_text.count_repeats(documents(spark, texts), new_run_folder(spark), together)
+        assert {r.doc_id: (r.n_removed, r.n_spans, r.kept_sha256) for r in counted.collect()} == want
 
 
 def test_masks_meet_every_pair_of_substitutions():

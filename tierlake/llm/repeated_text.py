@@ -23,6 +23,7 @@ from tierlake.llm.rows import flat_map_rows, map_rows
 
 LENGTH = 200     # bytes of a string that may not occur twice
 TRIGGER = 32     # bytes of a trigger
+TOGETHER = 20_000  # phrases with a common trigger that one task compares, in some 30 MB
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -118,17 +119,17 @@ def parse_text(doc_id: int | None, text: str | None) -> tuple:
             list(phrases_of(data)))
 
 
-def text_without_repeats(documents: DataFrame, work_folder: str) -> DataFrame:
+def text_without_repeats(documents: DataFrame, work_folder: str, together: int = TOGETHER) -> DataFrame:
     """``doc_id`` and the remaining bytes (``kept``) of each different text that has repeated strings.
 
     All occurrences of a repeated string go, the first one too; see ``count_repeats``.
     """
-    _, texts = _find_repeats(documents, work_folder)
+    _, texts = _find_repeats(documents, work_folder, together)
     return map_rows(texts, ["doc_id", "text", "phrases", "edges"],
                     lambda: lambda doc_id, *found: (doc_id, _cut(*found)[2]), "doc_id long, kept binary")
 
 
-def count_repeats(documents: DataFrame, work_folder: str) -> DataFrame:
+def count_repeats(documents: DataFrame, work_folder: str, together: int = TOGETHER) -> DataFrame:
     """What is left of each text without the bytes that a repeated string covers.
 
     A string of 200 bytes is repeated if it also starts anywhere else, in the
@@ -138,7 +139,7 @@ def count_repeats(documents: DataFrame, work_folder: str) -> DataFrame:
     is empty; repeated rows repeat each other; further columns are ignored.
     ``work_folder`` must be new and reachable from all executors.
     """
-    parsed, texts = _find_repeats(documents, work_folder)
+    parsed, texts = _find_repeats(documents, work_folder, together)
 
     def start():
         def digest(doc_id, text_md5, *found) -> tuple:
@@ -165,7 +166,7 @@ def _cut(text: str, phrases: list[dict], edges: list[dict] | None) -> tuple[int,
     return sum(last - first for first, last in runs), len(runs), b"".join((*kept, data[at:]))
 
 
-def _find_repeats(documents: DataFrame, work_folder: str) -> tuple[DataFrame, DataFrame]:
+def _find_repeats(documents: DataFrame, work_folder: str, together: int) -> tuple[DataFrame, DataFrame]:
     """All rows as parsed, and the different texts that may have repeats, with what repeats in them."""
     parsed = _stored(map_rows(documents, ["doc_id", "text"], lambda: parse_text, PARSED)
                      .withColumn("row", F.monotonically_increasing_id()), f"{work_folder}/parsed")
@@ -173,11 +174,11 @@ def _find_repeats(documents: DataFrame, work_folder: str) -> tuple[DataFrame, Da
     triggers = phrases.groupBy("trigger").agg(
         F.sum(F.when(F.col("inside"), 2).otherwise(1)).alias("n"),
         ((F.min("hash") != F.max("hash")) | F.max("inside")).alias("differ")).filter("n > 1").drop("n")
-    common = _stored(phrases.join(triggers, "trigger").select("row", "hash", "first", "last", "differ"),
+    common = _stored(phrases.join(triggers, "trigger").select("row", "trigger", "hash", "first", "last", "differ"),
                      f"{work_folder}/common")
     entries = common.groupBy("hash").agg(F.count("*").alias("n"), F.min("row").alias("one"))
     # A dictionary entry's strings are compared once, for the first row that has it.
-    phrase = F.struct("first", "last", (F.col("n") > 1).alias("repeated"),
+    phrase = F.struct("trigger", "first", "last", (F.col("n") > 1).alias("repeated"),
                       (F.col("differ") & (F.col("one") == F.col("row"))).alias("compare"))
     affected = common.join(entries, "hash").groupBy("row").agg(F.collect_list(phrase).alias("phrases")) \
         .join(parsed.select("row", "doc_id", "text_md5"), "row") \
@@ -188,24 +189,56 @@ def _find_repeats(documents: DataFrame, work_folder: str) -> tuple[DataFrame, Da
     texts = keyed.join(affected, keyed["id"].eqNullSafe(affected["doc_id"])
                        & (keyed["md5"] == affected["text_md5"])).dropDuplicates(["id", "md5"])
     texts = _stored(texts.select("row", "doc_id", "text_md5", "text", "phrases"), f"{work_folder}/texts")
-    return parsed, texts.join(_repeated_strings(texts, work_folder), "row", "left")
+    return parsed, texts.join(_repeated_strings(texts, work_folder, together), "row", "left")
 
 
-def _repeated_strings(texts: DataFrame, work_folder: str) -> DataFrame:
-    """(row, edges) of repeated strings in phrases that differ from others with their trigger."""
-    def start():
-        def strings(row: int, text: str, phrases: list[dict]) -> Iterator[tuple]:
-            compared = [p for p in phrases if p["compare"]]
-            if compared:
-                hashes = RollingHash(text.encode()).all(LENGTH).view(np.int64)
-                for p in compared:
-                    for at in range(p["first"], p["last"] + 1):
-                        yield int(hashes[at]), None if p["repeated"] else row, at, at - (at - p["first"]) % LENGTH
-        return strings
-
-    strings = _stored(flat_map_rows(texts, ["row", "text", "phrases"], start,
+def _repeated_strings(texts: DataFrame, work_folder: str, together: int) -> DataFrame:
+    """(row, edges) of repeated strings in phrases that differ from others with their trigger.
+
+    The phrases of a trigger are compared together.  Where there are more than
+    ``together``, their strings are dealt out and counted one by one instead, so
+    that no task gets a group that grows with the corpus.
+    """
+    def cut():
+        def pieces(row: int, text: str, phrases: list[dict]) -> Iterator[tuple]:
+            data = text.encode()
+            for p in phrases:
+                if p["compare"]:  # nothing is asked about phrases that are known to be repeated
+                    yield (p["trigger"], None if p["repeated"] else row, p["first"],
+                           data[p["first"]:p["last"] + LENGTH])
+        return pieces
+
+    pieces = _stored(flat_map_rows(texts, ["row", "text", "phrases"], cut,
+                                   "trigger long, row long, first int, data binary"), f"{work_folder}/pieces")
+    sizes = pieces.groupBy("trigger").agg(F.count("*").alias("n"))
+    few = pieces.join(sizes.filter(F.col("n") <= together), "trigger", "left_semi")
+    groups = few.groupBy("trigger").agg(F.collect_list(F.struct("row", "first", "data")).alias("pieces"))
+    edges = flat_map_rows(groups, ["pieces"], lambda: _repeated_within, "row long, first int, last int")
+
+    many = pieces.join(sizes.filter(F.col("n") > together), "trigger", "left_semi")
+    strings = _stored(flat_map_rows(many, ["row", "first", "data"], lambda: _strings_of,
                                     "hash long, row long, at int, part int"), f"{work_folder}/strings")
     twice = strings.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
-    return strings.filter("row IS NOT NULL").join(twice, "hash", "left_semi").groupBy("row", "part").agg(
-        F.min("at").alias("first"), F.max("at").alias("last")) \
-        .groupBy("row").agg(F.collect_list(F.struct("first", "last", F.lit(True).alias("repeated"))).alias("edges"))
+    dealt = strings.filter("row IS NOT NULL").join(twice, "hash", "left_semi").groupBy("row", "part").agg(
+        F.min("at").alias("first"), F.max("at").alias("last")).select("row", "first", "last")
+    return edges.unionByName(dealt).groupBy("row").agg(
+        F.collect_list(F.struct("first", "last", F.lit(True).alias("repeated"))).alias("edges"))
+
+
+def _repeated_within(pieces: list[dict]) -> Iterator[tuple]:
+    """(row, first, last) of strings that occur twice in ``pieces``, without gaps in what they cover."""
+    hashes = [RollingHash(piece["data"]).all(LENGTH) for piece in pieces]
+    _, number, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    repeated, at = counts[number] > 1, 0
+    for piece, own in zip(pieces, hashes, strict=True):
+        starts = np.flatnonzero(repeated[at:at + len(own)])
+        at += len(own)
+        if piece["row"] is not None and len(starts):
+            for run in np.split(starts, np.flatnonzero(np.diff(starts) > LENGTH) + 1):
+                yield piece["row"], piece["first"] + int(run[0]), piece["first"] + int(run[-1])
+
+
+def _strings_of(row: int | None, first: int, data: bytes) -> Iterator[tuple]:
+    """(hash, row, start, start of its part) of each string; those of a part overlap each other."""
+    for i, value in enumerate(RollingHash(data).all(LENGTH).view(np.int64).tolist()):
+        yield value, row, first + i, first + i - i % LENGTH
