@@ -149,5 +149,7 @@ def keep_good_text(documents: DataFrame, rules: LineRules = LineRules()) -> Data
     def cleaned(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: result[-1] if (result := clean_text(text or "", rules))[KEPT] else None)
 
-    kept = documents.withColumn("text", cleaned("text")).filter("text IS NOT NULL")
+    # Non-deterministic only so that Spark doesn't call it once more for the filter.
+    once = cleaned.asNondeterministic()
+    kept = documents.withColumn("text", once("text")).filter("text IS NOT NULL")
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in kept.columns else kept
