@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -88,7 +89,8 @@ def test_windows_dedupe_and_lateness_match_batch(spark, sf0001, lake):
     hourly, late, first = (lake.table("gold", "hourly"), lake.table("gold", "late"),
                            lake.table("bronze", "first"))
     for _ in land_portions(spark, sf0001, topic):
-        monitors.hourly_merchant_counts(_stream(spark, topic), hourly, lake.checkpoint("h"))
+        monitors.hourly_merchant_counts(_stream(spark, topic), lake.table("silver", "counted"), hourly,
+                                        lake.checkpoint("h"), compact_every=3)
         monitors.late_arrival_monitor(_stream(spark, topic), late, lake.checkpoint("l"))
         monitors.dedupe_messages(_stream(spark, topic), first, lake.checkpoint("f"), compact_every=3)
     duck = duck_over(sf0001)
@@ -106,3 +108,32 @@ def test_replayed_batch_is_applied_once(spark, lake):
     assert not add_batch(table, deltas, ["k"], ["n", "v"], batch_id=0)
     assert table.read().collect()[0]["v"] == 2
     assert os.path.basename(table.root) == "replay"
+
+
+def test_updates_that_move_or_lose_the_event_time_count_once(spark, lake):
+    # Made-up transactions: the second message of 1 has no readable time, that of 2 another day,
+    # and that of 3 arrives a month late.
+    def event(tx_id, ts, status="completed"):
+        return (f'{{"tx_id": {tx_id}, "account_id": 7, "amount": 10.5, "tx_type": "purchase", '
+                f'"merchant": "Shop", "status": "{status}", "ts": "{ts}"}}').encode()
+
+    batches = [[event(1, "2026-12-01T10:00:00"), event(2, "2026-12-01T11:00:00")],
+               [event(1, "x"), event(2, "2026-12-02T11:00:00"), event(4, "2027-01-05T09:00:00")],
+               [event(3, "2026-12-01T10:30:00")]]
+    topic, offset = lake.staging("topic"), 0
+    state, totals = TransactionState(lake.table("silver", "s"), compact_every=2), lake.table("gold", "t")
+    seen, hourly = lake.table("silver", "seen"), lake.table("gold", "hourly")
+    for values in batches:
+        rows = [("transactions", 0, offset + i, dt.datetime(2027, 1, 6, 0, offset + i), None, v)
+                for i, v in enumerate(values)]
+        offset += len(rows)
+        spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, "
+                                    "key binary, value binary").write.mode("append").parquet(topic)
+        monitors.daily_completed_totals(_stream(spark, topic), state, totals, lake.checkpoint("d"))
+        monitors.hourly_merchant_counts(_stream(spark, topic), seen, hourly, lake.checkpoint("h"))
+    daily = {r["dt"]: (r["tx_count"], r["revenue"]) for r in monitors.daily_totals_result(totals).collect()}
+    assert daily == {None: (1, 10.5), dt.date(2026, 12, 1): (1, 10.5), dt.date(2026, 12, 2): (1, 10.5),
+                     dt.date(2027, 1, 5): (1, 10.5)}
+    counts = {r["window_start"].strftime("%m-%d %H"): r["tx_count"]
+              for r in monitors.hourly_merchant_result(hourly).collect()}
+    assert sum(counts.values()) == 5 and max(counts.values()) == 2

@@ -56,7 +56,8 @@ def stream_hourly_merchant_counts(spark: SparkSession, folder: str) -> DataFrame
     """Distinct valid transactions and amounts per event hour and merchant."""
     lake = _setup(spark, "hourly-stream")
     sink = lake.table("gold", "hourly_merchant_counts")
-    monitors.hourly_merchant_counts(table_message_stream(spark, folder), sink,
+    monitors.hourly_merchant_counts(table_message_stream(spark, folder),
+                                    lake.table("silver", "hourly_counted"), sink,
                                     lake.checkpoint("hourly_merchant_counts"))
     return monitors.hourly_merchant_result(sink)
 

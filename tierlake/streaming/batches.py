@@ -7,11 +7,13 @@ the table is exactly-once even though ``foreachBatch`` is at-least-once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.plans.fs import list_names
 from tierlake.plans.tables import VersionedTable
 
 
@@ -20,7 +22,7 @@ def last_batch(table: VersionedTable) -> int:
     return -1 if latest is None else int(latest.params.get("batch", -1))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]):
+def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
@@ -32,7 +34,7 @@ def upsert_batch(table: VersionedTable, updates: DataFrame, keys: list[str], bat
         table.overwrite(updates, operation="upsert", params={"batch": batch_id})
         return True
     current = table.read()
-    kept = current.join(updates.select(*keys), _null_safe_on(current, updates, keys), "left_anti")
+    kept = current.join(updates.select(*keys), null_safe_on(current, updates, keys), "left_anti")
     table.replace(kept.unionByName(updates.select(*current.columns)), operation="upsert",
                   params={"batch": batch_id})
     return True
@@ -42,6 +44,17 @@ def upsert_batch(table: VersionedTable, updates: DataFrame, keys: list[str], bat
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def partitions_of(rows: DataFrame, column: str) -> list:
+    """The partitions of ``column`` that ``rows`` fall into; NULL is one of its own."""
+    return [r[0] for r in rows.select(column).distinct().collect()]
+
+
+def in_partitions(column: str, values: list) -> Column:
+    """A filter that reads only the given partitions."""
+    found = F.col(column).isin([v for v in values if v is not None])
+    return found | F.col(column).isNull() if None in values else found
+
+
 def add_batch(table: VersionedTable, deltas: DataFrame, keys: list[str], measures: list[str],
               batch_id: int, keep=None, partition_by: str | None = None) -> bool:
     """Add measure deltas by key (an aggregate over old rows and deltas).
@@ -66,13 +79,9 @@ def add_batch(table: VersionedTable, deltas: DataFrame, keys: list[str], measure
         table.overwrite(total(table.read().unionByName(deltas)), operation="add",
                         params={"batch": batch_id})
         return True
-    touched = [r[0] for r in deltas.select(partition_by).distinct().collect()]
-    values = [v for v in touched if v is not None]
-    in_touched = F.col(partition_by).isin(values) if values else F.lit(False)
-    if None in touched:
-        in_touched = in_touched | F.col(partition_by).isNull()
-    old = table.read().filter(in_touched)
-    names = {str(v) for v in values} | ({NULL_PARTITION} if None in touched else set())
+    touched = partitions_of(deltas, partition_by)
+    names = {NULL_PARTITION if v is None else str(v) for v in touched}
+    old = table.read().filter(in_partitions(partition_by, touched))
     table.replace_partitions(total(old.unionByName(deltas)), partition_by,
                              lambda value: value not in names, old.count(), operation="add",
                              params={"batch": batch_id})
@@ -89,3 +98,27 @@ def append_batch(table: VersionedTable, rows: DataFrame, batch_id: int,
         commit = table.overwrite(rows, operation="append", params={"batch": batch_id},
                                  partition_by=partition_by)
     return commit is not None
+
+
+def compact_partitions(table: VersionedTable, reduced: Callable[[DataFrame], DataFrame],
+                       batch_id: int, every: int) -> None:
+    """After ``every`` appends, rewrite the partitions that they touched, and no others.
+
+    ``reduced`` folds the stored rows of a partition; it must keep what readers
+    of the table would fold them to.
+    """
+    added = []
+    for commit in reversed(table.commits()):
+        if commit.operation == "compact":
+            break
+        added.append(commit.paths[-1])
+    if len(added) < every:
+        return
+    column = table.latest().partition_by[0]
+    prefix = f"{column}="
+    names = {name.removeprefix(prefix) for path in added for name in list_names(table.spark, path)
+             if name.startswith(prefix)}
+    folder = F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))
+    stored = table.read().filter(folder.isin(sorted(names)))
+    table.replace_partitions(reduced(stored), column, lambda value: value not in names,
+                             stored.count(), operation="compact", params={"batch": batch_id})

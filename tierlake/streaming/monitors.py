@@ -1,9 +1,11 @@
 """Stateful stream jobs over the topic: dedupe, windows, totals and alerts.
 
-Two styles are used.  Counts that only grow (distinct transactions per
-event-time window, arrivals per hour) are Structured Streaming aggregations
-whose state lives in the checkpoint; their updated rows are upserted into a
-table after each micro-batch.  Figures that follow each transaction's
+Three styles are used.  Arrivals per hour are a Structured Streaming
+aggregation whose small state lives in the checkpoint; its updated rows are
+upserted into a table after each micro-batch.  Where every key counts once
+(payloads, transactions per event hour), the keys seen so far are a table
+partitioned by event day, and a batch reads only its own days.  Figures that
+follow each transaction's
 *latest* status (daily completed totals, spend alerts) can go down as well
 as up, so each micro-batch is merged with ``foreachBatch``: the batch's
 changes of winning message become signed deltas that are added to a totals
@@ -18,18 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.functions.money import money, to_cents_decimal
-from tierlake.functions.parsing import event_time, trim_spaces
+from tierlake.functions.parsing import event_time, strict_date, trim_spaces
 from tierlake.operators.clean import parse_messages, valid_transactions
 from tierlake.operators.quality import checked_messages
 from tierlake.plans.tables import VersionedTable
-from tierlake.streaming.batches import add_batch, append_batch, last_batch, upsert_batch
+from tierlake.streaming.batches import (add_batch, append_batch, compact_partitions, in_partitions,
+                                        last_batch, null_safe_on, partitions_of, upsert_batch)
 from tierlake.streaming.state import TransactionState, latest_valid_messages
 
 COMPLETED = "completed"
-# How far behind the newest event time a message may still arrive and be
-# counted: the topic's delivery delay (up to a week) plus the spread of event
-# times within and between micro-batches.
-DEFAULT_EVENT_LATENESS = "14 days"
 
 
 def _run(stream: DataFrame, checkpoint: str, handler=None, mode: str = "update",
@@ -64,6 +63,12 @@ def first_deliveries(rows: DataFrame) -> DataFrame:
                     F.col("_f.timestamp").alias("timestamp"), "value"))
 
 
+def payload_day() -> Column:
+    """The event day written in the payload, NULL if unreadable; equal payloads have equal days."""
+    written = F.get_json_object(F.col("value").cast("string"), "$.ts")
+    return strict_date(F.substring(written, 1, 10))
+
+
 def dedupe_messages(stream: DataFrame, sink: VersionedTable, checkpoint: str,
                     compact_every: int = 20) -> None:
     """Keep the first delivery of every distinct payload in ``sink``.
@@ -72,49 +77,62 @@ def dedupe_messages(stream: DataFrame, sink: VersionedTable, checkpoint: str,
     already holds an earlier one.  A first delivery read in a later batch
     than its redelivery (partitions are read in any order) supersedes it, so
     ``first_deliveries(sink.read())`` is the same whatever the batch split.
-    Every ``compact_every`` commits the sink is rewritten with one row per
-    payload, so its list of snapshot folders stays short.
+    The sink is partitioned by the payload's event day, so a batch reads only
+    its own days, and every ``compact_every`` appends only the days they
+    touched are rewritten with one row per payload.
     """
+    def by_day(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("event_day", payload_day())
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= last_batch(sink):
             return
-        first = first_deliveries(batch)
+        first = by_day(first_deliveries(batch)).persist()
+        new = first
         if sink.exists():
-            stored = sink.read().join(first.select("value"), "value", "left_semi")
+            stored = (sink.read().filter(in_partitions("event_day", partitions_of(first, "event_day")))
+                      .join(first.select("value"), "value", "left_semi"))
             held = first_deliveries(stored).select("value", F.struct(*FIRST).alias("_held"))
-            first = (first.join(held, "value", "left")
-                     .filter(F.col("_held").isNull() | (F.struct(*FIRST) < F.col("_held")))
-                     .drop("_held"))
-        if append_batch(sink, first.select("partition", "offset", "timestamp", "value"), batch_id):
-            if sink.latest().version % compact_every == compact_every - 1:
-                sink.overwrite(first_deliveries(sink.read()), operation="compact",
-                               params={"batch": batch_id})
+            new = (first.join(held, "value", "left")
+                   .filter(F.col("_held").isNull() | (F.struct(*FIRST) < F.col("_held")))
+                   .drop("_held"))
+        append_batch(sink, new.select("partition", "offset", "timestamp", "value", "event_day"), batch_id,
+                     partition_by=["event_day"])
+        compact_partitions(sink, lambda rows: by_day(first_deliveries(rows)), batch_id, compact_every)
+        first.unpersist()
 
     _run(stream.select("partition", "offset", "timestamp", "value"), checkpoint, handle)
 
 
 # -- windows ----------------------------------------------------------------
-def hourly_merchant_counts(stream: DataFrame, sink: VersionedTable, checkpoint: str,
-                           lateness: str = DEFAULT_EVENT_LATENESS) -> None:
+def hourly_merchant_counts(stream: DataFrame, seen: VersionedTable, counts: VersionedTable,
+                           checkpoint: str, compact_every: int = 20) -> None:
     """Distinct valid transactions and their amounts per event-time hour and merchant.
 
-    A transaction counts once per (hour, merchant) however many of its
-    messages arrive.  State older than ``lateness`` behind the newest event
-    time is dropped; the topic promises no message later than that.
+    A transaction counts once per (hour, merchant) however many of its messages
+    arrive and however late.  ``seen`` holds what has been counted, by event
+    day; a batch reads and rewrites only its own days.  Counts are committed
+    before ``seen``, so a replayed batch finds the same new transactions.
     """
-    valid = (valid_transactions(parse_messages(stream)).filter(F.col("ts").isNotNull())
-             .withWatermark("ts", lateness)
-             .select(F.window("ts", "1 hour").start.alias("window_start"),
-                     trim_spaces("merchant").alias("merchant"), "tx_id",
-                     to_cents_decimal("amount").alias("amount"), "ts"))
-    counts = (valid.dropDuplicates(["window_start", "merchant", "tx_id"])
-              .groupBy("window_start", "merchant")
-              .agg(F.count(F.lit(1)).alias("tx_count"), F.sum("amount").alias("amount_sum")))
+    hour = ["dt", "window_start", "merchant"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(sink, batch, ["window_start", "merchant"], batch_id)
+        valid = valid_transactions(parse_messages(batch)).filter(F.col("ts").isNotNull()).select(
+            F.to_date("ts").alias("dt"), F.window("ts", "1 hour").start.alias("window_start"),
+            trim_spaces("merchant").alias("merchant"), "tx_id",
+            to_cents_decimal("amount").cast("decimal(38,2)").alias("amount"))
+        found = valid.groupBy(*hour, "tx_id").agg(F.min("amount").alias("amount")).persist()
+        new = found
+        if seen.exists():
+            counted = seen.read().filter(in_partitions("dt", partitions_of(found, "dt")))
+            new = found.join(counted, null_safe_on(found, counted, [*hour, "tx_id"]), "left_anti")
+        sums = new.groupBy(*hour).agg(F.count(F.lit(1)).alias("tx_count"), F.sum("amount").alias("amount_sum"))
+        add_batch(counts, sums, hour, ["tx_count", "amount_sum"], batch_id, partition_by="dt")
+        append_batch(seen, new.select(*hour, "tx_id"), batch_id, partition_by=["dt"])
+        compact_partitions(seen, lambda rows: rows, batch_id, compact_every)
+        found.unpersist()
 
-    _run(counts, checkpoint, handle)
+    _run(stream, checkpoint, handle)
 
 
 def hourly_merchant_result(sink: VersionedTable) -> DataFrame:

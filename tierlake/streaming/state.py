@@ -5,13 +5,11 @@ the message's (arrival timestamp, partition, offset).  "Latest" is a maximum
 over that triple, which is associative and idempotent, so the stored rows
 can be reduced in any order and a replayed batch changes nothing: the
 current state is the maximum per tx_id over everything stored.  Appends cost
-only the batch; a periodic compaction rewrites the table with one row per
-transaction.
+only the batch; a periodic compaction leaves one row per transaction.
 
-The stored rows are partitioned by the event day of the transaction.  All
-messages of a transaction carry the same event time, and any well-formed
-spelling of it falls on the same day, so looking up a batch's transactions
-only reads the batch's days plus the partition of unreadable times.
+The stored rows are partitioned by ranges of tx_id.  A transaction is found in
+its range whatever its messages say about the event time, and as ids are given
+out in order, a batch reads and compacts only the few ranges that it touches.
 """
 
 from __future__ import annotations
@@ -22,10 +20,11 @@ from pyspark.sql import functions as F
 from tierlake.operators.clean import parse_messages, valid_transactions
 from tierlake.plans.tables import VersionedTable
 from tierlake.schemas import SILVER_TX_COLUMNS
-from tierlake.streaming.batches import append_batch
+from tierlake.streaming.batches import (append_batch, compact_partitions, in_partitions,
+                                        partitions_of)
 
 ORDER = ["_arrived", "_partition", "_offset"]
-DAY = "_day"
+RANGE = "_range"
 PAYLOAD = SILVER_TX_COLUMNS[1:]
 
 
@@ -45,11 +44,16 @@ def latest_valid_messages(messages: DataFrame) -> DataFrame:
 
 
 class TransactionState:
-    """Silver transactions maintained incrementally, merge-on-read."""
+    """Silver transactions maintained incrementally, merge-on-read.
 
-    def __init__(self, table: VersionedTable, compact_every: int = 20):
+    ``range_ids`` is the number of ids in a stored range; choose it so that a
+    range makes files of a few hundred megabytes.
+    """
+
+    def __init__(self, table: VersionedTable, compact_every: int = 20, range_ids: int = 10_000_000):
         self.table = table
         self.compact_every = compact_every
+        self.range_ids = range_ids
 
     def current(self) -> DataFrame:
         """One row per tx_id (with the ordering triple)."""
@@ -58,6 +62,9 @@ class TransactionState:
     def silver(self) -> DataFrame:
         return self.current().select(*SILVER_TX_COLUMNS)
 
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(RANGE, F.expr(f"tx_id DIV {self.range_ids}"))
+
     def changes(self, batch_latest: DataFrame) -> DataFrame:
         """Transactions whose winning message changes with this batch: old and new rows.
 
@@ -68,12 +75,9 @@ class TransactionState:
         if not self.table.exists():
             return new.select("*", *[F.lit(None).cast(new.schema[f"n_{c}"].dataType).alias(f"o_{c}")
                                      for c in cols])
-        # Read only the batch's event days (and unreadable times), then only the
-        # batch's transactions, before reducing them.
-        days = [r[0] for r in batch_latest.select(F.to_date("ts")).distinct().collect()
-                if r[0] is not None]
-        in_days = F.col(DAY).isNull() | (F.col(DAY).isin(days) if days else F.lit(False))
-        stored = (self.table.read().filter(in_days)
+        # Read only the batch's ranges, then only the batch's transactions, before reducing them.
+        ranges = partitions_of(self._in_ranges(batch_latest), RANGE)
+        stored = (self.table.read().filter(in_partitions(RANGE, ranges))
                   .join(batch_latest.select("tx_id"), "tx_id", "left_semi"))
         old = latest_by_order(stored).select("tx_id", *[F.col(c).alias(f"o_{c}") for c in cols])
         joined = new.join(old, "tx_id", "left")
@@ -83,9 +87,6 @@ class TransactionState:
         return joined.filter(newer)
 
     def append(self, batch_latest: DataFrame, batch_id: int) -> None:
-        rows = batch_latest.withColumn(DAY, F.to_date("ts"))
-        if append_batch(self.table, rows, batch_id, partition_by=[DAY]):
-            latest = self.table.latest()
-            if latest is not None and latest.version % self.compact_every == self.compact_every - 1:
-                self.table.overwrite(self.current().withColumn(DAY, F.to_date("ts")),
-                                     operation="compact", params={"batch": batch_id})
+        if append_batch(self.table, self._in_ranges(batch_latest), batch_id, partition_by=[RANGE]):
+            compact_partitions(self.table, lambda rows: self._in_ranges(latest_by_order(rows)),
+                               batch_id, self.compact_every)
