@@ -47,6 +47,11 @@ CASES = [
     (reports.merchant_status_mix, q.MERCHANT_STATUS_MIX_SQL, False),
     (reports.account_extract_diff, q.ACCOUNT_EXTRACT_DIFF_SQL, False),
     (reports.partition_lag_report, q.PARTITION_LAG_REPORT_SQL, False),
+    (reports.client_churn_report, q.CLIENT_CHURN_REPORT_SQL, False),
+    (reports.blocked_account_activity, q.BLOCKED_ACCOUNT_ACTIVITY_SQL, False),
+    (reports.daily_revenue_as_known, q.DAILY_REVENUE_AS_KNOWN_SQL, False),
+    (reports.pending_settlement_report, q.PENDING_SETTLEMENT_REPORT_SQL, False),
+    (reports.topic_schema_drift, q.TOPIC_SCHEMA_DRIFT_SQL, False),
     (reports.revenue_by_segment_point_in_time, q.REVENUE_BY_SEGMENT_POINT_IN_TIME_SQL, True),
     (history.scd2_hash_diff, q.SCD2_HASH_DIFF_SQL, False),
     (history.scd2_init, q.SCD2_INIT_SQL, False),

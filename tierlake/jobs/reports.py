@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tierlake.jobs.history import replayed_history
 from tierlake.jobs.inputs import (hot_accounts, silver_accounts, silver_clients,
                                   silver_transactions)
-from tierlake.operators import analytics, dirty, marts, quality
+from tierlake.operators import analytics, dirty, marts, oversight, quality
 from tierlake.plans.lake import Lake
+from tierlake.session import conform_session
 from tierlake.sources.extracts import account_extract, client_extract
 from tierlake.sources.topic import read_messages
 
@@ -146,3 +147,33 @@ def account_extract_diff(spark: SparkSession, folder: str, before=dt.date(2026,
 def partition_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     """Messages, share, late arrivals and largest lag per topic partition."""
     return quality.partition_lag_report(read_messages(spark, folder))
+
+
+def client_churn_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients gone from one extract to the next, by segment and city."""
+    conform_session(spark)
+    return oversight.client_churn(client_extract(spark, folder))
+
+
+def blocked_account_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts with transactions completed while they were blocked."""
+    return oversight.blocked_account_activity(silver_transactions(spark, folder),
+                                              account_extract(spark, folder))
+
+
+def daily_revenue_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's completed revenue as known at the end of every later day."""
+    conform_session(spark)
+    return oversight.daily_revenue_as_known(read_messages(spark, folder))
+
+
+def pending_settlement_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Waits and outcomes of pending transactions per day."""
+    conform_session(spark)
+    return oversight.pending_settlements(read_messages(spark, folder))
+
+
+def topic_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and value types in the topic's messages, and whether the schema expects them."""
+    conform_session(spark)
+    return oversight.message_fields(read_messages(spark, folder))

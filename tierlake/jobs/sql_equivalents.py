@@ -530,3 +530,78 @@ SELECT partition_no AS "partition", COUNT(*) AS messages,
          AS max_lag_seconds,
        MAX(offset_no) AS last_offset
 FROM typed_messages GROUP BY partition_no"""
+
+# ---------------------------------------------------------------- oversight
+CLIENT_CHURN_REPORT_SQL = """
+WITH dates AS (
+  SELECT extract_date, lead(extract_date) OVER (ORDER BY extract_date) AS next_extract_date
+  FROM (SELECT DISTINCT extract_date FROM client_extract WHERE extract_date IS NOT NULL)),
+clients AS (
+  SELECT extract_date, client_id, trim(city, ' ') AS city, segment FROM client_extract
+  WHERE client_id IS NOT NULL AND extract_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY extract_date, client_id ORDER BY full_name NULLS FIRST,
+          trim(city, ' ') NULLS FIRST, segment NULLS FIRST) = 1),
+fates AS (
+  SELECT c.extract_date, d.next_extract_date, c.segment, c.city,
+    NOT EXISTS (SELECT 1 FROM clients n WHERE n.client_id = c.client_id
+                AND n.extract_date = d.next_extract_date) AS gone,
+    EXISTS (SELECT 1 FROM clients n WHERE n.client_id = c.client_id
+            AND n.extract_date > d.next_extract_date) AS later
+  FROM clients c JOIN dates d ON d.extract_date = c.extract_date WHERE d.next_extract_date IS NOT NULL)
+SELECT extract_date, next_extract_date, segment, city, COUNT(*) AS clients,
+       COUNT(*) FILTER (WHERE gone) AS gone, COUNT(*) FILTER (WHERE gone AND later) AS returned
+FROM fates GROUP BY ALL"""
+
+BLOCKED_ACCOUNT_ACTIVITY_SQL = SILVER_TX_ONLY.rstrip() + f""",
+accounts AS (
+  SELECT extract_date, account_id, client_id, status FROM account_extract
+  WHERE account_id IS NOT NULL AND client_id IS NOT NULL AND balance >= 0 AND extract_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY extract_date, account_id ORDER BY client_id NULLS FIRST,
+          acc_type NULLS FIRST, balance NULLS FIRST, open_date NULLS FIRST, status NULLS FIRST) = 1),
+placed AS (
+  SELECT t.account_id, t.amount, t.ts, a.client_id, a.status
+  FROM silver_transactions t ASOF JOIN accounts a
+    ON t.account_id = a.account_id AND CAST(t.ts AS DATE) >= a.extract_date
+  WHERE t.status = 'completed' AND t.ts IS NOT NULL)
+SELECT account_id, arg_max(client_id, ts) AS client_id, COUNT(*) AS tx_count,
+       {money('amount')} AS total_amount, MIN(ts) AS first_ts, MAX(ts) AS last_ts
+FROM placed WHERE status = 'blocked' GROUP BY account_id"""
+
+DAILY_REVENUE_AS_KNOWN_SQL = with_ctes(PARSED_MESSAGES_CTE).rstrip() + f""",
+arrivals AS (SELECT DISTINCT CAST(timezone('UTC', arrived) AS DATE) AS known_on FROM typed_messages),
+latest AS (
+  SELECT k.known_on, m.tx_id, m.status, m.amount, m.ts FROM arrivals k
+  JOIN typed_messages m ON CAST(timezone('UTC', m.arrived) AS DATE) <= k.known_on
+  WHERE m.tx_id IS NOT NULL AND m.account_id IS NOT NULL AND m.amount > 0
+  QUALIFY row_number() OVER (PARTITION BY k.known_on, m.tx_id
+          ORDER BY m.arrived DESC, m.partition_no DESC, m.offset_no DESC) = 1)
+SELECT CAST(ts AS DATE) AS dt, known_on, COUNT(*) AS tx_count, {money('amount')} AS revenue
+FROM latest WHERE status = 'completed' AND ts IS NOT NULL GROUP BY 1, 2"""
+
+PENDING_SETTLEMENT_REPORT_SQL = with_ctes(PARSED_MESSAGES_CTE).rstrip() + f""",
+valid AS (
+  SELECT tx_id, status, amount, arrived, row_number() OVER (ORDER BY arrived, partition_no, offset_no) AS place
+  FROM typed_messages WHERE tx_id IS NOT NULL AND account_id IS NOT NULL AND amount > 0),
+starts AS (SELECT * FROM valid WHERE status = 'pending'
+           QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY place) = 1),
+waits AS (
+  SELECT s.amount, s.arrived AS since, e.arrived AS until, COALESCE(e.status, 'open') AS outcome
+  FROM starts s LEFT JOIN valid e
+    ON e.tx_id = s.tx_id AND e.place > s.place AND e.status IN ('completed', 'failed')
+  QUALIFY row_number() OVER (PARTITION BY s.tx_id ORDER BY e.place) = 1)
+SELECT CAST(timezone('UTC', since) AS DATE) AS pending_date, outcome, COUNT(*) AS tx_count,
+       {money('amount')} AS amount_sum, AVG(epoch_us(until) - epoch_us(since)) / 1000000 AS avg_wait_seconds,
+       MAX(epoch_us(until) - epoch_us(since)) / 1000000 AS max_wait_seconds
+FROM waits GROUP BY 1, 2"""
+
+TOPIC_SCHEMA_DRIFT_SQL = with_ctes(PARSED_MESSAGES_CTE).rstrip() + """,
+numbered AS (SELECT row_number() OVER () AS message_no, arrived, j FROM json_messages WHERE j IS NOT NULL),
+fields AS (
+  SELECT DISTINCT message_no, timezone('UTC', arrived) AS arrived, e.key AS field,
+    CASE WHEN e.type IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN 'number'
+         WHEN e.type = 'VARCHAR' THEN 'string' ELSE lower(e.type) END AS json_type
+  FROM numbered, json_each(numbered.j) e)
+SELECT field, json_type, COUNT(*) AS messages, MIN(arrived) AS first_seen, MAX(arrived) AS last_seen,
+  (field IN ('tx_id', 'account_id', 'amount') AND json_type IN ('number', 'null'))
+  OR (field IN ('tx_type', 'merchant', 'status', 'ts') AND json_type IN ('string', 'null')) AS expected
+FROM fields GROUP BY field, json_type"""

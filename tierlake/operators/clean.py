@@ -31,10 +31,10 @@ def _on_date(df: DataFrame, extract_date) -> DataFrame:
     return df.filter(F.col("extract_date") == F.lit(extract_date).cast("date"))
 
 
-def keep_smallest(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+def keep_smallest(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per key: the row smallest by ``order`` (NULL first, text by UTF-8 bytes)."""
     best = F.min(F.struct(*order)).alias("_best")
-    return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in order])
+    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order])
 
 
 def keep_latest(df: DataFrame, key: str, order: list[str], payload: list[str]) -> DataFrame:
@@ -51,12 +51,19 @@ def clean_clients(extract: DataFrame, extract_date=DEFAULT_EXTRACT_DATE) -> Data
     date written yyyy-MM-dd, else NULL.  One row per client: the smallest by
     (full_name, city, segment, reg_date).
     """
-    rows = (_on_date(extract, extract_date)
-            .filter(F.col("client_id").isNotNull())
-            .select("client_id", "full_name",
-                    trim_spaces("city").alias("city"), "segment",
+    return _clean_clients(_on_date(extract, extract_date), ["client_id"])
+
+
+def clean_clients_by_date(extracts: DataFrame) -> DataFrame:
+    """The silver clients of every extract, each cleaned for itself, with its ``extract_date``."""
+    return _clean_clients(extracts.filter(F.col("extract_date").isNotNull()), ["extract_date", "client_id"])
+
+
+def _clean_clients(extract: DataFrame, keys: list[str]) -> DataFrame:
+    rows = (extract.filter(F.col("client_id").isNotNull())
+            .select(*keys, "full_name", trim_spaces("city").alias("city"), "segment",
                     strict_date("reg_date").alias("reg_date")))
-    return keep_smallest(rows, "client_id", SILVER_CLIENT_COLUMNS[1:])
+    return keep_smallest(rows, keys, SILVER_CLIENT_COLUMNS[1:])
 
 
 def clean_accounts(extract: DataFrame, extract_date=DEFAULT_EXTRACT_DATE) -> DataFrame:
@@ -65,11 +72,18 @@ def clean_accounts(extract: DataFrame, extract_date=DEFAULT_EXTRACT_DATE) -> Dat
     Both ids must be present and the balance at least 0.  One row per
     account: the smallest by (client_id, acc_type, balance, open_date, status).
     """
-    rows = (_on_date(extract, extract_date)
-            .filter(F.col("account_id").isNotNull() & F.col("client_id").isNotNull()
-                    & (F.col("balance") >= 0))
-            .select(*SILVER_ACCOUNT_COLUMNS))
-    return keep_smallest(rows, "account_id", SILVER_ACCOUNT_COLUMNS[1:])
+    return _clean_accounts(_on_date(extract, extract_date), ["account_id"])
+
+
+def clean_accounts_by_date(extracts: DataFrame) -> DataFrame:
+    """The silver accounts of every extract, each cleaned for itself, with its ``extract_date``."""
+    return _clean_accounts(extracts.filter(F.col("extract_date").isNotNull()), ["extract_date", "account_id"])
+
+
+def _clean_accounts(extract: DataFrame, keys: list[str]) -> DataFrame:
+    rows = extract.filter(F.col("account_id").isNotNull() & F.col("client_id").isNotNull()
+                          & (F.col("balance") >= 0))
+    return keep_smallest(rows, keys, SILVER_ACCOUNT_COLUMNS[1:])
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
