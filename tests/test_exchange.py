@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 
 from tests.helpers import clients
 from tierlake.jobs import exchange
 from tierlake.jobs.inputs import silver_transactions
 from tierlake.plans.lake import Lake
 from tierlake.schemas import CLIENT_EXTRACT, SILVER_TX_COLUMNS
-from tierlake.sources.extracts import read_extract_csv, write_extract_csv
+from tierlake.sources.extracts import MissingColumns, read_extract_csv, write_extract_csv
 from tierlake.sources.messages import as_messages, decode_transactions, encode_transaction
 
 
@@ -27,6 +28,19 @@ def test_csv_keeps_awkward_values(spark):
     assert sorted(map(tuple, back.collect()), key=key) == sorted(map(tuple, df.collect()), key=key)
 
 
+def test_csv_columns_are_matched_by_header(spark):
+    day = dt.date(2026, 12, 15)
+    df = clients(spark, [(1, "Ann", "Сочи", "mass", "2026-01-01"), (2, "Bob", "", None, None)], day)
+    folder = Lake.fresh(spark, "csv-header-test")
+    undated = df.select("reg_date", "segment", "city", "full_name", "client_id")
+    write_extract_csv(undated, folder.staging("undated"))
+    back = read_extract_csv(spark, folder.staging("undated"), CLIENT_EXTRACT, day)
+    assert sorted(back.collect()) == sorted(df.collect())
+    write_extract_csv(undated.drop("city"), folder.staging("short"))
+    with pytest.raises(MissingColumns, match="city"):
+        read_extract_csv(spark, folder.staging("short"), CLIENT_EXTRACT, day)
+
+
 def test_extract_csv_job_round_trips_every_row(spark, sf001):
     got = exchange.export_extract_csv(spark, sf001)
     src = spark.read.parquet(f"{sf001}/client_extract.parquet")

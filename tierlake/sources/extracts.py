@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,16 +55,39 @@ CSV_WRITE_OPTIONS = {
 QUOTED_EMPTY = "\u0000"
 
 
-def read_extract_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read landed CSV extract files with header and a declared schema.
+class MissingColumns(ValueError):
+    """A landed file's header lacks a declared column."""
+
+
+def read_extract_csv(spark: SparkSession, path: str, schema: T.StructType, extract_date: dt.date | None = None,
+                     line_breaks: bool = True) -> DataFrame:
+    """Read landed CSV extract files, matching the declared columns by header name.
 
-    An empty unquoted field reads as NULL; a quoted empty field stays "".
+    An empty unquoted field reads as NULL; a quoted empty field stays "", and a
+    value of the wrong type is NULL.  Files without an ``extract_date`` get the
+    given one.  All files under ``path`` must have the same header; reading
+    another one fails.  Pass ``line_breaks=False`` for files without line breaks
+    inside fields, so that large files are read by many tasks.
     """
-    raw = (spark.read.options(**CSV_READ_OPTIONS).option("nullValue", "")
-           .option("emptyValue", QUOTED_EMPTY).schema(schema).csv(path))
-    return raw.select(*[
-        F.when(F.col(f.name) == QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema])
+    options = CSV_READ_OPTIONS | {"multiLine": str(line_breaks).lower()}
+    header = spark.read.options(**options).csv(path).columns
+    given = {} if extract_date is None else {"extract_date": F.lit(extract_date)}
+    missing = [name for name in schema.names if name not in header and name not in given]
+    if missing:
+        raise MissingColumns(f"{path} has no column {', '.join(missing)}")
+    raw = (spark.read.options(**options).option("nullValue", "").option("emptyValue", QUOTED_EMPTY)
+           .option("enforceSchema", "false")
+           .schema(T.StructType([T.StructField(name, T.StringType()) for name in header])).csv(path))
+
+    def value(field: T.StructField) -> Column:
+        if field.name in given:
+            return given[field.name]
+        text = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.StringType):
+            return F.when(text == QUOTED_EMPTY, F.lit("")).otherwise(text)
+        return text.try_cast(field.dataType)
+
+    return raw.select(*[value(field).alias(field.name) for field in schema])
 
 
 def write_extract_csv(df: DataFrame, path: str) -> None:
