@@ -88,6 +88,13 @@ def test_context_patterns_find_identifiers_without_a_rule(spark):
     assert masked[10] is None and masked[9] == texts[9] and len(masked) == len(texts)
 
 
+def test_overlapping_personal_data_is_masked_whole(spark):
+    # Made-up numbers and addresses.
+    texts = ["dial +33.1.42.68.53.00 now", "+33.1.42.68.53.00@mail.example, 10.0.0.1 and a@b.example", "é 10.0.0.1"]
+    masked = personal_data.mask_personal_data(documents(spark, texts), new_run_folder(spark)).collect()
+    assert {r.doc_id: r.text for r in masked} == {0: "dial <PHONE> now", 1: "<EMAIL>, <IP> and <EMAIL>", 2: "é <IP>"}
+
+
 def test_rule_matches_equal_the_plain_patterns():
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
              "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}

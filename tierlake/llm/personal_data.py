@@ -188,23 +188,28 @@ def mask_personal_data(documents: DataFrame, work_folder: str,
                        rules: PatternRules = PatternRules()) -> DataFrame:
     """``documents`` with each span replaced by its kind, such as ``<EMAIL>``.
 
-    Spans that overlap are masked together.  All columns and rows stay, and
-    texts without personal data don't change.
+    Spans that overlap are masked together, as the kind of the longest.  All
+    columns and rows stay, and texts without personal data don't change.
     """
     spans = find_personal_data(documents, work_folder, rules).filter(F.size("spans") > 0) \
         .groupBy("text_md5").agg(F.first("spans").alias("spans"))  # equal texts have equal spans
-    last_first = F.reverse(F.array_sort(F.transform("spans", lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))))
-
-    def mask(done, span):
-        end = F.least(span["end"], done["start"])
-        return F.struct(
-            F.concat(F.substring(done["text"], F.lit(1), span["start"]), F.lit("<"), F.upper(span["kind"]),
-                     F.lit(">"), F.substring(done["text"], end + 1, F.length(done["text"]))).alias("text"),
-            span["start"].alias("start"))
-
-    masked = F.aggregate(last_first, F.struct(F.col("text").alias("text"), F.length("text").alias("start")),
-                         mask, lambda done: done["text"])
+    in_order = F.array_sort(F.transform("spans", lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+
+    def state(done, label, size, end):
+        return F.struct(done.alias("done"), label.alias("label"), size.alias("size"), end.alias("end"))
+
+    def mask(run, span):
+        """``run`` has the masked text before the last run of overlapping spans, and that run."""
+        label, size = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">")), span["end"] - span["start"]
+        between = F.substring(F.col("text"), run["end"] + 1, span["start"] - run["end"])
+        return F.when(span["start"] < run["end"], state(
+            run["done"], F.when(size > run["size"], label).otherwise(run["label"]),
+            F.greatest(size, run["size"]), F.greatest(span["end"], run["end"]))) \
+            .otherwise(state(F.concat(run["done"], run["label"], between), label, size, span["end"]))
+
+    masked = F.aggregate(in_order, state(F.lit(""), F.lit(""), F.lit(0), F.lit(0)), mask, lambda run: F.concat(
+        run["done"], run["label"], F.substring(F.col("text"), run["end"] + 1, F.length("text"))))
     key = F.md5(F.col("text").cast("binary"))
     others = [documents[name] for name in documents.columns]
     return documents.select(F.struct(*others).alias("document"), F.col("text"), key.alias("text_md5")) \
