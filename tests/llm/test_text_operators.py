@@ -88,6 +88,31 @@ def test_context_patterns_find_identifiers_without_a_rule(spark):
     assert masked[10] is None and masked[9] == texts[9] and len(masked) == len(texts)
 
 
+def test_numbers_in_groups_are_one_identifier():
+    # Made-up numbers that no rule matches, each with the identifiers and contexts to find.
+    for text, want in {
+            "please call me (555) 010-1008 soon": [("(555) 010-1008", "call me")],
+            "my card is 4111 1111 1111 1112.": [("4111 1111 1111 1112", "card is")],
+            "cards are 4111 1111 1111 1112 5500-0000-0000-0005": [
+                ("4111 1111 1111 1112", "cards are"), ("5500-0000-0000-0005", "0000 0000")],
+            "just call me (555.010 1008)": [("555.010 1008", "call me")],
+            "or by tel:(555) 010 - 1008, 12 3": [("(555) 010 - 1008", "by tel:")],
+            "we call 555 (1008). 2020 was it": [("555 (1008)", "we call"), ("2020", "000 (0000).")],
+            "from 10.0.0.1 5550 1008 and ab-12345 in 19 2nd": [("5550 1008", "from 00.0.0.0"), ("ab-12345", "0000 and")],
+    }.items():
+        found = personal_data.other_identifiers(text, personal_data.rule_spans(text))
+        assert [(text[start:end], personal_data.pattern_before(text, start)) for start, end in found] == \
+            want
+
+
+def test_grouped_numbers_are_masked_after_a_trusted_context(spark):
+    # Made-up phone numbers; the last has no country code, so no rule matches it.
+    texts = [f"{prose(random.Random(i), 8)} call me +1 (555) 010-{1000 + i} soon" for i in range(8)]
+    docs = documents(spark, [*texts, "please call me (555) 010-1008 soon"])
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs, new_run_folder(spark)).collect()}
+    assert masked[8] == "please call me <PHONE> soon"
+
+
 def test_overlapping_personal_data_is_masked_whole(spark):
     # Made-up numbers and addresses.
     texts = ["dial +33.1.42.68.53.00 now", "+33.1.42.68.53.00@mail.example, 10.0.0.1 and a@b.example", "é 10.0.0.1"]

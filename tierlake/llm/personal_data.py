@@ -29,8 +29,13 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 DIGITS = re.compile(r"[0-9]+")
+# Numbers are often written in groups: a word of groups, a label before it, and what may stand between two words.
+GROUPS = re.compile(r"[0-9]++(?:[().-]{1,2}[0-9]++)*+")
+LABEL = re.compile(r".*[^\W\d_][:=]\W*", re.DOTALL)
+JOINT = re.compile(r"\)? *-? *\(?")
 
 LONGEST_IDENTIFIER = 64
+LONGEST_NUMBER = 19      # digits of the longest card number
 CONTEXT_CHARS = 60
 
 
@@ -81,10 +86,9 @@ def rule_spans(text: str) -> list[Span]:
     return spans
 
 
-def other_identifiers(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
-    """Words with at least four digits that no rule match touches."""
-    taken = sorted((start, end) for _, start, end in spans)
-    at, i = 0, 0
+def words_with_digits(text: str) -> Iterator[tuple[int, int]]:
+    """Words that hold a digit, without punctuation around them."""
+    at = 0
     while digit := DIGIT.search(text, at):
         start = end = digit.start()
         while start > at and not text[start - 1].isspace() and end - start < LONGEST_IDENTIFIER:
@@ -96,16 +100,51 @@ def other_identifiers(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]
             end -= 1
         while start < end and not text[start].isalnum():
             start += 1
+        yield start, end
+
+
+def other_identifiers(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
+    """Words and grouped numbers with at least four digits that no rule match touches.
+
+    Neighbouring groups of digits, as in ``(555) 010-1008``, are one number of
+    up to ``LONGEST_NUMBER`` digits.  A label such as ``tel:`` isn't part of it.
+    """
+    taken = sorted((start, end) for _, start, end in spans)
+    i = 0
+    number = None    # start, end and digits of the number that the next group may continue
+    for start, end in words_with_digits(text):
         while i < len(taken) and taken[i][1] <= start:
             i += 1
-        free = i == len(taken) or taken[i][0] >= end
-        if free and end - start <= LONGEST_IDENTIFIER and len(DIGIT.findall(text, start, end)) >= 4:
+        free = (i == len(taken) or taken[i][0] >= end) and end - start <= LONGEST_IDENTIFIER
+        if free and (label := LABEL.match(text, start, end)) and GROUPS.fullmatch(text, label.end(), end):
+            start = label.end()
+        digits = len(DIGIT.findall(text, start, end)) if free else 0
+        grouped = free and GROUPS.fullmatch(text, start, end)
+        if number and grouped and number[2] + digits <= LONGEST_NUMBER and end - number[0] < LONGEST_IDENTIFIER \
+                and JOINT.fullmatch(text, number[1], start):
+            number = number[0], end, number[2] + digits
+            continue
+        if number and number[2] >= 4:
+            yield with_brackets(text, *number[:2])
+        number = (start, end, digits) if grouped else None
+        if not grouped and digits >= 4:
             yield start, end
+    if number and number[2] >= 4:
+        yield with_brackets(text, *number[:2])
+
+
+def with_brackets(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span with the bracket before or after it whose partner is inside."""
+    missing = text.count(")", start, end) - text.count("(", start, end)
+    return start - (missing > 0 and text[start - 1:start] == "("), end + (missing < 0 and text[end:end + 1] == ")")
 
 
 def pattern_before(text: str, start: int) -> str | None:
-    """The two words before ``start`` in lower case with digits as 0, or None without two words."""
-    words = text[max(0, start - CONTEXT_CHARS):start].lower().split()[-2:]
+    """The two words before ``start`` in lower case with digits as 0, or None without two words.
+
+    An opening bracket or plus sign right before ``start`` is no word.
+    """
+    words = text[max(0, start - CONTEXT_CHARS):start].rstrip("(+").lower().split()[-2:]
     return DIGIT.sub("0", " ".join(words)) if len(words) == 2 else None
 
 
