@@ -238,6 +238,20 @@ def test_main_text_of_unseen_pages(spark):
     assert got == {0: "\n".join(["T & t", *body]), 1: "\n".join(body), 2: "", 3: ""}
 
 
+def test_main_text_inside_wrappers_named_like_furniture():
+    menu, body = "<nav><a href='/'>Home</a></nav>", [prose(random.Random(i), 30) for i in range(3)]
+    plain = "".join(f"<p>{text}</p>" for text in body)
+    tree = html_text.grow_tree(html_text.labelled_table())
+    for html in (f"<div class='has-sidebar'>{menu}<article>{plain}</article></div>",
+                 f"{menu}<article class='post comments-open'>{plain}</article><aside>{body[0]}</aside>",
+                 f"<form id='page'>{menu}<article>{plain}</article><footer>me</footer></form>",
+                 f"<form>{menu}<div>{plain}</div><footer>me</footer></form>",
+                 f"<div class='sidebar-layout'><main>{plain}</main><div class='sidebar'>{body[0]}</div></div>",
+                 f"<article>{plain}</article><div class='comments'>{plain * 4}</div>",
+                 f"<div>{plain}</div><div class='comments'>{plain * 4}</div>"):
+        assert html_text.main_text(html, tree) == "\n".join(body), html
+
+
 def test_archives_read_back_and_are_the_same_each_time(spark):
     html = ["<p>a</p>", None, "é" * 900, "<p>a</p>", "", "<p>b</p>"]
     pages = spark.createDataFrame([(i - 1 if i else None, "http://x/ y" if i else None, one)

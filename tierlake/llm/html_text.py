@@ -24,10 +24,27 @@ FURNITURE_NAMES = frozenset(
     "navigation newsletter notice notification pagination popup promo promotion related replies reply "
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: First and last words of names that tell an element's state or subject, as in has-sidebar,
+#: category-advertising and comments-open.
+STATE_STARTS = frozenset("category has hide no show tag with without".split())
+STATE_ENDS = frozenset("closed disabled enabled open".split())
 
 PLAIN, ARTICLE, FURNISHED = 0, 1, 2
 
 
+@dataclass(eq=False)
+class Element:
+    """An element with the text and the articles inside it."""
+
+    tag: str
+    parent: Element | None
+    named: bool         # its class, id or role names page furniture
+    unclosed: bool      # inside a menu or page header
+    words: int = 0
+    articles: int = 0
+    place: int = PLAIN
+
+
 @dataclass
 class Block:
     """A run of text without a block-level tag inside."""
@@ -44,17 +61,14 @@ class BlockParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[Block] = []
-        self.open: list[tuple[str, int]] = []    # tag and place of each open element
+        self.blocks: list[tuple[Block, Element | None]] = []
+        self.elements: list[Element] = []
+        self.open: list[Element] = []
         self.counts: Counter[str] = Counter()    # open elements by tag
         self.hidden = 0
         self.parts: list[str] = []
         self.link_words = 0
 
-    @property
-    def place(self) -> int:
-        return self.open[-1][1] if self.open else PLAIN
-
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
@@ -62,7 +76,12 @@ class BlockParser(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        self.open.append((tag, self.place_of(tag, attributes)))
+        named = tag not in ("html", "body") and names_furniture(attributes)
+        element = Element(tag, self.open[-1] if self.open else None, named,
+                          bool(self.counts["nav"] or self.counts["header"]))
+        element.articles = int(tag in ("article", "main") and not named)
+        self.open.append(element)
+        self.elements.append(element)
         self.counts[tag] += 1
         self.hidden += tag in HIDDEN
 
@@ -71,27 +90,13 @@ class BlockParser(HTMLParser):
         if tag not in VOID:
             self.handle_endtag(tag)
 
-    def place_of(self, tag: str, attributes: list[tuple[str, str | None]]) -> int:
-        around = self.place
-        names = " ".join(value for name, value in attributes if value and name in ("class", "id", "role"))
-        if tag not in ("html", "body") and names and \
-                not FURNITURE_NAMES.isdisjoint(part.lower() for part in NAME_PARTS.findall(names)):
-            return FURNISHED
-        if tag in ("article", "main"):
-            # A menu or page header holds no article: its end tag is missing.
-            unclosed = self.counts["nav"] or self.counts["header"]
-            return ARTICLE if around != FURNISHED or unclosed else FURNISHED
-        if tag in FURNITURE and not (tag == "header" and around == ARTICLE):
-            return FURNISHED
-        return around
-
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
         if not self.counts[tag]:
             return
         while True:
-            name, _ = self.open.pop()
+            name = self.open.pop().tag
             self.counts[name] -= 1
             self.hidden -= name in HIDDEN
             if name == tag:
@@ -108,16 +113,68 @@ class BlockParser(HTMLParser):
             words = "".join(self.parts).split()
             if words:
                 heading = any(self.counts[tag] for tag in HEADINGS)
-                self.blocks.append(Block(" ".join(words), self.place, heading, len(words), self.link_words))
+                block = Block(" ".join(words), PLAIN, heading, len(words), self.link_words)
+                self.blocks.append((block, self.open[-1] if self.open else None))
             self.parts, self.link_words = [], 0
 
 
+def names_furniture(attributes: list[tuple[str, str | None]]) -> bool:
+    for attribute, value in attributes:
+        if value and attribute in ("class", "id", "role"):
+            for name in value.split():
+                parts = [part.lower() for part in NAME_PARTS.findall(name)]
+                if not FURNITURE_NAMES.isdisjoint(parts) and \
+                        (len(parts) == 1 or parts[0] not in STATE_STARTS and parts[-1] not in STATE_ENDS):
+                    return True
+    return False
+
+
+def place_elements(elements: list[Element], words: int) -> None:
+    """Set each element's place; ``elements`` are in page order and the page has ``words`` words."""
+    for element in reversed(elements):
+        if element.parent:
+            element.parent.words += element.words
+            element.parent.articles += element.articles
+    articles = sum(element.articles for element in elements if not element.parent)
+    for element in elements:
+        around = element.parent.place if element.parent else PLAIN
+        element.place = place_of(element, around, wraps_page(element, words, articles))
+
+
+def wraps_page(element: Element, words: int, articles: int) -> bool:
+    """Whether the page's main text must be inside: furniture marks then say nothing about it.
+
+    Such an element has most of the words and all articles, or nearly all words
+    of a page without articles.
+    """
+    if element.tag in ("nav", "header") or element.articles < articles:
+        return False
+    return 2 * element.words > words if articles else 10 * element.words >= 9 * words
+
+
+def place_of(element: Element, around: int, wrapper: bool) -> int:
+    if element.named and not wrapper:
+        return FURNISHED
+    if element.tag in ("article", "main"):
+        # A menu or page header holds no article: its end tag is missing.
+        return ARTICLE if around != FURNISHED or element.unclosed else FURNISHED
+    if element.tag in FURNITURE and not wrapper and not (element.tag == "header" and around == ARTICLE):
+        return FURNISHED
+    return around
+
+
 def blocks_of(html: str) -> list[Block]:
     parser = BlockParser()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.blocks
+    for block, element in parser.blocks:
+        if element:
+            element.words += block.words
+    place_elements(parser.elements, sum(block.words for block, _ in parser.blocks))
+    for block, element in parser.blocks:
+        block.place = element.place if element else PLAIN
+    return [block for block, _ in parser.blocks]
 
 
 FEATURES = ("place", "heading", "words", "link density", "words before", "link density before",
