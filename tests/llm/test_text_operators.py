@@ -113,6 +113,16 @@ def test_grouped_numbers_are_masked_after_a_trusted_context(spark):
     assert masked[8] == "please call me <PHONE> soon"
 
 
+def test_patterns_are_trusted_along_a_chain(spark):
+    # Only the first pattern sees rule matches; five of six numbers after each other one stand after the one before it.
+    sizes = (3750, 750, 150, 30, 6)
+    edges = [(f"p{k}", f"{level}-{i}", None if level else "phone")
+             for k in range(4) for level in (k, k + 1) for i in range(sizes[level])]
+    table = spark.createDataFrame(edges, "pattern string, identifier string, kind string")
+    trusted = personal_data.trusted_patterns(table, new_run_folder(spark), personal_data.PatternRules())
+    assert {r.pattern for r in trusted.collect()} == {f"p{k}" for k in range(4)}
+
+
 def test_overlapping_personal_data_is_masked_whole(spark):
     # Made-up numbers and addresses.
     texts = ["dial +33.1.42.68.53.00 now", "+33.1.42.68.53.00@mail.example, 10.0.0.1 and a@b.example", "é 10.0.0.1"]

@@ -12,6 +12,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,13 +38,13 @@ JOINT = re.compile(r"\)? *-? *\(?")
 LONGEST_IDENTIFIER = 64
 LONGEST_NUMBER = 19      # digits of the longest card number
 CONTEXT_CHARS = 60
+SETTLED = 0.001          # a smaller rise of a score counts as none
 
 
 @dataclass(frozen=True)
 class PatternRules:
     """When a context pattern is trusted."""
 
-    rounds: int = 3
     min_known: float = 5.0         # distinct known identifiers (by score) that a pattern must extract
     min_confidence: float = 0.8    # their share among all distinct identifiers after the pattern
 
@@ -172,23 +173,30 @@ def trusted_patterns(edges: DataFrame, work_folder: str, rules: PatternRules) ->
     """(pattern, kind, confidence) of the patterns that extract identifiers of one kind.
 
     ``edges`` has the distinct (pattern, identifier, kind) triples, with a NULL
-    kind where no rule matched.  Known identifiers of every round are written to
-    ``work_folder``, so a lost executor doesn't repeat earlier rounds.
+    kind where no rule matched.  Rounds go on until none adds a known identifier
+    or raises the score of one by more than ``SETTLED``.  Known identifiers of
+    every round are written to ``work_folder``, so a lost executor doesn't
+    repeat earlier rounds.
     """
     spark = edges.sparkSession
     sizes = edges.groupBy("pattern").agg(F.count_distinct("identifier").alias("identifiers"))
-    known = edges.filter("kind IS NOT NULL").select("identifier", "kind", F.lit(1.0).alias("score")).distinct()
+    known = edges.filter("kind IS NOT NULL").select("identifier", "kind", F.lit(1.0).alias("score")).distinct() \
+        .withColumn("rise", F.col("score"))
     pairs = edges.select("pattern", "identifier").distinct()
-    for turn in range(rules.rounds):
+    for turn in count():
         known.write.parquet(f"{work_folder}/known-{turn}")
         known = spark.read.parquet(f"{work_folder}/known-{turn}")
+        if turn and known.filter(F.col("rise") > SETTLED).isEmpty():
+            break
         scores = pairs.join(known, "identifier").groupBy("pattern", "kind").agg(F.sum("score").alias("known"))
         patterns = scores.filter(F.col("known") >= rules.min_known).join(sizes, "pattern") \
             .withColumn("confidence", F.col("known") / F.col("identifiers")) \
             .filter(F.col("confidence") >= rules.min_confidence).select("pattern", "kind", "confidence")
         extracted = pairs.join(patterns, "pattern").select(
-            "identifier", "kind", F.col("confidence").alias("score"))
-        known = known.unionByName(extracted).groupBy("identifier", "kind").agg(F.max("score").alias("score"))
+            "identifier", "kind", F.col("confidence").alias("score"), F.lit(0.0).alias("before"))
+        known = known.select("identifier", "kind", "score", F.col("score").alias("before")).unionByName(extracted) \
+            .groupBy("identifier", "kind").agg(F.max("score").alias("score"), F.max("before").alias("before")) \
+            .select("identifier", "kind", "score", (F.col("score") - F.col("before")).alias("rise"))
     patterns.write.parquet(f"{work_folder}/patterns")
     return spark.read.parquet(f"{work_folder}/patterns")
 
