@@ -189,6 +189,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept) == sorted(set(component))
 
 
+def test_one_of_a_group_without_ids_is_kept(spark):
+    words = prose(random.Random(6), 80)
+    rows = [(None, words), (None, f"{words} one"), (None, f"{words} two"), (None, prose(random.Random(7), 80)), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [r.text for r in near_duplicates.drop_near_duplicates(docs, new_run_folder(spark)).collect()]
+    assert len(kept) == 3 and {rows[3][1], ""} < set(kept)
+
+
 def test_repeated_strings_equal_brute_force(spark):
     rng = random.Random(6)
     shared = [prose(rng, n) for n in (30, 36, 45, 80)]

@@ -67,7 +67,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return group_near_duplicates(read_table(spark, folder, "documents"),
-                                 new_run_folder(spark, "near-duplicates")).drop("text_md5")
+                                 new_run_folder(spark, "near-duplicates")).drop("text_md5", "label")
 
 
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:

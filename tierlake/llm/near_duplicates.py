@@ -113,7 +113,8 @@ def group_near_duplicates(documents: DataFrame, work_folder: str,
     tells whether it is the document's own.  A NULL text, or one without words,
     has no shingles and no links.  A document without ``doc_id`` takes part,
     but only gives its component an id (NULL) if it is alone.  Repeated rows give
-    a row each.  ``text_md5`` tells different texts of the same id apart.
+    a row each.  ``text_md5`` tells different texts of the same id apart, and
+    ``label`` is the same for all of a component, with or without ``doc_id``.
     ``work_folder`` must be new and reachable from all executors.
     """
     def start():
@@ -142,11 +143,11 @@ def group_near_duplicates(documents: DataFrame, work_folder: str,
 
     components = sets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     first = components.groupBy("label").agg(F.min("first_doc").alias("component_id"))
-    by_set = components.join(first, "label").select("set_key", "component_id")
+    by_set = components.join(first, "label").select("set_key", "component_id", "label")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return signed.join(by_set, "set_key", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
-        F.col("doc_id").eqNullSafe(component).alias("kept"), "text_md5")
+        F.col("doc_id").eqNullSafe(component).alias("kept"), "text_md5", "label")
 
 
 def _link(documents: DataFrame, signed: DataFrame, members: DataFrame, work_folder: str,
@@ -274,9 +275,9 @@ def drop_near_duplicates(documents: DataFrame, work_folder: str,
     """
     found = group_near_duplicates(documents, work_folder, rules)
     least = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_md5")
-    grouped = found.filter("n_shingles > 0 AND component_id IS NOT NULL").groupBy("component_id") \
+    grouped = found.filter("n_shingles > 0").groupBy("label") \
         .agg(F.min(least).alias("one")).select("one.doc_id", "one.text_md5")
-    alone = found.filter("n_shingles = 0 OR component_id IS NULL").select("doc_id", "text_md5").distinct()
+    alone = found.filter("n_shingles = 0").select("doc_id", "text_md5").distinct()
     kept = grouped.unionByName(alone).withColumnsRenamed({"doc_id": "kept_id", "text_md5": "kept_md5"})
     keyed = documents.withColumn("kept_md5", F.md5(F.coalesce("text", F.lit("")).cast("binary"))) \
         .withColumn("kept_id", F.col("doc_id"))
