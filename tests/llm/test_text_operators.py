@@ -229,6 +229,17 @@ def test_masks_meet_every_pair_of_substitutions():
                    for start in range(decontamination.WINDOW - mask[-1]))
 
 
+def test_short_items_are_found_despite_a_substitution():
+    rng = random.Random(9)
+    for length in range(5, 13):
+        item = prose(rng, length).split()
+        index = decontamination.SeedIndex([(1, " ".join(item)), (2, prose(rng, 40))])
+        for at in range(length):
+            text = " ".join(["before", *item[:at], "other", *item[at + 1:], "after"])
+            assert list(index.overlaps(text)) == ([(1, length - 1, length, 1)] if length >= 8 else [])
+        assert list(index.overlaps(" ".join(item))) == [(1, length, length, 0)]
+
+
 def test_leaks_are_found_despite_substitutions(spark):
     rng = random.Random(7)
     items = [prose(rng, 30), prose(rng, 8), "too short", None]

@@ -18,6 +18,7 @@ from tierlake.llm.rows import flat_map_rows
 WINDOW = 13          # words of an overlap that counts as a leak
 TOLERATED = 2        # of them that may differ
 SHORTEST = 5         # items with fewer words are too common to tell
+ONE_TOLERATED = 8    # words from which on a shorter item may differ in one
 #: Positions that a seed compares; the others may hold any word.  Of any 13
 #: words with two substitutions, at least one of these masks meets none.
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8))
@@ -27,6 +28,20 @@ WORD = re.compile(r"\w+").findall
 FACTORS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(WINDOW)], np.uint64)
 
 
+def tolerated(length: int) -> int:
+    """Words that may differ in an overlap with an item of ``length`` words."""
+    return TOLERATED if length >= WINDOW else int(length >= ONE_TOLERATED)
+
+
+def masks_of(length: int) -> tuple[tuple[int, ...], ...]:
+    """The masks that find an item of ``length`` words despite its tolerated substitutions."""
+    if length >= WINDOW:
+        return MASKS
+    if not tolerated(length):
+        return (tuple(range(length)),)
+    return tuple(tuple(at for at in range(length) if at % 3 != left_out) for left_out in range(3))
+
+
 def words_of(text: str | None) -> list[str]:
     """Lower-case words without punctuation."""
     return WORD((text or "").lower())
@@ -57,15 +72,17 @@ class SeedIndex:
                 number = self.vocabulary.setdefault
                 ids = [number(word, len(self.vocabulary) + 1) for word in words]
                 self.items.append((item_id, np.array(ids, np.int64)))
-        short = {len(ids) for _, ids in self.items if len(ids) < WINDOW}
-        self.masks = [*MASKS, *(tuple(range(length)) for length in sorted(short))]
+        users = defaultdict(list)
+        for number, (_, ids) in enumerate(self.items):
+            for mask in masks_of(len(ids)):
+                users[mask].append(number)
+        self.masks = list(users)
         self.seeds: list[tuple[np.ndarray, dict[int, list[tuple[int, int]]]]] = []
-        for mask in self.masks:
+        for mask, numbers in users.items():
             places = defaultdict(list)
-            for number, (_, ids) in enumerate(self.items):
-                if len(ids) >= WINDOW if mask in MASKS else len(ids) == len(mask):
-                    for start, value in zip(*seed_hashes(ids, mask)):
-                        places[int(value)].append((number, int(start)))
+            for number in numbers:
+                for start, value in zip(*seed_hashes(self.items[number][1], mask)):
+                    places[int(value)].append((number, int(start)))
             self.seeds.append((np.array(sorted(places), np.uint64), dict(places)))
 
     def overlaps(self, text: str | None) -> Iterator[tuple]:
@@ -95,7 +112,7 @@ class SeedIndex:
         first, last = max(0, -shift), min(len(other), len(ids) - shift)
         same = ids[first + shift:last + shift] == other[first:last]
         window = min(WINDOW, len(other))
-        needed = window - (TOLERATED if len(other) >= WINDOW else 0)
+        needed = window - tolerated(len(other))
         if len(same) < window:
             return 0
         sums = np.concatenate(([0], np.cumsum(same)))
@@ -106,9 +123,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, block_bytes: int = BL
     """The (document, benchmark item) pairs of which the document holds a passage.
 
     A leak is ``WINDOW`` words in a row of which at most ``TOLERATED`` differ.
-    Of items with fewer words all must be there, and items with fewer than
-    ``SHORTEST`` words never match.  NULL and empty texts match nothing, and
-    repeated rows are reported as often as they occur.
+    Of items with fewer words all must be there, but for one if they have at
+    least ``ONE_TOLERATED``; items with fewer than ``SHORTEST`` words never match.
+    NULL and empty texts match nothing, and repeated rows are reported as often
+    as they occur.
 
     The items go to the tasks in blocks of about ``block_bytes`` of text, so
     a benchmark of any size is searched with bounded memory; documents are
