@@ -128,9 +128,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, block_bytes: int = BL
     NULL and empty texts match nothing, and repeated rows are reported as often
     as they occur.
 
-    The items go to the tasks in blocks of about ``block_bytes`` of text, so
-    a benchmark of any size is searched with bounded memory; documents are
-    scanned once for each block and never shuffled.
+    The items go to the tasks in blocks of about ``block_bytes`` of text, which
+    bounds the memory of a task.  The driver holds the whole benchmark.
+    Documents are scanned once for each block and never shuffled.
     """
     return reduce(DataFrame.unionByName,
                   (_search(documents, items) for items in _blocks(benchmark, block_bytes)))
