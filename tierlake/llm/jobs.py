@@ -1,6 +1,6 @@
 """The operators applied to whole source tables: ``job(spark, folder)``, with production parameters.
 
-``folder`` holds ``documents``, ``pages`` and ``benchmark`` as ``<table>.parquet``.
+``folder`` holds ``documents``, ``pages``, ``benchmark`` and ``embeddings`` as ``<table>.parquet``.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.llm.decontamination import find_leaks
+from tierlake.llm.fingerprints import group_by_fingerprint
 from tierlake.llm.html_text import extract_text
 from tierlake.llm.line_quality import line_statistics
 from tierlake.llm.near_duplicates import group_near_duplicates
@@ -16,7 +17,9 @@ from tierlake.llm.personal_data import find_personal_data
 from tierlake.llm.piece_codec import round_trip_digests
 from tierlake.llm.pieces import default_model_path
 from tierlake.llm.repeated_text import count_repeats
+from tierlake.llm.text_search import search
 from tierlake.llm.token_counts import count_tokens
+from tierlake.llm.vector_codes import code_vectors
 from tierlake.llm.warc import archive_index, write_archives
 from tierlake.session import new_run_folder
 
@@ -73,3 +76,19 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without its repeated 200-byte strings."""
     return count_repeats(read_table(spark, folder, "documents"), new_run_folder(spark, "repeats"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"),
+                  new_run_folder(spark, "search"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A 16-byte code for every embedding, with what it loses."""
+    return code_vectors(read_table(spark, folder, "embeddings"), new_run_folder(spark, "vector-codes"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, and the group of documents that it links to."""
+    return group_by_fingerprint(read_table(spark, folder, "documents"), new_run_folder(spark, "fingerprints"))
