@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tests.helpers import accounts, clients, messages, sorted_rows, tx
 from tierlake.functions.money import money, to_cents_decimal
-from tierlake.functions.parsing import decode_event
 from tierlake.jobs import streams
 from tierlake.operators import marts, scd2
 from tierlake.operators.clean import (bronze_transactions, clean_accounts, clean_clients,
@@ -234,14 +233,24 @@ def test_unconvertible_numbers_clear_only_their_field(spark):
     assert rows == [(None, 3, 2.5, "completed"), (5, None, 4.0, None), (None, None, None, None)]
 
 
-def test_payloads_that_are_not_strict_json_are_null(spark):
-    # Made-up payloads, each broken in one way.
+def test_payloads_are_one_strict_json_object(spark):
+    # Made-up payloads, each broken in one way; the first and the last are whole.
     good = '{"tx_id": 1, "account_id": 2, "amount": 3.5, "merchant": "M"}'
-    payloads = [good, good.replace("3.5", '"Infinity"'), good.replace("3.5", '"NaN"'), good.replace('"', "'"), good + " x"]
-    rows = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, value string")
-    event = decode_event("value")
-    got = rows.select("i", event["tx_id"], event["amount"]).orderBy("i").collect()
-    assert [tuple(r)[1:] for r in got] == [(1, 3.5), (1, None), (1, None), (None, None), (None, None)]
+    broken = [good.replace('"', "'"), good + " x", good + good, good + " x }", f"{good},{good}", f"{good}],[{good}",
+              good[:-1], good.replace("3.5", "NaN"), f"[{good}]", "null", "", None]
+    got = bronze_transactions(messages(spark, [good, *broken, f" {good}\n"])).orderBy("offset") \
+        .select("tx_id", "account_id", "amount", "merchant").collect()
+    assert [tuple(r) for r in got] == [(1, 2, 3.5, "M"), *[(None,) * 4] * len(broken), (1, 2, 3.5, "M")]
+
+
+def test_a_field_of_the_wrong_json_type_is_null_alone(spark):
+    # Made-up payloads.
+    payloads = ['{"tx_id": "1", "account_id": 2, "amount": "3", "merchant": 123, "status": "new"}',
+                '{"tx_id": true, "account_id": 2, "amount": true, "merchant": {"a": "b"}, "status": "new"}',
+                '{"tx_id": [1], "account_id": 2, "amount": null, "merchant": ["x"], "status": "new"}']
+    got = bronze_transactions(messages(spark, payloads)).select(
+        "tx_id", "account_id", "amount", "merchant", "status").collect()
+    assert [tuple(r) for r in got] == [(None, 2, None, None, "new")] * 3
 
 
 def test_a_mart_folder_is_replaced_whole(spark):

@@ -2,8 +2,8 @@
 
 from tierlake.functions.hashing import hash_diff
 from tierlake.functions.money import money, money_mean, to_cents_decimal
-from tierlake.functions.parsing import (decode_event, event_time, is_json_object,
+from tierlake.functions.parsing import (decode_event, event_time, json_object,
                                         strict_date, trim_spaces)
 
 __all__ = ["hash_diff", "money", "money_mean", "to_cents_decimal", "decode_event",
-           "event_time", "is_json_object", "strict_date", "trim_spaces"]
+           "event_time", "json_object", "strict_date", "trim_spaces"]

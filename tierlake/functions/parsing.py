@@ -44,35 +44,41 @@ def trim_spaces(text: str | Column) -> Column:
     return F.trim(_col(text))
 
 
-def is_json_object(text: str | Column) -> Column:
-    """True when the text is one JSON object with nothing but white space around it."""
-    t = _col(text)
-    return t.rlike(r"^\s*\{") & t.rlike(r"\}\s*\z") & F.json_object_keys(t).isNotNull()
+def json_object(text: str | Column, data_type: str) -> Column:
+    """The text read as ``data_type`` if it is exactly one JSON object, else NULL.
+
+    Spark stops reading after the first complete value.  The text is therefore read as
+    the first element of an array that an empty object ends: anything before,
+    between or after leaves an array of another length, or none.
+    """
+    elements = F.from_json(F.concat(F.lit("["), _col(text), F.lit(",{}]")), f"array<{data_type}>", STRICT_JSON)
+    return F.when(F.size(elements) == 2, elements[0])
 
 
 def decode_event(value: str | Column) -> Column:
-    """Decode a UTF-8 message payload into the seven-field event struct.
+    """A UTF-8 message payload as a struct of the seven event fields, in their JSON types.
 
-    A payload that is not a JSON object gives a struct of NULLs; a field of the
-    wrong JSON type is NULL in that field alone.
+    NULL unless the payload is one JSON object.
     """
-    text = _col(value).cast("string")
-    return F.when(is_json_object(text), F.from_json(text, TX_EVENT, STRICT_JSON))
+    fields = ", ".join(f"{name}: variant" for name in TX_EVENT.names)
+    return json_object(_col(value).cast("string"), f"struct<{fields}>")
 
 
-def event_fields(event: str | Column, value: str | Column) -> list[Column]:
-    """The seven fields of a decoded event, each NULL alone when its JSON type is wrong.
+def event_fields(event: str | Column) -> list[Column]:
+    """The seven typed fields of a decoded event, each NULL alone when its JSON type is wrong.
 
-    Spark's reader drops a whole record when a number cannot be converted
-    (a fraction or an out-of-range integer where a long is due), while text
-    where a number is due only clears that field.  Records that come back with
-    every field NULL are therefore read again one field at a time; all other
-    records keep the single parse.
+    Text counts only where text is due and numbers only where a number is due;
+    a fraction is no id.
     """
-    e = _col(event)
-    text = _col(value).cast("string")
-    all_null = e.isNotNull()
-    for name in TX_EVENT.names:
-        all_null = all_null & e[name].isNull()
-    return [F.when(all_null, F.from_json(text, T.StructType([field]), STRICT_JSON)[field.name])
-            .otherwise(e[field.name]).alias(field.name) for field in TX_EVENT]
+    columns = []
+    for field in TX_EVENT:
+        value = _col(event)[field.name]
+        found = F.schema_of_variant(value)
+        if isinstance(field.dataType, T.StringType):
+            fits = found == "STRING"
+        elif isinstance(field.dataType, T.LongType):
+            fits = found == "BIGINT"
+        else:
+            fits = found.isin("BIGINT", "DOUBLE") | found.startswith("DECIMAL")
+        columns.append(F.when(fits, F.try_variant_get(value, "$", field.dataType.simpleString())).alias(field.name))
+    return columns

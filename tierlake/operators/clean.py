@@ -97,7 +97,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     event = decode_event("value").alias("_e")
     parsed = (messages.select("partition", "offset", "timestamp", "value", event)
               .observe(f"parsed_messages_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("messages")))
-    return parsed.select("partition", "offset", "timestamp", *event_fields("_e", "value"))
+    return parsed.select("partition", "offset", "timestamp", *event_fields("_e"))
 
 
 def bronze_transactions(messages: DataFrame) -> DataFrame:

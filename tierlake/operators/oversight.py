@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierlake.functions.money import money, to_cents_decimal
-from tierlake.functions.parsing import STRICT_JSON, is_json_object
+from tierlake.functions.parsing import json_object
 from tierlake.operators.clean import (clean_accounts_by_date, clean_clients_by_date, parse_messages,
                                       valid_transactions)
 from tierlake.operators.marts import completed, day_of
@@ -126,15 +126,14 @@ def message_fields(messages: DataFrame) -> DataFrame:
 
     ``expected`` is false for what the fixed schema turns into NULL or ignores.
     """
-    text = F.col("value").cast("string")
-    fields = F.map_entries(F.from_json(text, "map<string, variant>", STRICT_JSON))
+    fields = F.map_entries(json_object(F.col("value").cast("string"), "map<string, variant>"))
     pairs = F.array_distinct(F.transform(fields, lambda e: F.struct(
         e["key"].alias("field"), _json_type(e["value"]).alias("json_type"))))
     texts = [f.name for f in TX_EVENT if isinstance(f.dataType, T.StringType)]
     numbers = [n for n in TX_EVENT.names if n not in texts]
     expected = (F.col("field").isin(texts) & F.col("json_type").isin("string", "null")
                 | F.col("field").isin(numbers) & F.col("json_type").isin("number", "null"))
-    return (messages.filter(is_json_object(text)).select("timestamp", F.inline(pairs))
+    return (messages.select("timestamp", F.inline(pairs))
             .groupBy("field", "json_type")
             .agg(F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"),
                  F.max("timestamp").alias("last_seen"))
