@@ -30,7 +30,7 @@ def silver_accounts(spark: SparkSession, folder: str, extract_date=DEFAULT_EXTRA
 
 def silver_transactions(spark: SparkSession, folder: str) -> DataFrame:
     conform_session(spark)
-    return clean_transactions(read_messages(spark, folder))
+    return clean_transactions(read_messages(spark, folder, spread=True))
 
 
 _HOT_ACCOUNTS: dict[tuple[str, str, float], list[int]] = {}
@@ -45,7 +45,7 @@ def hot_accounts(spark: SparkSession, folder: str, support: float = 0.01) -> lis
     """
     cache_key = (spark.sparkContext.applicationId, folder, support)
     if cache_key not in _HOT_ACCOUNTS:
-        keys = read_messages(spark, folder, spread=False).select(
+        keys = read_messages(spark, folder).select(
             F.col("key").cast("string").try_cast("long").alias("account_id"))
         _HOT_ACCOUNTS[cache_key] = [int(k) for k in heavy_keys(keys, "account_id", support)]
     return _HOT_ACCOUNTS[cache_key]

@@ -101,13 +101,13 @@ def revenue_by_segment_point_in_time(spark: SparkSession, folder: str) -> DataFr
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected messages with raw payloads, written to a quarantine table."""
     table = Lake.fresh(spark, "quarantine").table("bronze", "tx_quarantine")
-    table.overwrite(quality.quarantine_messages(read_messages(spark, folder)), operation="write")
+    table.overwrite(quality.quarantine_messages(read_messages(spark, folder, spread=True)), operation="write")
     return table.read()
 
 
 def tx_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Defect, redelivery, update and lateness counts of the topic."""
-    return quality.tx_quality_report(read_messages(spark, folder))
+    return quality.tx_quality_report(read_messages(spark, folder, spread=True))
 
 
 def extract_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +146,7 @@ def account_extract_diff(spark: SparkSession, folder: str, before=dt.date(2026,
 
 def partition_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     """Messages, share, late arrivals and largest lag per topic partition."""
-    return quality.partition_lag_report(read_messages(spark, folder))
+    return quality.partition_lag_report(read_messages(spark, folder, spread=True))
 
 
 def client_churn_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,16 +164,16 @@ def blocked_account_activity(spark: SparkSession, folder: str) -> DataFrame:
 def daily_revenue_as_known(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's completed revenue as known at the end of every later day."""
     conform_session(spark)
-    return oversight.daily_revenue_as_known(read_messages(spark, folder))
+    return oversight.daily_revenue_as_known(read_messages(spark, folder, spread=True))
 
 
 def pending_settlement_report(spark: SparkSession, folder: str) -> DataFrame:
     """Waits and outcomes of pending transactions per day."""
     conform_session(spark)
-    return oversight.pending_settlements(read_messages(spark, folder))
+    return oversight.pending_settlements(read_messages(spark, folder, spread=True))
 
 
 def topic_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Fields and value types in the topic's messages, and whether the schema expects them."""
     conform_session(spark)
-    return oversight.message_fields(read_messages(spark, folder))
+    return oversight.message_fields(read_messages(spark, folder, spread=True))

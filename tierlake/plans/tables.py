@@ -55,6 +55,25 @@ class Commit:
     partition_by: tuple = ()
 
 
+@dataclass(frozen=True)
+class Staged:
+    """Rows written for a table that no version shows yet."""
+
+    path: str
+    rows: int
+    schema: T.StructType
+    partition_by: tuple = ()
+
+
+@dataclass(frozen=True)
+class Refusal:
+    """Staged rows that were kept out of the table, and why."""
+
+    staged: Staged
+    reason: str
+    params: dict
+
+
 class VersionMissing(LookupError):
     """The requested version was never committed."""
 
@@ -170,15 +189,46 @@ class VersionedTable:
         The columns must match the current schema unless ``replace_schema`` is
         set.  ``partition_by`` defaults to the table's current partitioning.
         """
+        return self.publish(self.stage(df, sort_within, replace_schema, partition_by), operation, params)
+
+    def stage(self, df: DataFrame, sort_within: list[str] | None = None, replace_schema: bool = False,
+              partition_by: list[str] | None = None) -> Staged:
+        """Write ``df`` where readers don't see it, to be checked and then published or refused."""
         current = self.latest()
         parts = tuple(partition_by) if partition_by is not None else \
             (current.partition_by if current is not None else ())
         if not replace_schema and current is not None:
             if [f.name for f in current.schema] != df.columns:
                 raise ValueError(f"schema differs from {self.root}: {df.columns}")
-        version = self._next_version(current)
-        path, rows = self._write_data(df, version, sort_within, parts)
-        return self._commit(version, operation, [path], rows, rows, df.schema, params, parts)
+        path, rows = self._write_data(df, self._next_version(current), sort_within, parts)
+        return Staged(path, rows, df.schema, parts)
+
+    def read_staged(self, staged: Staged) -> DataFrame:
+        return (self.spark.read.option("basePath", f"{self.root}/data").schema(staged.schema)
+                .parquet(staged.path).select(*staged.schema.names))
+
+    def publish(self, staged: Staged, operation: str, params: dict | None = None) -> Commit:
+        """Make staged rows the whole new content of the table, without writing them again."""
+        return self._commit(self._next_version(self.latest()), operation, [staged.path], staged.rows, staged.rows,
+                            staged.schema, params, staged.partition_by)
+
+    def refuse(self, staged: Staged, reason: str, params: dict | None = None) -> None:
+        """Keep staged rows out of the table, and record them for inspection."""
+        record = {"path": staged.path, "rows": staged.rows, "schema": json.loads(staged.schema.json()),
+                  "partition_by": list(staged.partition_by), "reason": reason,
+                  "params": json.loads(json.dumps(params or {}, default=str))}
+        name = staged.path.rsplit("=", 1)[-1]
+        create_text(self.spark, f"{self.root}/_refused/{name}.json", json.dumps(record, ensure_ascii=False))
+
+    def refused(self) -> list[Refusal]:
+        """Everything that was refused, in the order of the versions it was meant for."""
+        found = []
+        for name in sorted(list_names(self.spark, f"{self.root}/_refused")):
+            if name.endswith(".json"):
+                r = json.loads(read_text(self.spark, f"{self.root}/_refused/{name}"))
+                staged = Staged(r["path"], r["rows"], T.StructType.fromJson(r["schema"]), tuple(r["partition_by"]))
+                found.append(Refusal(staged, r["reason"], r["params"]))
+        return found
 
     def append(self, df: DataFrame, params: dict | None = None,
                partition_by: list[str] | None = None) -> Commit:

@@ -59,41 +59,52 @@ class MissingColumns(ValueError):
     """A landed file's header lacks a declared column."""
 
 
+def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """Landed CSV files with every column as text, named by the header.
+
+    An empty unquoted field reads as NULL; a quoted empty field stays "".  All
+    files under ``path`` must have the same header; reading another one fails.
+    Pass ``line_breaks=False`` for files without line breaks inside fields, so that
+    large files are read by many tasks.
+    """
+    options = CSV_READ_OPTIONS | {"multiLine": str(line_breaks).lower()}
+    header = spark.read.options(**options).csv(path).columns
+    raw = (spark.read.options(**options).option("nullValue", "").option("emptyValue", QUOTED_EMPTY)
+           .option("enforceSchema", "false")
+           .schema(T.StructType([T.StructField(name, T.StringType()) for name in header])).csv(path))
+    return raw.select(*[F.when(raw[f"`{name}`"] == QUOTED_EMPTY, F.lit("")).otherwise(raw[f"`{name}`"]).alias(name)
+                        for name in header])
+
+
 def read_extract_csv(spark: SparkSession, path: str, schema: T.StructType, extract_date: dt.date | None = None,
                      line_breaks: bool = True) -> DataFrame:
     """Read landed CSV extract files, matching the declared columns by header name.
 
-    An empty unquoted field reads as NULL; a quoted empty field stays "", and a
-    value of the wrong type is NULL.  Files without an ``extract_date`` get the
-    given one.  All files under ``path`` must have the same header; reading
-    another one fails.  Pass ``line_breaks=False`` for files without line breaks
-    inside fields, so that large files are read by many tasks.
+    A value of the wrong type is NULL.  Files without an ``extract_date`` get the
+    given one.  See ``read_csv_text`` for the rest.
     """
-    options = CSV_READ_OPTIONS | {"multiLine": str(line_breaks).lower()}
-    header = spark.read.options(**options).csv(path).columns
+    raw = read_csv_text(spark, path, line_breaks)
     given = {} if extract_date is None else {"extract_date": F.lit(extract_date)}
-    missing = [name for name in schema.names if name not in header and name not in given]
+    missing = [name for name in schema.names if name not in raw.columns and name not in given]
     if missing:
         raise MissingColumns(f"{path} has no column {', '.join(missing)}")
-    raw = (spark.read.options(**options).option("nullValue", "").option("emptyValue", QUOTED_EMPTY)
-           .option("enforceSchema", "false")
-           .schema(T.StructType([T.StructField(name, T.StringType()) for name in header])).csv(path))
 
     def value(field: T.StructField) -> Column:
         if field.name in given:
             return given[field.name]
         text = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, T.StringType):
-            return F.when(text == QUOTED_EMPTY, F.lit("")).otherwise(text)
-        return text.try_cast(field.dataType)
+        return text if isinstance(field.dataType, T.StringType) else text.try_cast(field.dataType)
 
     return raw.select(*[value(field).alias(field.name) for field in schema])
 
 
-def write_extract_csv(df: DataFrame, path: str) -> None:
+def write_extract_csv(df: DataFrame, path: str, rows_per_file: int = 5_000_000) -> None:
     """Write extract rows as UTF-8 CSV files with a header into a new folder.
 
     NULL becomes an empty unquoted field, an empty string a quoted one, and
     leading or trailing spaces are kept, so reading back gives the same rows.
+    No file has more than ``rows_per_file`` rows, as a file with line breaks
+    inside fields is read by one task.
     """
-    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+    (df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
+     .options(**CSV_WRITE_OPTIONS).csv(path))

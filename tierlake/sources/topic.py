@@ -9,6 +9,8 @@ file-source semantics.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierlake.plans.fs import is_folder
@@ -17,12 +19,12 @@ from tierlake.session import table_path
 
 
 def read_messages(spark: SparkSession, folder: str, name: str = "tx_messages",
-                  spread: bool = True) -> DataFrame:
+                  spread: bool = False) -> DataFrame:
     """All messages of the topic as a batch DataFrame.
 
     Payload parsing is the costliest step of the pipeline and runs per scan
-    task, so a topic that arrives in fewer file splits than the cluster has
-    cores is spread round-robin first; a large topic already has enough splits.
+    task.  ``spread`` is for a topic that arrives in fewer file splits than the
+    cluster has cores: its messages are dealt out before they are parsed.
     """
     scan = spark.read.parquet(table_path(folder, name)).select(*TOPIC_MESSAGE.names)
     return spread_narrow_scan(scan) if spread else scan
@@ -62,13 +64,34 @@ def table_message_stream(spark: SparkSession, folder: str, name: str = "tx_messa
     return message_file_stream(spark, folder, glob=f"{name}.parquet")
 
 
-def kafka_message_stream(spark: SparkSession, servers: str, topic: str,
-                         starting_offsets: str = "earliest", **options: str) -> DataFrame:
-    """Stream the topic from Kafka brokers (needs the Kafka connector on the classpath)."""
-    reader = (spark.readStream.format("kafka")
-              .option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topic)
-              .option("startingOffsets", starting_offsets))
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.load().select(*TOPIC_MESSAGE.names)
+@dataclass(frozen=True)
+class KafkaTopic:
+    """A topic on Kafka brokers; reading it needs Spark's Kafka connector on the classpath.
+
+    ``starting_offsets`` counts only for a query without a checkpoint: ``earliest``,
+    ``latest`` or an offset per partition as JSON.  ``options`` are passed on to the
+    connector, such as ``maxOffsetsPerTrigger`` or, with the prefix ``kafka.``, the
+    client's security settings.
+    """
+
+    servers: str
+    topic: str
+    starting_offsets: str = "earliest"
+    options: dict[str, str] = field(default_factory=dict)
+
+    def reader_options(self) -> dict[str, str]:
+        given = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic,
+                 "startingOffsets": self.starting_offsets}
+        if repeated := given.keys() & self.options:
+            raise ValueError(f"set {', '.join(sorted(repeated))} by name, not as an option")
+        return given | self.options
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """New messages of the topic, for a checkpointed query."""
+        return spark.readStream.format("kafka").options(**self.reader_options()).load() \
+            .select(*TOPIC_MESSAGE.names)
+
+    def batch(self, spark: SparkSession, ending_offsets: str = "latest") -> DataFrame:
+        """Messages between the starting and the ending offsets, for instance to replay a span."""
+        return spark.read.format("kafka").options(**self.reader_options(), endingOffsets=ending_offsets).load() \
+            .select(*TOPIC_MESSAGE.names)
