@@ -39,18 +39,25 @@ def replace_folder(df: DataFrame, path: str) -> DataFrame:
     token = uuid.uuid4().hex[:12]
     written = f"{parent}/_writing/{name}-{token}"
     df.write.mode("errorifexists").parquet(written)
-    fs, target = _fs(spark, path)
-    moves = [(written, path)]
-    if fs.exists(target):
-        old = f"{parent}/_superseded/{name}-{token}"
-        fs.mkdirs(_fs(spark, old)[1].getParent())
-        moves.insert(0, (path, old))
-    for source, destination in moves:
-        if not fs.rename(_fs(spark, source)[1], _fs(spark, destination)[1]):
-            raise OSError(f"can't move {source} to {destination}")
+    if path_exists(spark, path):
+        move(spark, path, f"{parent}/_superseded/{name}-{token}")
+    move(spark, written, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or folder, making the folder it goes into."""
+    fs, target = _fs(spark, destination)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(_fs(spark, source)[1], target):
+        raise OSError(f"can't move {source} to {destination}")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of ``folder`` (empty when it does not exist)."""
     fs, p = _fs(spark, folder)

@@ -25,13 +25,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierlake.plans.fs import create_text, list_names, read_text
+from tierlake.plans.fs import create_text, list_names, make_folder, move, path_exists, read_text
 
 def _utc(text: str) -> dt.datetime:
     """A commit record's time; records without a zone are in UTC."""
@@ -275,3 +276,46 @@ class VersionedTable:
     def replace(self, df: DataFrame, operation: str, params: dict | None = None) -> Commit:
         """Commit the result of an update or merge computed over the current version."""
         return self.overwrite(df, operation=operation, params=params)
+
+    def rewrite_history(self, keep: Callable[[DataFrame], DataFrame], aside: str) -> int:
+        """Take the rows that ``keep`` leaves out from every version, refused rows included.
+
+        Returns how many stored rows went.  Files that held one are replaced; the old
+        ones are moved to the folder ``aside``, and so is what failed writes left.
+        Version numbers stay, and the row counts in the history remain those of the
+        time.  A last commit records the new count.  If nothing has to go, nothing
+        changes.  Run it again after an interruption; no one may write meanwhile.
+        """
+        data, writing, token = f"{self.root}/data", f"{self.root}/_writing", uuid.uuid4().hex[:12]
+        for left in list_names(self.spark, writing):  # by an interrupted run
+            name, complete = left.split("~")[0], path_exists(self.spark, f"{writing}/{left}/_SUCCESS")
+            missing = not path_exists(self.spark, f"{data}/{name}")
+            move(self.spark, f"{writing}/{left}", f"{data}/{name}" if missing and complete else f"{aside}/{left}")
+        stored = {self._folder_of(c.paths[-1]): (c.schema, c.partition_by) for c in self.commits() if c.paths}
+        stored |= {self._folder_of(r.staged.path): (r.staged.schema, r.staged.partition_by) for r in self.refused()}
+        gone = 0
+        for name in list_names(self.spark, data):
+            if name not in stored:
+                move(self.spark, f"{data}/{name}", f"{aside}/{name}")
+                continue
+            schema, partition_by = stored[name]
+            rows = self.read_staged(Staged(f"{data}/{name}", 0, schema, partition_by))
+            before, kept = rows.count(), keep(rows)
+            left = kept.count()
+            if left < before:
+                written = f"{writing}/{name}~{token}"
+                kept.write.mode("errorifexists").partitionBy(*partition_by).parquet(written)
+                move(self.spark, f"{data}/{name}", f"{aside}/{name}")
+                move(self.spark, written, f"{data}/{name}")
+                gone += before - left
+        for path in {path for commit in self.commits() for path in commit.paths}:
+            make_folder(self.spark, path)  # a partition that has lost all its rows
+        if gone:
+            latest = self.latest()
+            self._commit(latest.version + 1, "erase", latest.paths, 0, self.read().count(), latest.schema,
+                         latest.params, latest.partition_by)
+        return gone
+
+    def _folder_of(self, path: str) -> str:
+        """The name of the folder of one write that ``path`` is, or is a partition of."""
+        return path.removeprefix(f"{self.root}/data/").split("/")[0]

@@ -45,6 +45,8 @@ TX_EVENT = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("ts", T.StringType()),
 ])
+# A landed transaction: the event as parsed, and where and when its message arrived.
+BRONZE_TX = T.StructType([*TX_EVENT, *[f for f in TOPIC_MESSAGE if f.name in ("partition", "offset", "timestamp")]])
 TX_EVENT_DDL = ("tx_id BIGINT, account_id BIGINT, amount DOUBLE, tx_type STRING, "
                 "merchant STRING, status STRING, ts STRING")
 
