@@ -22,6 +22,8 @@ CASES = [
     (gold.revenue_by_segment, q.REVENUE_BY_SEGMENT_SQL, True),
     (gold.client_revenue, q.CLIENT_REVENUE_SQL, False),
     (gold.top_clients_per_city, q.TOP_CLIENTS_PER_CITY_SQL, False),
+    (gold.top_clients_kept_current, q.TOP_CLIENTS_PER_CITY_SQL, False),
+    (gold.revenue_by_account_type, q.REVENUE_BY_ACCOUNT_TYPE_SQL, False),
     (gold.city_leaderboard, q.CITY_LEADERBOARD_SQL, True),
     (gold.daily_transactions, q.DAILY_TRANSACTIONS_SQL, True),
     (gold.gold_totals_check, q.GOLD_TOTALS_CHECK_SQL, False),

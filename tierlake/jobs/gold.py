@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.jobs.inputs import (hot_accounts, silver_accounts, silver_clients,
+from tierlake.functions.money import money, to_cents_decimal
+from tierlake.jobs.inputs import (EXTRACT_DATES, hot_accounts, silver_accounts, silver_clients,
                                   silver_transactions)
 from tierlake.operators import marts
+from tierlake.operators.clean import bronze_transactions, clean_bronze_transactions
+from tierlake.plans.colocated import store_colocated, transactions_with_accounts
 from tierlake.plans.fs import replace_folder
 from tierlake.plans.lake import Lake
 from tierlake.plans.pipeline import MART_KEYS, build_gold, gold_row_counts
+from tierlake.plans.ranking import TopClients
 from tierlake.plans.serving import SEGMENT_REPORT, publish_mart, query_mart
 from tierlake.session import shared_folder
+from tierlake.sources.topic import read_messages
 
 log = logging.getLogger(__name__)
 
@@ -114,3 +120,41 @@ def serving_report(spark: SparkSession, folder: str) -> DataFrame:
     publish_mart(spark, spark.read.parquet(lake.path("gold", "revenue_by_segment")), "revenue_by_segment",
                  MART_KEYS["revenue_by_segment"], f"{lake.root}/serving")
     return query_mart(spark, SEGMENT_REPORT.format(namespace="serving"))
+
+
+def revenue_by_account_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue and count by type and status of the account, from silver tables stored by account.
+
+    The join of every transaction with its account needs no shuffle.
+    """
+    root, namespace = Lake.fresh(spark, "by-account").root, f"by_account_{uuid.uuid4().hex[:12]}"
+    store_colocated(silver_transactions(spark, folder), silver_accounts(spark, folder), root, namespace,
+                    buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return (marts.completed(transactions_with_accounts(spark, namespace))
+            .groupBy("acc_type", "account_status")
+            .agg(money(F.sum(to_cents_decimal("amount"))).alias("total_revenue"), F.count(F.lit(1)).alias("tx_count")))
+
+
+def top_clients_kept_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The five top clients of each city, built from the first days and then kept current.
+
+    Messages are taken in by the days on which extracts arrive.  After the first, only
+    accounts with new messages are aggregated again.
+    """
+    lake = Lake.fresh(spark, "ranking")
+    shared_folder(spark)
+    _, *cuts = EXTRACT_DATES
+    bronze, accounts, clients = (lake.table("bronze", "transactions"), silver_accounts(spark, folder).checkpoint(),
+                                 silver_clients(spark, folder).checkpoint())
+    bronze.overwrite(bronze_transactions(read_messages(spark, folder, spread=True)))
+    arrived = F.to_date("timestamp")
+    ranking, before = TopClients(lake), None
+    for cut in [*cuts, None]:
+        rows = bronze.read() if cut is None else bronze.read().filter(arrived < F.lit(cut))
+        transactions = clean_bronze_transactions(rows)
+        if before is None:
+            ranking.rebuild(transactions, accounts, clients)
+        else:
+            ranking.update(rows.filter(arrived >= F.lit(before)), transactions, accounts, clients)
+        before = cut
+    return ranking.read()

@@ -118,6 +118,11 @@ SELECT client_id, full_name, city, revenue, CAST(rank_in_city AS INTEGER) AS ran
   SELECT *, row_number() OVER (PARTITION BY city ORDER BY revenue DESC, client_id) AS rank_in_city
   FROM client_revenue) WHERE rank_in_city <= 5"""
 
+REVENUE_BY_ACCOUNT_TYPE_SQL = SILVER + f"""
+SELECT a.acc_type, a.status AS account_status, {money('amount')} AS total_revenue, COUNT(*) AS tx_count
+FROM silver_transactions t JOIN silver_accounts a USING (account_id)
+WHERE t.status = 'completed' GROUP BY a.acc_type, a.status"""
+
 CITY_LEADERBOARD_SQL = TOP_CLIENTS_PER_CITY_SQL.replace(
     "WHERE rank_in_city <= 5",
     "WHERE rank_in_city <= 5 AND city = 'Тихоречье' ORDER BY rank_in_city")

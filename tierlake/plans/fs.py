@@ -35,6 +35,7 @@ def replace_folder(df: DataFrame, path: str) -> DataFrame:
     readers of ``path`` don't see; the library deletes nothing.
     """
     spark = df.sparkSession
+    finish_replacement(spark, path)
     parent, name = path.rstrip("/").rsplit("/", 1)
     token = uuid.uuid4().hex[:12]
     written = f"{parent}/_writing/{name}-{token}"
@@ -45,6 +46,19 @@ def replace_folder(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Put the new folder in place if an earlier ``replace_folder`` stopped after moving the old one away."""
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    fs, writing = _fs(spark, f"{parent}/_writing")
+    if path_exists(spark, path) or not fs.exists(writing):
+        return
+    complete = [(status.getModificationTime(), status.getPath().toString()) for status in fs.listStatus(writing)
+                if status.getPath().getName().rsplit("-", 1)[0] == name
+                and path_exists(spark, f"{status.getPath().toString()}/_SUCCESS")]
+    if complete:
+        move(spark, max(complete)[1], path)
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename a file or folder, making the folder it goes into."""
     fs, target = _fs(spark, destination)
