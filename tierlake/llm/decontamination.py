@@ -17,14 +17,16 @@ from tierlake.llm.rows import flat_map_rows
 
 WINDOW = 13          # words of an overlap that counts as a leak
 TOLERATED = 2        # of them that may differ
-SHORTEST = 5         # items with fewer words are too common to tell
+SHORTEST = 3         # items with fewer words are too common to tell
 ONE_TOLERATED = 8    # words from which on a shorter item may differ in one
 #: Positions that a seed compares; the others may hold any word.  Of any 13
 #: words with two substitutions, at least one of these masks meets none.
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8))
 BLOCK_BYTES = 16 << 20
 
-WORD = re.compile(r"\w+").findall
+# In scripts written without spaces, each character counts as a word: Thai, Lao, Khmer, Burmese, kana and Han.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+").findall
 FACTORS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(WINDOW)], np.uint64)
 
 
@@ -43,7 +45,7 @@ def masks_of(length: int) -> tuple[tuple[int, ...], ...]:
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-case words without punctuation."""
+    """Lower-case words without punctuation; single characters where a script has no spaces."""
     return WORD((text or "").lower())
 
 

@@ -177,7 +177,7 @@ def blocks_of(html: str) -> list[Block]:
     return [block for block, _ in parser.blocks]
 
 
-FEATURES = ("place", "heading", "words", "link density", "words before", "link density before",
+FEATURES = ("in article", "place", "heading", "words", "link density", "words before", "link density before",
             "words after", "link density after")
 
 
@@ -185,7 +185,7 @@ def features(blocks: list[Block]) -> list[tuple[float, ...]]:
     """The block's own measures with those of its neighbours (0 at either end of the page)."""
     own = [(block.words, min(1.0, block.link_words / block.words)) for block in blocks]
     padded = [(0, 0.0), *own, (0, 0.0)]
-    return [(block.place, block.heading, *padded[i + 1], *padded[i], *padded[i + 2])
+    return [(block.place == ARTICLE, block.place, block.heading, *padded[i + 1], *padded[i], *padded[i + 2])
             for i, block in enumerate(blocks)]
 
 
@@ -208,6 +208,10 @@ LABELLED_PAGES = [
     [(1, 0, 1, 3, 0), (1, 0, 0, 24, 0)],
     [(0, 0, 0, 4, 4), (0, 0, 0, 5, 5)],
     [(0, 2, 0, 200, 2), (0, 2, 0, 30, 0), (1, 1, 0, 5, 0), (0, 2, 0, 3, 0)],
+    # An article with a short last paragraph, and one with headings before lists of links.
+    [(1, 1, 1, 6, 0), (1, 1, 0, 48, 1), (1, 1, 0, 3, 0)],
+    [(0, 2, 0, 4, 4), (1, 1, 0, 70, 2), (1, 1, 1, 2, 0), (1, 1, 0, 8, 8), (1, 1, 0, 9, 9), (1, 1, 1, 2, 0),
+     (1, 1, 0, 5, 5), (0, 2, 0, 6, 0)],
 ]
 
 

@@ -144,6 +144,8 @@ def keep_good_text(documents: DataFrame, rules: LineRules = LineRules()) -> Data
     """``documents`` that pass the rules, without their bad lines.
 
     All columns stay; ``n_chars``, if there is one, becomes the new length.
+    NULL texts and texts without words fail the rules, and repeated rows are
+    each judged.
     """
     @F.pandas_udf("string")
     def cleaned(texts: pd.Series) -> pd.Series:

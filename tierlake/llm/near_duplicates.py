@@ -278,9 +278,9 @@ def drop_near_duplicates(documents: DataFrame, work_folder: str,
     grouped = found.filter("n_shingles > 0").groupBy("label") \
         .agg(F.min(least).alias("one")).select("one.doc_id", "one.text_md5")
     alone = found.filter("n_shingles = 0").select("doc_id", "text_md5").distinct()
-    kept = grouped.unionByName(alone).withColumnsRenamed({"doc_id": "kept_id", "text_md5": "kept_md5"})
-    keyed = documents.withColumn("kept_md5", F.md5(F.coalesce("text", F.lit("")).cast("binary"))) \
-        .withColumn("kept_id", F.col("doc_id"))
-    return keyed.join(kept.withColumnsRenamed({"kept_id": "id", "kept_md5": "md5"}),
-                      F.col("kept_id").eqNullSafe(F.col("id")) & (F.col("kept_md5") == F.col("md5")), "left_semi") \
-        .dropDuplicates(["kept_id", "kept_md5"]).select(*documents.columns)
+    kept = grouped.unionByName(alone)
+    rows = documents.select("doc_id", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("text_md5"),
+                            F.struct(*[F.col(f"`{name}`") for name in documents.columns]).alias("document"))
+    same = rows["doc_id"].eqNullSafe(kept["doc_id"]) & (rows["text_md5"] == kept["text_md5"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_md5"]) \
+        .select(*[F.col("document")[name].alias(name) for name in documents.columns])

@@ -35,9 +35,8 @@ GROUPS = re.compile(r"[0-9]++(?:[().-]{1,2}[0-9]++)*+")
 LABEL = re.compile(r".*[^\W\d_][:=]\W*", re.DOTALL)
 JOINT = re.compile(r"\)? *-? *\(?")
 
-LONGEST_IDENTIFIER = 64
-LONGEST_NUMBER = 19      # digits of the longest card number
-CONTEXT_CHARS = 60
+LONGEST_NUMBER = 19      # digits of the longest card number; more groups in a row are several numbers
+KEY_CHARS = 64           # longer patterns and identifiers are told apart by a digest
 SETTLED = 0.001          # a smaller rise of a score counts as none
 
 
@@ -92,7 +91,7 @@ def words_with_digits(text: str) -> Iterator[tuple[int, int]]:
     at = 0
     while digit := DIGIT.search(text, at):
         start = end = digit.start()
-        while start > at and not text[start - 1].isspace() and end - start < LONGEST_IDENTIFIER:
+        while start > at and not text[start - 1].isspace():
             start -= 1
         while end < len(text) and not text[end].isspace():
             end += 1
@@ -116,12 +115,12 @@ def other_identifiers(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]
     for start, end in words_with_digits(text):
         while i < len(taken) and taken[i][1] <= start:
             i += 1
-        free = (i == len(taken) or taken[i][0] >= end) and end - start <= LONGEST_IDENTIFIER
+        free = i == len(taken) or taken[i][0] >= end
         if free and (label := LABEL.match(text, start, end)) and GROUPS.fullmatch(text, label.end(), end):
             start = label.end()
         digits = len(DIGIT.findall(text, start, end)) if free else 0
         grouped = free and GROUPS.fullmatch(text, start, end)
-        if number and grouped and number[2] + digits <= LONGEST_NUMBER and end - number[0] < LONGEST_IDENTIFIER \
+        if number and grouped and number[2] + digits <= LONGEST_NUMBER \
                 and JOINT.fullmatch(text, number[1], start):
             number = number[0], end, number[2] + digits
             continue
@@ -145,8 +144,22 @@ def pattern_before(text: str, start: int) -> str | None:
 
     An opening bracket or plus sign right before ``start`` is no word.
     """
-    words = text[max(0, start - CONTEXT_CHARS):start].rstrip("(+").lower().split()[-2:]
-    return DIGIT.sub("0", " ".join(words)) if len(words) == 2 else None
+    while start and text[start - 1] in "(+":
+        start -= 1
+    words, end = [], start
+    for _ in range(2):
+        while end and text[end - 1].isspace():
+            end -= 1
+        begin = end
+        while begin and not text[begin - 1].isspace():
+            begin -= 1
+        words.append(text[begin:end])
+        end = begin
+    return key_of(DIGIT.sub("0", " ".join(reversed(words)).lower())) if all(words) else None
+
+
+def key_of(text: str) -> str:
+    return text if len(text) <= KEY_CHARS else hashlib.md5(text.encode()).hexdigest()
 
 
 def joined(spans: list[Span]) -> str:
@@ -163,7 +176,7 @@ def scan_text(doc_id: int | None, text: str | None) -> tuple:
     text = text or ""
     spans = rule_spans(text)
     counts = [sum(kind == other for other, _, _ in spans) for kind in KINDS]
-    seen = [(pattern, text[start:end].lower(), kind, start, end)
+    seen = [(pattern, key_of(text[start:end].lower()), kind, start, end)
             for kind, start, end in (*spans, *((None, *span) for span in other_identifiers(text, spans)))
             if (pattern := pattern_before(text, start))]
     return (doc_id, hashlib.md5(text.encode()).hexdigest(), *counts, hashlib.sha256(joined(spans).encode()).hexdigest(), spans, seen)
@@ -240,26 +253,31 @@ def mask_personal_data(documents: DataFrame, work_folder: str,
     """
     spans = find_personal_data(documents, work_folder, rules).filter(F.size("spans") > 0) \
         .groupBy("text_md5").agg(F.first("spans").alias("spans"))  # equal texts have equal spans
-    in_order = F.array_sort(F.transform("spans", lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-
-    def state(done, label, size, end):
-        return F.struct(done.alias("done"), label.alias("label"), size.alias("size"), end.alias("end"))
-
-    def mask(run, span):
-        """``run`` has the masked text before the last run of overlapping spans, and that run."""
-        label, size = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">")), span["end"] - span["start"]
-        between = F.substring(F.col("text"), run["end"] + 1, span["start"] - run["end"])
-        return F.when(span["start"] < run["end"], state(
-            run["done"], F.when(size > run["size"], label).otherwise(run["label"]),
-            F.greatest(size, run["size"]), F.greatest(span["end"], run["end"]))) \
-            .otherwise(state(F.concat(run["done"], run["label"], between), label, size, span["end"]))
-
-    masked = F.aggregate(in_order, state(F.lit(""), F.lit(""), F.lit(0), F.lit(0)), mask, lambda run: F.concat(
-        run["done"], run["label"], F.substring(F.col("text"), run["end"] + 1, F.length("text"))))
+    listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    masked = F.pandas_udf(lambda texts, spans: texts.combine(spans, masked_text), "string")
     key = F.md5(F.col("text").cast("binary"))
     others = [documents[name] for name in documents.columns]
-    return documents.select(F.struct(*others).alias("document"), F.col("text"), key.alias("text_md5")) \
-        .join(spans, "text_md5", "left").select(*(
-            F.when(F.col("spans").isNull(), F.col("text")).otherwise(masked).alias(name)
-            if name == "text" else F.col("document")[name].alias(name) for name in documents.columns))
+    joined_rows = documents.select(F.struct(*others).alias("document"), F.col("text"), key.alias("text_md5")) \
+        .join(spans.select("text_md5", listed.alias("spans")), "text_md5", "left")
+    return joined_rows.select(*(masked("text", "spans").alias(name) if name == "text"
+                                else F.col("document")[name].alias(name) for name in documents.columns))
+
+
+def masked_text(text: str | None, spans: str | None) -> str | None:
+    """``text`` with the spans, listed as kind:start:end, replaced in one pass."""
+    if not spans:
+        return text
+    parsed = sorted((int(start), int(end), kind) for kind, start, end in (s.split(":") for s in spans.split(",")))
+    parts, done = [], 0
+    run_start, run_end, size, label = 0, 0, 0, ""          # overlapping spans, named after the longest
+    for start, end, kind in [*parsed, (len(text), len(text), "")]:
+        if start < run_end:
+            if end - start > size:
+                size, label = end - start, kind
+            run_end = max(run_end, end)
+            continue
+        if label:
+            parts += [text[done:run_start], f"<{label.upper()}>"]
+            done = run_end
+        run_start, run_end, size, label = start, end, end - start, kind
+    return "".join([*parts, text[done:]])
