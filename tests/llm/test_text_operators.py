@@ -229,15 +229,21 @@ def test_masks_meet_every_pair_of_substitutions():
                    for start in range(decontamination.WINDOW - mask[-1]))
 
 
-def test_short_items_are_found_despite_a_substitution():
+def test_short_items_are_found_despite_a_substitution(spark):
     rng = random.Random(9)
+    items, texts, want = [], [], set()
     for length in range(5, 13):
         item = prose(rng, length).split()
-        index = decontamination.SeedIndex([(1, " ".join(item)), (2, prose(rng, 40))])
+        items.append((length, " ".join(item)))
         for at in range(length):
-            text = " ".join(["before", *item[:at], "other", *item[at + 1:], "after"])
-            assert list(index.overlaps(text)) == ([(1, length - 1, length, 1)] if length >= 8 else [])
-        assert list(index.overlaps(" ".join(item))) == [(1, length, length, 0)]
+            if length >= 8:
+                want.add((len(texts), length, length - 1, length, 1))
+            texts.append(" ".join(["before", *item[:at], "other", *item[at + 1:], "after"]))
+        want.add((len(texts), length, length, length, 0))
+        texts.append(" ".join(item))
+    benchmark = spark.createDataFrame([*items, (99, prose(rng, 40))], "item_id long, text string")
+    found = decontamination.find_leaks(documents(spark, texts), benchmark, new_run_folder(spark))
+    assert {tuple(r) for r in found.drop("text_md5").collect()} == want
 
 
 def test_leaks_are_found_despite_substitutions(spark):
@@ -249,11 +255,35 @@ def test_leaks_are_found_despite_substitutions(spark):
              "too short", None, ""]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     docs = documents(spark, texts)
-    for block_bytes in (1 << 20, 60):
-        found = decontamination.find_leaks(docs, benchmark, block_bytes).collect()
-        assert sorted((r.doc_id, r.item_id, r.same_words) for r in found) == [(0, 0, 28), (1, 1, 8)]
-    assert [r.doc_id for r in decontamination.drop_leaking(docs, benchmark).collect()] == [2, 3, 4, 5]
-    assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
+    found = decontamination.find_leaks(docs, benchmark, new_run_folder(spark)).collect()
+    assert sorted((r.doc_id, r.item_id, r.same_words) for r in found) == [(0, 0, 28), (1, 1, 8)]
+    assert [r.doc_id for r in decontamination.drop_leaking(docs, benchmark, new_run_folder(spark)).collect()] == [2, 3, 4, 5]
+    assert decontamination.find_leaks(docs, benchmark.limit(0), new_run_folder(spark)).count() == 0
+    assert decontamination.find_leaks(docs.limit(0), benchmark, new_run_folder(spark)).count() == 0
+
+
+def test_leaks_equal_brute_force(spark):
+    """Every alignment of every text with every item, compared word by word."""
+    rng = random.Random(12)
+    letters = "abcdefgh"
+    items = [" ".join(rng.choices(letters, k=rng.choice([3, 6, 9, 12, 13, 20]))) for _ in range(12)]
+    texts = []
+    for _ in range(60):
+        words = rng.choice(items).split()
+        for at in rng.sample(range(len(words)), min(len(words), rng.randint(0, 4))):
+            words[at] = rng.choice(letters)
+        texts.append(" ".join([*rng.choices("uvwxyz", k=rng.randint(0, 9)), *words, *rng.choices("uvwxyz", k=3)]))
+    want = set()
+    for (i, text), (k, item) in itertools.product(enumerate(texts), enumerate(items)):
+        text, item = text.split(), item.split()
+        window = min(13, len(item))
+        allowed = 2 if len(item) >= 13 else int(len(item) >= 8)
+        for at, start in itertools.product(range(len(text) - window + 1), range(len(item) - window + 1)):
+            if sum(a != b for a, b in zip(text[at:at + window], item[start:start + window])) <= allowed:
+                want.add((i, k))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(documents(spark, texts), benchmark, new_run_folder(spark)).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want and len(found) == len(want) > 20
 
 
 def test_main_text_of_unseen_pages(spark):

@@ -39,15 +39,15 @@ def test_no_block_of_an_article_is_dropped_for_its_measures():
         assert html_text.decide(tree, (True, html_text.ARTICLE, heading, *measures))
 
 
-def test_a_copied_question_without_spaces_is_found():
+def test_a_copied_question_without_spaces_is_found(spark):
     question = "下列哪一项最能说明水在低温下结冰的原因？请选择一个答案。"
     rng = random.Random(2)
     han = [chr(c) for c in range(0x4e00, 0x4f00)]
-    index = decontamination.SeedIndex([(1, question), (2, "What is AI")])
-    assert [found[0] for found in index.overlaps("".join(rng.choices(han, k=50)) + question + "谢谢")] == [1]
-    assert not list(index.overlaps("".join(rng.choices(han, k=2000))))
-    assert [found[0] for found in index.overlaps("He asked: what is AI?")] == [2]
-    assert not list(index.overlaps("What AI is, he asked"))
+    texts = ["".join(rng.choices(han, k=50)) + question + "谢谢", "".join(rng.choices(han, k=2000)),
+             "He asked: what is AI?", "What AI is, he asked"]
+    benchmark = spark.createDataFrame([(1, question), (2, "What is AI")], "item_id long, text string")
+    found = decontamination.find_leaks(documents(spark, texts), benchmark, new_run_folder(spark)).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (2, 2)]
 
 
 def test_long_identifiers_and_long_words_before_them():

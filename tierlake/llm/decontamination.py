@@ -1,16 +1,20 @@
-"""Benchmark decontamination: substitution-tolerant search with spaced seeds."""
+"""Benchmark decontamination: substitution-tolerant search with spaced seeds.
+
+A seed is the hash of some words of a window, at fixed positions; the words between
+them may differ.  Seeds of documents and benchmark are joined, and each place where
+one hits is then checked word by word.  Only documents with a seed that the benchmark
+may have take part in the join: tasks know this from a bit filter of fixed size.
+"""
 
 from __future__ import annotations
 
-import math
+import hashlib
 import re
-from collections import defaultdict
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Iterable
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.llm.rows import flat_map_rows
@@ -22,7 +26,7 @@ ONE_TOLERATED = 8    # words from which on a shorter item may differ in one
 #: Positions that a seed compares; the others may hold any word.  Of any 13
 #: words with two substitutions, at least one of these masks meets none.
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8))
-BLOCK_BYTES = 16 << 20
+FILTER_BITS = 24
 
 # In scripts written without spaces, each character counts as a word: Thai, Lao, Khmer, Burmese, kana and Han.
 UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
@@ -44,131 +48,116 @@ def masks_of(length: int) -> tuple[tuple[int, ...], ...]:
     return tuple(tuple(at for at in range(length) if at % 3 != left_out) for left_out in range(3))
 
 
-def words_of(text: str | None) -> list[str]:
-    """Lower-case words without punctuation; single characters where a script has no spaces."""
-    return WORD((text or "").lower())
-
-
-def seed_hashes(ids: np.ndarray, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of each place where all words under ``mask`` are known (not 0)."""
-    places = len(ids) - mask[-1]
-    if places <= 0:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    known = ids != 0
-    starts = np.flatnonzero(np.logical_and.reduce([known[i:i + places] for i in mask]))
-    hashes = np.zeros(len(starts), np.uint64)
-    for i, factor in zip(mask, FACTORS):
-        hashes += ids[starts + i].astype(np.uint64) * factor
-    return starts, hashes ^ (hashes >> np.uint64(29))
-
-
-class SeedIndex:
-    """Seeds of a bounded set of benchmark items, and the check of what they hit."""
-
-    def __init__(self, items: list[tuple[int | None, str | None]]) -> None:
-        self.vocabulary: dict[str, int] = {}
-        self.items: list[tuple[int | None, np.ndarray]] = []
-        for item_id, text in items:
-            words = words_of(text)
-            if len(words) >= SHORTEST:
-                number = self.vocabulary.setdefault
-                ids = [number(word, len(self.vocabulary) + 1) for word in words]
-                self.items.append((item_id, np.array(ids, np.int64)))
-        users = defaultdict(list)
-        for number, (_, ids) in enumerate(self.items):
-            for mask in masks_of(len(ids)):
-                users[mask].append(number)
-        self.masks = list(users)
-        self.seeds: list[tuple[np.ndarray, dict[int, list[tuple[int, int]]]]] = []
-        for mask, numbers in users.items():
-            places = defaultdict(list)
-            for number in numbers:
-                for start, value in zip(*seed_hashes(self.items[number][1], mask)):
-                    places[int(value)].append((number, int(start)))
-            self.seeds.append((np.array(sorted(places), np.uint64), dict(places)))
-
-    def overlaps(self, text: str | None) -> Iterator[tuple]:
-        """(item id, words that agree, words of the item, first word in the text) of each leaked item."""
-        words = words_of(text)
-        ids = np.fromiter((self.vocabulary.get(word, 0) for word in words), np.int64, len(words))
-        aligned = set()
-        for mask, (values, places) in zip(self.masks, self.seeds, strict=True):
-            starts, hashes = seed_hashes(ids, mask)
-            if len(values) and len(hashes):
-                at = np.minimum(np.searchsorted(values, hashes), len(values) - 1)
-                hits = values[at] == hashes
-                for start, value in zip(starts[hits].tolist(), hashes[hits].tolist()):
-                    aligned.update((item, start - place) for item, place in places[value])
-        best: dict[int, tuple[int, int]] = {}
-        for item, shift in aligned:
-            same = self.agreeing(ids, item, shift)
-            if same > best.get(item, (0, 0))[0] or same == best.get(item, (0, 0))[0] and same and \
-                    shift < best[item][1]:
-                best[item] = same, shift
-        for item, (same, shift) in sorted(best.items()):
-            yield self.items[item][0], same, len(self.items[item][1]), max(0, shift)
-
-    def agreeing(self, ids: np.ndarray, item: int, shift: int) -> int:
-        """Words on which text and item agree when laid side by side; 0 if no window agrees enough."""
-        other = self.items[item][1]
-        first, last = max(0, -shift), min(len(other), len(ids) - shift)
-        same = ids[first + shift:last + shift] == other[first:last]
-        window = min(WINDOW, len(other))
-        needed = window - tolerated(len(other))
-        if len(same) < window:
-            return 0
-        sums = np.concatenate(([0], np.cumsum(same)))
-        return int(sums[-1]) if (sums[window:] - sums[:-window]).max() >= needed else 0
-
-
-def find_leaks(documents: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The (document, benchmark item) pairs of which the document holds a passage.
-
-    A leak is ``WINDOW`` words in a row of which at most ``TOLERATED`` differ.
-    Of items with fewer words all must be there, but for one if they have at
-    least ``ONE_TOLERATED``; items with fewer than ``SHORTEST`` words never match.
-    NULL and empty texts match nothing, and repeated rows are reported as often
-    as they occur.
-
-    The items go to the tasks in blocks of about ``block_bytes`` of text, which
-    bounds the memory of a task.  The driver holds the whole benchmark.
-    Documents are scanned once for each block and never shuffled.
-    """
-    return reduce(DataFrame.unionByName,
-                  (_search(documents, items) for items in _blocks(benchmark, block_bytes)))
+def words_of(text: str | None) -> np.ndarray:
+    """Hashes of the lower-case words without punctuation; of single characters where a script has no spaces."""
+    words = WORD((text or "").lower())
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple]]:
-    """The distinct items in blocks of about ``block_bytes``; a single block if there are none."""
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = math.ceil(size / block_bytes) or 1
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    for block in range(blocks):
-        items = benchmark.filter(part == block).select("item_id", "text").distinct().collect()
-        yield sorted(map(tuple, items), key=lambda item: (item[0] is None, item[0] or 0, item[1] or ""))
+def seed_hashes(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
+    """The seed at each place where the mask fits, as a signed number; each mask has its own seeds."""
+    places = max(0, len(words) - mask[-1])
+    hashes = np.full(places, int.from_bytes(bytes(mask[:8])), np.uint64)
+    for i in mask:
+        hashes += words[i:i + places] * FACTORS[i]
+    return ((hashes ^ (hashes >> np.uint64(29))) * FACTORS[0]).view(np.int64)
 
 
-def _search(documents: DataFrame, items: list[tuple]) -> DataFrame:
-    def start():
-        index = SeedIndex(items)
-        return lambda doc_id, text: ((doc_id, *found) for found in index.overlaps(text))
+def agreeing(words: np.ndarray, other: np.ndarray, shift: int) -> int:
+    """Words on which text and item agree when laid side by side; 0 if no window agrees enough."""
+    first, last = max(0, -shift), min(len(other), len(words) - shift)
+    window = min(WINDOW, len(other))
+    if last - first < window:
+        return 0
+    sums = np.concatenate(([0], np.cumsum(words[first + shift:last + shift] == other[first:last])))
+    enough = (sums[window:] - sums[:-window]).max() >= window - tolerated(len(other))
+    return int(sums[-1]) if enough else 0
 
-    return flat_map_rows(documents, ["doc_id", "text"], start,
-                         "doc_id long, item_id long, same_words long, item_words long, first_word long")
 
+def find_leaks(documents: DataFrame, benchmark: DataFrame, work_folder: str) -> DataFrame:
+    """The (document, benchmark item) pairs of which the document holds a passage.
 
-def drop_leaking(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    A leak is ``WINDOW`` words in a row of which at most ``TOLERATED`` differ.
+    Of items with fewer words all must be there, but for one if they have at
+    least ``ONE_TOLERATED``; items with fewer than ``SHORTEST`` words never match.
+    NULL and empty texts match nothing, repeated documents are reported as often
+    as they occur, and repeated items once.  ``text_md5`` tells texts apart.
+    ``work_folder`` must be new and reachable from all executors.
+    """
+    items = _stored(benchmark.select("item_id", F.col("text").alias("item_text")).distinct()
+                    .withColumn("item", F.monotonically_increasing_id()), f"{work_folder}/items")
+    seeds = _stored(flat_map_rows(items, ["item", "item_text"], lambda: _item_seeds,
+                                  "item long, length int, place int, seed long"), f"{work_folder}/seeds")
+    masks = sorted({mask for row in seeds.select("length").distinct().collect() for mask in masks_of(row.length)})
+    hits = _stored(flat_map_rows(documents, ["doc_id", "text"], _document_seeds(masks, _seed_filter(seeds)),
+                                 "doc_id long, text string, text_md5 string, hits array<struct<start: int, seed: long>>")
+                   .withColumn("row", F.monotonically_increasing_id()), f"{work_folder}/hits")
+    found = hits.select("row", F.inline("hits")).join(seeds, "seed") \
+        .select("row", "item", (F.col("start") - F.col("place")).alias("shift")).distinct() \
+        .groupBy("row", "item").agg(F.collect_list("shift").alias("shifts")).join(items, "item") \
+        .groupBy("row").agg(F.collect_list(F.struct("item_id", "item_text", "shifts")).alias("found"))
+    return flat_map_rows(hits.join(found, "row"), ["doc_id", "text", "text_md5", "found"], lambda: _overlaps,
+                         "doc_id long, item_id long, same_words long, item_words long, first_word long, text_md5 string")
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _item_seeds(item: int, text: str | None) -> Iterable[tuple]:
+    words = words_of(text)
+    if len(words) >= SHORTEST:
+        length = min(len(words), WINDOW)
+        for mask in masks_of(length):
+            yield from ((item, length, place, seed) for place, seed in enumerate(seed_hashes(words, mask).tolist()))
+
+
+def _seed_filter(seeds: DataFrame) -> np.ndarray:
+    """Two bits for each seed of the benchmark: two megabytes, however many there are."""
+    halves = F.array(*[F.shiftrightunsigned("seed", shift).bitwiseAND((1 << FILTER_BITS) - 1) + 1
+                       for shift in (0, FILTER_BITS)])
+    rows = seeds.select(F.explode(halves).alias("n")).groupBy(F.bitmap_bucket_number("n").alias("bucket")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("n")).alias("bits")).collect()
+    bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    for bucket, part in rows:
+        bits[(bucket - 1) * len(part):bucket * len(part)] = np.frombuffer(part, np.uint8)
+    return bits
+
+
+def _document_seeds(masks: list[tuple[int, ...]], seed_filter: np.ndarray):
+    """Documents with seeds that the benchmark may have, and these seeds."""
+    def possible(seeds: np.ndarray) -> np.ndarray:
+        at = np.arange(len(seeds))
+        for shift in (0, FILTER_BITS):
+            number = (seeds[at].view(np.uint64) >> np.uint64(shift)) & np.uint64((1 << FILTER_BITS) - 1)
+            at = at[seed_filter[number >> np.uint64(3)] >> (number & np.uint64(7)).astype(np.uint8) & 1 == 1]
+        return at
+
+    def scan(doc_id: int | None, text: str | None) -> Iterable[tuple]:
+        words = words_of(text)
+        hits = []
+        for mask in masks:
+            seeds = seed_hashes(words, mask)
+            at = possible(seeds)
+            hits += zip(at.tolist(), seeds[at].tolist(), strict=True)
+        if hits:
+            yield doc_id, text, hashlib.md5(text.encode()).hexdigest(), hits
+    return lambda: scan
+
+
+def _overlaps(doc_id: int | None, text: str, text_md5: str, found: list[dict]) -> Iterable[tuple]:
+    """The items that the text really holds, each where most of its words agree."""
+    words = words_of(text)
+    for item in found:
+        other = words_of(item["item_text"])
+        same, first = max((agreeing(words, other, shift), -shift) for shift in item["shifts"])
+        if same:
+            yield doc_id, item["item_id"], same, len(other), max(0, -first), text_md5
+
+
+def drop_leaking(documents: DataFrame, benchmark: DataFrame, work_folder: str) -> DataFrame:
     """``documents`` without those that hold a benchmark passage (see ``find_leaks``)."""
-    return reduce(lambda rest, items: rest.filter(~_leaks(items)("text")),
-                  _blocks(benchmark, BLOCK_BYTES), documents)
-
-
-def _leaks(items: list[tuple]) -> Callable[[str], Column]:
-    """A function of a text column: whether it holds a passage of ``items``."""
-    @F.pandas_udf("boolean")
-    def leaks(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        index = SeedIndex(items)
-        for texts in batches:
-            yield pd.Series([any(True for _ in index.overlaps(text)) for text in texts], dtype=bool)
-
-    return leaks
+    leaks = _stored(find_leaks(documents, benchmark, work_folder).select("text_md5").distinct(), f"{work_folder}/leaks")
+    text_md5 = F.md5(F.coalesce(documents["text"], F.lit("")).cast("binary"))
+    return documents.join(leaks, text_md5 == leaks["text_md5"], "left_anti")

@@ -57,7 +57,8 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with the item."""
-    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"),
+                      new_run_folder(spark, "leaks")).drop("text_md5")
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
