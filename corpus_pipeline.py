@@ -32,7 +32,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    return drop_leaking(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return drop_leaking(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), new_run_folder(spark, "leaks"))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
