@@ -13,6 +13,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -218,11 +219,23 @@ def test_repeated_strings_equal_brute_force(spark):
         left = bytes(b for at, b in enumerate(one) if at not in gone[i])
         spans = sum(at - 1 not in gone[i] for at in gone[i])
         want[i] = (len(gone[i]), spans, hashlib.sha256(left).hexdigest())
-    for together in (0, 1000):
+    for together in (0, 5000, repeated_text.TOGETHER):
         counted = repeated_text.count_repeats(documents(spark, texts), new_run_folder(spark), together)
         assert {r.doc_id: (r.n_removed, r.n_spans, r.kept_sha256) for r in counted.collect()} == want
 
 
+def test_strings_are_ordered_byte_by_byte():
+    rng = random.Random(12)
+    data = b"".join(rng.choice([b"\0" * 250, b"ab" * 120, rng.randbytes(90), b"xyz" * 80]) for _ in range(20))
+    order, ranks = repeated_text.sort_strings(np.frombuffer(data, np.uint8))
+    strings = [data[at:at + 200] for at in order.tolist()]
+    whole = [len(string) == 200 for string in strings]
+    assert all(one <= other for one, other, both in zip(strings, strings[1:], whole[1:], strict=False) if both)
+    for i in range(1, len(order)):
+        if whole[i - 1] and whole[i]:
+            assert (strings[i - 1] == strings[i]) == (ranks[order[i - 1]] == ranks[order[i]])
+
+
 def test_masks_meet_every_pair_of_substitutions():
     for changed in itertools.combinations(range(decontamination.WINDOW), decontamination.TOLERATED):
         assert any(not {start + at for at in mask} & set(changed) for mask in decontamination.MASKS

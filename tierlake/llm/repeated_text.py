@@ -6,15 +6,20 @@ its trigger, the window with the least hash inside it.  Equal strings have
 equal triggers, wherever they stand, so only phrases with a common trigger need
 to be compared.  Equal phrases are one entry of the dictionary, and everything
 in them is repeated.  Phrases that share a trigger but differ are where a
-repeated passage begins or ends; only there are single strings compared.
+repeated passage begins or ends.  A suffix array of these entries brings their
+strings into order, byte by byte, so that equal ones are neighbours.  As each
+string lies whole in one phrase, this order and the number of times that the
+parse has an entry give the order of all strings in the corpus.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +28,8 @@ from tierlake.llm.rows import flat_map_rows, map_rows
 
 LENGTH = 200     # bytes of a string that may not occur twice
 TRIGGER = 32     # bytes of a trigger
-TOGETHER = 20_000  # phrases with a common trigger that one task compares, in some 30 MB
+TOGETHER = 8 << 20  # bytes that are sorted together, in some 50 times as much memory
+STRINGS_PER_BATCH = 1 << 16
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -192,12 +198,44 @@ def _find_repeats(documents: DataFrame, work_folder: str, together: int) -> tupl
     return parsed, texts.join(_repeated_strings(texts, work_folder, together), "row", "left")
 
 
+def sort_strings(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The suffix array of ``data`` by the first ``LENGTH`` bytes, and the rank of each suffix.
+
+    Suffixes with the same first bytes have the same rank.  Ranks of the first 8 bytes
+    give those of 16, and so on; only suffixes that are still level are sorted again.
+    """
+    count = len(data)
+    padded = np.concatenate((data, np.zeros(8, np.uint8)))
+    keys = np.zeros(count, np.uint64)
+    for i in range(8):
+        keys = keys << np.uint64(8) | padded[i:count + i]
+    order = np.argsort(keys)
+    keys = keys[order]
+    leads = np.concatenate(([True], keys[1:] != keys[:-1]))
+    ranks = np.zeros(count + LENGTH, np.int64)  # what lies behind the end comes first
+    ranks[order] = np.maximum.accumulate(np.where(leads, np.arange(count), 0)) + 1
+    known = 8
+    while known < LENGTH:
+        step = min(known, LENGTH - known)
+        level = np.flatnonzero(~leads | ~np.append(leads[1:], True))
+        if not len(level):
+            break
+        at = order[level]
+        keys = ranks[at] << 32 | ranks[at + step]
+        inner = np.argsort(keys)
+        order[level], keys = at[inner], keys[inner]
+        leads[level] = np.concatenate(([True], keys[1:] != keys[:-1]))
+        ranks[order[level]] = np.maximum.accumulate(np.where(leads[level], level, 0)) + 1
+        known += step
+    return order, ranks[:count]
+
+
 def _repeated_strings(texts: DataFrame, work_folder: str, together: int) -> DataFrame:
     """(row, edges) of repeated strings in phrases that differ from others with their trigger.
 
-    The phrases of a trigger are compared together.  Where there are more than
-    ``together``, their strings are dealt out and counted one by one instead, so
-    that no task gets a group that grows with the corpus.
+    The phrases of a trigger are sorted together.  Where they have more than
+    ``together`` bytes, their strings are dealt out by trigger and hash and counted
+    instead, so that no task gets a group that grows with the corpus.
     """
     def cut():
         def pieces(row: int, text: str, phrases: list[dict]) -> Iterator[tuple]:
@@ -210,35 +248,69 @@ def _repeated_strings(texts: DataFrame, work_folder: str, together: int) -> Data
 
     pieces = _stored(flat_map_rows(texts, ["row", "text", "phrases"], cut,
                                    "trigger long, row long, first int, data binary"), f"{work_folder}/pieces")
-    sizes = pieces.groupBy("trigger").agg(F.count("*").alias("n"))
+    sizes = pieces.groupBy("trigger").agg(F.sum(F.octet_length("data")).alias("n"))
     few = pieces.join(sizes.filter(F.col("n") <= together), "trigger", "left_semi")
     groups = few.groupBy("trigger").agg(F.collect_list(F.struct("row", "first", "data")).alias("pieces"))
-    edges = flat_map_rows(groups, ["pieces"], lambda: _repeated_within, "row long, first int, last int")
+    edges = groups.select("pieces").mapInArrow(_repeated_in_groups, "row long, first int, last int")
 
     many = pieces.join(sizes.filter(F.col("n") > together), "trigger", "left_semi")
-    strings = _stored(flat_map_rows(many, ["row", "first", "data"], lambda: _strings_of,
-                                    "hash long, row long, at int, part int"), f"{work_folder}/strings")
-    twice = strings.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
-    dealt = strings.filter("row IS NOT NULL").join(twice, "hash", "left_semi").groupBy("row", "part").agg(
-        F.min("at").alias("first"), F.max("at").alias("last")).select("row", "first", "last")
+    strings = _stored(many.select("trigger", "row", "first", "data").mapInArrow(
+        _hashed_strings, "trigger long, hash long, row long, at int, part int"), f"{work_folder}/strings")
+    twice = strings.groupBy("trigger", "hash").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
+    dealt = strings.filter("row IS NOT NULL").join(twice, ["trigger", "hash"], "left_semi").groupBy("row", "part") \
+        .agg(F.min("at").alias("first"), F.max("at").alias("last")).select("row", "first", "last")
     return edges.unionByName(dealt).groupBy("row").agg(
         F.collect_list(F.struct("first", "last", F.lit(True).alias("repeated"))).alias("edges"))
 
 
-def _repeated_within(pieces: list[dict]) -> Iterator[tuple]:
-    """(row, first, last) of strings that occur twice in ``pieces``, without gaps in what they cover."""
-    hashes = [RollingHash(piece["data"]).all(LENGTH) for piece in pieces]
-    _, number, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-    repeated, at = counts[number] > 1, 0
-    for piece, own in zip(pieces, hashes, strict=True):
-        starts = np.flatnonzero(repeated[at:at + len(own)])
-        at += len(own)
-        if piece["row"] is not None and len(starts):
-            for run in np.split(starts, np.flatnonzero(np.diff(starts) > LENGTH) + 1):
-                yield piece["row"], piece["first"] + int(run[0]), piece["first"] + int(run[-1])
-
+def _repeated_in_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(row, first, last) of strings that occur twice in a group, without gaps in what they cover.
 
-def _strings_of(row: int | None, first: int, data: bytes) -> Iterator[tuple]:
-    """(hash, row, start, start of its part) of each string; those of a part overlap each other."""
-    for i, value in enumerate(RollingHash(data).all(LENGTH).view(np.int64).tolist()):
-        yield value, row, first + i, first + i - i % LENGTH
+    Equal strings have equal triggers, so small groups can be sorted together.
+    """
+    for batch in batches:
+        groups, at = batch.column(0), 0
+        ends = np.cumsum(pc.binary_length(groups.flatten().field("data")).to_numpy())[
+            np.cumsum(pc.list_value_length(groups).to_numpy()) - 1]
+        while at < len(groups):
+            done = ends[at - 1] if at else 0
+            until = max(at + 1, int(np.searchsorted(ends, done + TOGETHER, "right")))
+            yield _repeated_within(groups.slice(at, until - at).flatten())
+            at = until
+
+
+def _repeated_within(pieces: pa.StructArray) -> pa.RecordBatch:
+    data = np.frombuffer(b"".join(pieces.field("data").to_pylist()), np.uint8)
+    ends = np.cumsum(pc.binary_length(pieces.field("data")).to_numpy())
+    starts = np.concatenate(([0], ends[:-1]))
+    _, ranks = sort_strings(data)
+    piece = np.repeat(np.arange(len(pieces)), ends - starts)
+    whole = np.arange(len(data)) + LENGTH <= ends[piece]
+    times = np.bincount(ranks[whole])
+    asked = pc.is_valid(pieces.field("row")).to_numpy(zero_copy_only=False)
+    at = np.flatnonzero(whole & asked[piece])
+    at = at[times[ranks[at]] > 1]
+    piece = piece[at]
+    apart = np.flatnonzero((np.diff(at) > LENGTH) | (np.diff(piece) > 0)) + 1
+    heads = np.concatenate(([0], apart))[:len(at)]
+    tails = np.concatenate((apart, [len(at)]))[:len(at)] - 1
+    rows = pieces.field("row").take(pa.array(piece[heads]))
+    offsets = pieces.field("first").to_numpy()[piece[heads]] - starts[piece[heads]]
+    return pa.RecordBatch.from_arrays(
+        [rows, pa.array(at[heads] + offsets, pa.int32()), pa.array(at[tails] + offsets, pa.int32())],
+        names=["row", "first", "last"])
+
+
+def _hashed_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(trigger, hash, row, start, start of its part) of each string; those of a part overlap each other."""
+    for batch in batches:
+        for trigger, row, first, data in zip(*batch.columns, strict=True):
+            hashes = RollingHash(data.as_py()).all(LENGTH).view(np.int64)
+            for start in range(0, len(hashes), STRINGS_PER_BATCH):
+                some = hashes[start:start + STRINGS_PER_BATCH]
+                own = np.arange(start, start + len(some))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(trigger, len(some)), pa.array(some), pa.repeat(row, len(some)),
+                     pa.array(first.as_py() + own, pa.int32()),
+                     pa.array(first.as_py() + own - own % LENGTH, pa.int32())],
+                    names=["trigger", "hash", "row", "at", "part"])
