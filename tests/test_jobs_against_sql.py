@@ -69,6 +69,9 @@ CASES = [
     (history.scd2_as_of_lookup, q.SCD2_AS_OF_LOOKUP_SQL, False),
     (history.scd2_integrity_check, q.SCD2_INTEGRITY_CHECK_SQL, False),
     (history.scd2_segment_transitions, q.SCD2_SEGMENT_TRANSITIONS_SQL, False),
+    (history.scd2_late_extract, q.SCD2_LATE_EXTRACT_SQL, False),
+    (reports.client_feature_snapshots, q.CLIENT_FEATURE_SNAPSHOTS_SQL, False),
+    (silver.replay_repaired_messages, q.REPLAY_REPAIRED_MESSAGES_SQL, False),
     (silver.silver_time_travel, q.SILVER_TIME_TRAVEL_SQL, False),
     (silver.accounts_upsert_from_extracts, q.ACCOUNTS_UPSERT_FROM_EXTRACTS_SQL, False),
     (exchange.export_extract_csv, q.EXPORT_EXTRACT_CSV_SQL, False),

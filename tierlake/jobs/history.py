@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tierlake.operators import scd2
 from tierlake.operators.upsert import assert_unique
-from tierlake.plans.history import (CHANGE_DATE, apply_snapshot, init_history, replay_extracts,
-                                    snapshot)
+from tierlake.plans.history import (CHANGE_DATE, apply_late_extract, apply_snapshot, history_table, init_history,
+                                    replay_extracts, snapshot, version_changes)
 from tierlake.plans.lake import Lake
 from tierlake.plans.tables import VersionedTable
 from tierlake.session import conform_session
@@ -122,3 +122,12 @@ def scd2_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
 def scd2_segment_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Moves between segments, counted from consecutive versions."""
     return scd2.scd2_segment_transitions(replayed_history(spark, folder))
+
+
+def scd2_late_extract(spark: SparkSession, folder: str, late=CHANGE_DATE) -> DataFrame:
+    """What an extract that arrives after all others adds to the history and removes from it."""
+    extract, lake = _extract(spark, folder), Lake.fresh(spark, "scd2-late")
+    table = replay_extracts(extract.filter(F.col("extract_date") != F.lit(late)), lake)
+    before = table.latest().version
+    apply_late_extract(extract, lake, late)
+    return version_changes(table.read(before), table.read())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierlake.jobs.history import replayed_history
 from tierlake.jobs.inputs import (hot_accounts, silver_accounts, silver_clients,
                                   silver_transactions)
-from tierlake.operators import analytics, dirty, marts, oversight, quality
+from tierlake.operators import analytics, dirty, features, marts, oversight, quality
 from tierlake.plans.lake import Lake
 from tierlake.session import conform_session
 from tierlake.sources.extracts import account_extract, client_extract
@@ -177,3 +177,10 @@ def topic_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Fields and value types in the topic's messages, and whether the schema expects them."""
     conform_session(spark)
     return oversight.message_fields(read_messages(spark, folder, spread=True))
+
+
+def client_feature_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Every client of every extract with features as known that day, to learn which ones leave."""
+    conform_session(spark)
+    return features.client_feature_snapshots(client_extract(spark, folder), account_extract(spark, folder),
+                                             read_messages(spark, folder, spread=True))

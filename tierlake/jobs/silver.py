@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import logging
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.jobs.inputs import (EXTRACT_DATES, silver_accounts, silver_clients,
                                   silver_transactions)
-from tierlake.operators.clean import clean_accounts
+from tierlake.operators import repair
+from tierlake.operators.clean import clean_accounts, parse_messages, valid_transactions
+from tierlake.operators.quality import quarantine_messages
 from tierlake.operators.upsert import assert_unique, upsert_latest
 from tierlake.plans.lake import Lake
+from tierlake.plans.sharing import write_shared_copies
+from tierlake.session import conform_session
 from tierlake.sources.extracts import account_extract
+from tierlake.sources.topic import read_messages
 
 log = logging.getLogger(__name__)
 
@@ -82,3 +88,35 @@ def accounts_upsert_from_extracts(spark: SparkSession, folder: str) -> DataFrame
 def table_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The n smallest tx_id rows of silver transactions, in key order (a top-n, not a scan)."""
     return silver_transactions(spark, folder).orderBy("tx_id").limit(n)
+
+
+def replay_repaired_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair rejected messages and merge them into silver; the transactions that this changes.
+
+    Messages that can't be repaired stay in the quarantine.
+    """
+    conform_session(spark)
+    lake, messages = Lake.fresh(spark, "repair"), read_messages(spark, folder, spread=True)
+    silver, quarantine = lake.table("silver", "transactions"), lake.table("bronze", "tx_quarantine")
+    silver.overwrite(repair.latest_with_arrival(valid_transactions(parse_messages(messages))))
+    quarantine.overwrite(quarantine_messages(messages))
+    repaired = repair.repair_messages(quarantine.read())
+    before = silver.read()
+    silver.replace(repair.merge_repaired(before, repaired), operation="merge")
+    accepted = valid_transactions(repaired).select("partition", "offset").distinct()
+    quarantine.replace(quarantine.read().join(accepted, ["partition", "offset"], "left_anti"), operation="repair")
+    return repair.changed_transactions(before, silver.read())
+
+
+def pseudonymised_lake_copy(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """Silver tables copied without names and ids, joined by their keys.
+
+    Without ``secret`` a new one is drawn and forgotten, so no later copy has the same keys.
+    """
+    copies = write_shared_copies(
+        {"transactions": silver_transactions(spark, folder), "accounts": silver_accounts(spark, folder),
+         "clients": silver_clients(spark, folder)}, Lake.fresh(spark, "shared"), secret or secrets.token_hex(32))
+    return copies["transactions"].join(copies["accounts"].select("account_key", "client_key"), "account_key", "left") \
+        .join(copies["clients"].select("client_key", "city", "segment"), "client_key", "left") \
+        .select("tx_id", "account_key", "client_key", "amount", "tx_type", "merchant", "status", "ts",
+                "city", "segment")

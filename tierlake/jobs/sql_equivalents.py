@@ -610,3 +610,67 @@ SELECT field, json_type, COUNT(*) AS messages, MIN(arrived) AS first_seen, MAX(a
   (field IN ('tx_id', 'account_id', 'amount') AND json_type IN ('number', 'null'))
   OR (field IN ('tx_type', 'merchant', 'status', 'ts') AND json_type IN ('string', 'null')) AS expected
 FROM fields GROUP BY field, json_type"""
+
+SCD2_LATE_EXTRACT_SQL = with_ctes(
+    *REPLAYED_HISTORY_CTES,
+    _apply_ctes("h0", "s2", "2026-12-10", "e2", True), _apply_ctes("e2", "s3", "2026-12-15", "e3", True),
+    f"without_late AS (SELECT {_SCD2_COLS} FROM e3)") + """
+SELECT 'added' AS action, * FROM (SELECT * FROM history EXCEPT ALL SELECT * FROM without_late)
+UNION ALL SELECT 'removed', * FROM (SELECT * FROM without_late EXCEPT ALL SELECT * FROM history)"""
+
+CLIENT_FEATURE_SNAPSHOTS_SQL = with_ctes(PARSED_MESSAGES_CTE).rstrip() + """,
+dates AS (SELECT DISTINCT extract_date AS d FROM client_extract WHERE extract_date IS NOT NULL),
+clients AS (
+  SELECT extract_date AS d, client_id, trim(city, ' ') AS city, segment FROM client_extract
+  WHERE client_id IS NOT NULL AND extract_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY extract_date, client_id ORDER BY full_name NULLS FIRST,
+          trim(city, ' ') NULLS FIRST, segment NULLS FIRST) = 1),
+accounts AS (
+  SELECT extract_date AS d, account_id, client_id, balance FROM account_extract
+  WHERE account_id IS NOT NULL AND client_id IS NOT NULL AND balance >= 0
+  QUALIFY row_number() OVER (PARTITION BY extract_date, account_id ORDER BY client_id NULLS FIRST,
+          acc_type NULLS FIRST, balance NULLS FIRST, open_date NULLS FIRST, status NULLS FIRST) = 1),
+known AS (
+  SELECT d, tx_id, account_id, amount, status, ts FROM typed_messages JOIN dates ON arrived < d + INTERVAL 1 DAY
+  WHERE tx_id IS NOT NULL AND account_id IS NOT NULL AND amount > 0
+  QUALIFY row_number() OVER (PARTITION BY d, tx_id ORDER BY arrived DESC, partition_no DESC, offset_no DESC) = 1),
+held AS (
+  SELECT d, client_id, COUNT(*) AS n, SUM(CAST(balance AS DECIMAL(18,2))) AS balance FROM accounts GROUP BY ALL),
+active AS (
+  SELECT a.d, a.client_id, COUNT(*) FILTER (WHERE status = 'completed') AS completed_tx,
+         COUNT(*) FILTER (WHERE status = 'failed') AS failed_tx,
+         SUM(CAST(amount AS DECIMAL(18,2))) FILTER (WHERE status = 'completed') AS amount
+  FROM accounts a JOIN known k ON a.d = k.d AND a.account_id = k.account_id
+  WHERE CAST(k.ts AS DATE) BETWEEN a.d - 6 AND a.d GROUP BY ALL)
+SELECT c.d AS extract_date, c.client_id, c.city, c.segment, COALESCE(h.n, 0) AS accounts,
+       CAST(COALESCE(h.balance, 0) AS DOUBLE) AS total_balance, COALESCE(completed_tx, 0) AS completed_tx,
+       COALESCE(failed_tx, 0) AS failed_tx, CAST(COALESCE(amount, 0) AS DOUBLE) AS completed_amount,
+       CASE WHEN c.d < (SELECT MAX(d) FROM dates) THEN NOT EXISTS (
+         SELECT 1 FROM clients n WHERE n.client_id = c.client_id
+         AND n.d = (SELECT MIN(d) FROM dates WHERE dates.d > c.d)) END AS left_next
+FROM clients c LEFT JOIN held h ON c.d = h.d AND c.client_id = h.client_id
+LEFT JOIN active a ON c.d = a.d AND c.client_id = a.client_id"""
+
+REPLAY_REPAIRED_MESSAGES_SQL = with_ctes(PARSED_MESSAGES_CTE, SILVER_TRANSACTIONS_CTE).rstrip() + """,
+texts AS (
+  SELECT t.*, CASE WHEN json_type(j, '$.tx_id') = 'VARCHAR' THEN json_extract_string(j, '$.tx_id') END AS id_text,
+         CASE WHEN json_type(j, '$.amount') = 'VARCHAR' THEN json_extract_string(j, '$.amount') END AS amount_text
+  FROM typed_messages t JOIN json_messages m USING (partition_no, offset_no, arrived, value)),
+repaired AS (
+  SELECT COALESCE(tx_id, CASE WHEN regexp_full_match(id_text, 'x?[0-9]+')
+                              THEN TRY_CAST(ltrim(id_text, 'x') AS BIGINT) END) AS tx_id, account_id,
+         COALESCE(amount, CASE WHEN regexp_full_match(amount_text, '[0-9]+([.,][0-9]{1,2})?')
+                               THEN TRY_CAST(replace(amount_text, ',', '.') AS DOUBLE) END) AS amount,
+         tx_type, merchant, status, ts, arrived, partition_no, offset_no FROM texts),
+replayed AS (
+  SELECT tx_id, account_id, amount, tx_type, merchant, status, ts FROM repaired
+  WHERE tx_id IS NOT NULL AND account_id IS NOT NULL AND amount > 0
+  QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY arrived DESC, partition_no DESC, offset_no DESC) = 1)
+SELECT *, CASE WHEN tx_id IN (SELECT tx_id FROM silver_transactions) THEN 'changed' ELSE 'new' END AS change
+FROM (SELECT * FROM replayed EXCEPT SELECT * FROM silver_transactions)"""
+
+# The shared copies joined over the original ids; keys depend on a secret and are left out.
+SHARED_TRANSACTIONS_SQL = SILVER + """
+SELECT tx_id, amount, tx_type, merchant, t.status, ts, city, segment, t.account_id, a.client_id
+FROM silver_transactions t LEFT JOIN silver_accounts a USING (account_id)
+LEFT JOIN silver_clients c ON a.client_id = c.client_id"""

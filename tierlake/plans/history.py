@@ -69,3 +69,46 @@ def replay_extracts(extract: DataFrame, lake: Lake) -> VersionedTable:
     return table
 
 
+def _extracts_by_version(table: VersionedTable) -> dict[int, set[str]]:
+    """The dates of the extracts that each version of the history has taken in."""
+    taken, by_version = set(), {}
+    for commit in table.commits():
+        taken = taken | {str(commit.params[name]) for name in ("extract_date", "late_extract_date")
+                         if name in commit.params}
+        by_version[commit.version] = taken
+    return by_version
+
+
+def apply_late_extract(extract: DataFrame, lake: Lake, late: dt.date) -> None:
+    """Correct the history as if the extract of ``late`` had come in its turn, in one commit.
+
+    The history is rebuilt from the newest version that has all earlier extracts and no
+    later one.  Each step is written apart from the table, so that readers keep the old
+    history until the commit and long series don't pile up in one plan.  An extract that
+    the history has already changes nothing.
+    """
+    table = history_table(lake)
+    by_version = _extracts_by_version(table)
+    taken = by_version[table.latest().version]
+    if str(late) in taken:
+        return
+    earlier = {day for day in taken if day < str(late)}
+    base = max((version for version, days in by_version.items() if days == earlier), default=None)
+    start = earlier if base is not None else set()
+    days = sorted((taken | {str(late)}) - start)
+    rebuilt = VersionedTable(table.spark, f"{lake.staging(TABLE)}/{late}-{table.latest().version}")
+    if base is None:
+        rebuilt.overwrite(scd2.scd2_init(clean_clients(extract, days.pop(0))), operation="init")
+    for day in days:
+        history = rebuilt.read() if rebuilt.exists() else table.read(base)
+        snap = snapshot(extract, day)
+        assert_unique(snap, [scd2.KEY], "client snapshot")
+        rebuilt.overwrite(scd2.scd2_apply(history, snap, day, insert_new=True))
+    table.replace(rebuilt.read(), operation="late extract",
+                  params={"extract_date": max(taken), "late_extract_date": late})
+
+
+def version_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows that only one of two histories has: ``action`` is added or removed."""
+    return after.exceptAll(before).select(F.lit("added").alias("action"), "*").unionByName(
+        before.exceptAll(after).select(F.lit("removed").alias("action"), "*"))
