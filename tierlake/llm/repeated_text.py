@@ -28,7 +28,8 @@ from tierlake.llm.rows import flat_map_rows, map_rows
 
 LENGTH = 200     # bytes of a string that may not occur twice
 TRIGGER = 32     # bytes of a trigger
-TOGETHER = 8 << 20  # bytes that are sorted together, in some 50 times as much memory
+TOGETHER = 8 << 20  # bytes of phrases with a common trigger that one task sorts, in some 50 times as much memory
+SMALL_GROUPS = 1 << 18  # bytes of several such groups that are sorted at once
 STRINGS_PER_BATCH = 1 << 16
 BASE = 0x9E3779B97F4A7C15
 
@@ -274,7 +275,7 @@ def _repeated_in_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
             np.cumsum(pc.list_value_length(groups).to_numpy()) - 1]
         while at < len(groups):
             done = ends[at - 1] if at else 0
-            until = max(at + 1, int(np.searchsorted(ends, done + TOGETHER, "right")))
+            until = max(at + 1, int(np.searchsorted(ends, done + SMALL_GROUPS, "right")))
             yield _repeated_within(groups.slice(at, until - at).flatten())
             at = until
 
