@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierlake.operators.analytics import TX_TYPES
 from tierlake.operators.learning import cluster_profiles
+from tierlake.operators.sketches import heavy_hitters
 from tierlake.plans.colocated import store_colocated
 from tierlake.session import new_run_folder
 
@@ -23,6 +24,13 @@ def counted(spark):
     return F.udf(same, "long").asNondeterministic(), calls
 
 
+def test_heavy_hitters_compute_their_rows_once(spark, counted):
+    same, calls = counted
+    rows = spark.range(300).select(same(F.col("id") % 3).alias("account_id"))
+    assert {tuple(r) for r in heavy_hitters(rows, "account_id").collect()} == {(0, 100.0), (1, 100.0), (2, 100.0)}
+    assert calls.value == 300
+
+
 def test_clustering_computes_the_profiles_once(spark, counted):
     same, calls = counted
     # Made-up profiles of two kinds.
