@@ -1,15 +1,19 @@
-"""Inputs are computed once however many passes read them."""
+"""Inputs are computed once however many passes read them, and large batches are cut into more tasks."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import messages, tx
 from tierlake.operators.analytics import TX_TYPES
 from tierlake.operators.learning import cluster_profiles
 from tierlake.operators.sketches import heavy_hitters
 from tierlake.plans.colocated import store_colocated
+from tierlake.plans.lake import Lake
 from tierlake.session import new_run_folder
+from tierlake.sources.topic import message_file_stream
+from tierlake.streaming import monitors
 
 
 @pytest.fixture()
@@ -47,3 +51,22 @@ def test_storing_by_account_computes_the_transactions_once(spark, counted):
     accounts = spark.range(150).select(F.col("id").alias("account_id"), F.lit("open").alias("status"))
     store_colocated(transactions, accounts, new_run_folder(spark), "computed_once_test", buckets=2)
     assert calls.value == 200
+
+
+def test_dedupe_cuts_a_large_backlog_into_more_tasks(spark, monkeypatch):
+    lake = Lake.fresh(spark, "backlog-test")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    messages(spark, [tx(i) for i in range(400)]).coalesce(1).write.parquet(lake.staging("topic"))
+    monkeypatch.setattr(monitors, "TASK_BYTES", 2000)
+    used, first_deliveries = [], monitors.first_deliveries
+
+    def spied(rows):
+        used.append(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return first_deliveries(rows)
+
+    monkeypatch.setattr(monitors, "first_deliveries", spied)
+    sink = lake.table("bronze", "first")
+    monitors.dedupe_messages(message_file_stream(spark, lake.staging("topic")), sink, lake.checkpoint("first"))
+    assert sink.read().count() == 400
+    assert used[0] > 20
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before

@@ -29,6 +29,7 @@ from tierlake.streaming.batches import (add_batch, append_batch, compact_partiti
 from tierlake.streaming.state import TransactionState, latest_valid_messages
 
 COMPLETED = "completed"
+TASK_BYTES = 64 << 20
 
 
 def _run(stream: DataFrame, checkpoint: str, handler=None, mode: str = "update",
@@ -52,6 +53,19 @@ def _run(stream: DataFrame, checkpoint: str, handler=None, mode: str = "update",
         spark.conf.set(key, previous)
 
 
+def size_shuffles(*payloads: DataFrame) -> None:
+    """Let the next shuffles of these rows deal about ``TASK_BYTES`` of their ``value``s to each task.
+
+    A batch may be a whole backlog, which the cluster's parallelism alone would cut into
+    parts that grow with it.
+    """
+    total = sum(rows.agg(F.sum(F.octet_length("value"))).first()[0] or 0 for rows in payloads)
+    for rows in payloads:
+        spark = rows.sparkSession
+        partitions = max(spark.sparkContext.defaultParallelism, -(-total // TASK_BYTES))
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+
+
 # -- dedupe -----------------------------------------------------------------
 FIRST = ["timestamp", "partition", "offset"]
 
@@ -84,21 +98,27 @@ def dedupe_messages(stream: DataFrame, sink: VersionedTable, checkpoint: str,
     def by_day(rows: DataFrame) -> DataFrame:
         return rows.withColumn("event_day", payload_day())
 
+    def compacted(rows: DataFrame) -> DataFrame:
+        size_shuffles(rows)
+        return by_day(first_deliveries(rows))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= last_batch(sink):
             return
+        size_shuffles(batch)
         first = by_day(first_deliveries(batch)).persist()
         new = first
         if sink.exists():
-            stored = (sink.read().filter(in_partitions("event_day", partitions_of(first, "event_day")))
-                      .join(first.select("value"), "value", "left_semi"))
+            stored = sink.read().filter(in_partitions("event_day", partitions_of(first, "event_day")))
+            size_shuffles(first, stored)
+            stored = stored.join(first.select("value"), "value", "left_semi")
             held = first_deliveries(stored).select("value", F.struct(*FIRST).alias("_held"))
             new = (first.join(held, "value", "left")
                    .filter(F.col("_held").isNull() | (F.struct(*FIRST) < F.col("_held")))
                    .drop("_held"))
         append_batch(sink, new.select("partition", "offset", "timestamp", "value", "event_day"), batch_id,
                      partition_by=["event_day"])
-        compact_partitions(sink, lambda rows: by_day(first_deliveries(rows)), batch_id, compact_every)
+        compact_partitions(sink, compacted, batch_id, compact_every)
         first.unpersist()
 
     _run(stream.select("partition", "offset", "timestamp", "value"), checkpoint, handle)
