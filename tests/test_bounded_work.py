@@ -5,15 +5,21 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import assert_same_rows
 from tests.helpers import messages, tx
+from tierlake.functions.parsing import decode_event
 from tierlake.operators.analytics import TX_TYPES
 from tierlake.operators.learning import cluster_profiles
+from tierlake.operators.quality import quarantine_messages
 from tierlake.operators.sketches import heavy_hitters
 from tierlake.plans.colocated import store_colocated
 from tierlake.plans.lake import Lake
+from tierlake.plans.pipeline import bronze_stream_target
+from tierlake.schemas import BRONZE_TX
 from tierlake.session import new_run_folder
 from tierlake.sources.topic import message_file_stream
 from tierlake.streaming import monitors
+from tierlake.streaming.ingest import ingest_messages, read_bronze, rejected_messages
 
 
 @pytest.fixture()
@@ -53,6 +59,26 @@ def test_storing_by_account_computes_the_transactions_once(spark, counted):
     assert calls.value == 200
 
 
+def test_a_payload_is_read_once(spark, capsys):
+    messages(spark, [tx(1)]).select(decode_event("value").alias("event")).explain()
+    assert capsys.readouterr().out.count("from_json(") == 1
+
+
+def test_the_quarantine_is_filled_from_what_the_stream_landed(spark):
+    lake = Lake.fresh(spark, "rejected")
+    # Made-up messages: two that silver accepts, and one or more for each rule it has.
+    topic = messages(spark, [tx(1), tx(None), tx(3, None), tx(4, amount=0.0), tx(5, amount=None), "broken", "", tx(7)])
+    topic = topic.withColumn("value", F.when(F.col("value") != F.lit(b""), F.col("value")))  # a message without a payload
+    topic.write.parquet(lake.staging("topic"))
+    target = bronze_stream_target(lake)
+    assert rejected_messages(spark, target).count() == 0
+    ingest_messages(message_file_stream(spark, lake.staging("topic")), target)
+    rejected = rejected_messages(spark, target)
+    assert [row.offset for row in rejected.orderBy("offset").collect()] == [1, 2, 3, 4, 5, 6]
+    assert_same_rows(quarantine_messages(rejected).collect(), quarantine_messages(topic).collect())
+    assert read_bronze(spark, target).columns == BRONZE_TX.names
+
+
 def test_dedupe_cuts_a_large_backlog_into_more_tasks(spark, monkeypatch):
     lake = Lake.fresh(spark, "backlog-test")
     before = spark.conf.get("spark.sql.shuffle.partitions")
